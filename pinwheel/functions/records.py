@@ -15,8 +15,9 @@ from pinwheel.schema import INTEGER_FIELDS, RAW_FIELDS
 
 # Variant types that hold a JSON integer.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# Optional JSON white space, then '{': the document is an object (given that it parses at all).
+# A JSON object's text starts with '{' and ends with '}', apart from JSON white space.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_OBJECT_END = r"\}[ \t\n\r]*\z"
 # An optionally signed integer with optional surrounding white space, as the ingest model accepts in a string.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Name under which a body that is not one JSON object is reported.
@@ -34,9 +35,16 @@ def is_valid_utf8(value: Column | str) -> Column:
 
 
 def json_object(text: Column | str) -> Column:
-    """The text parsed as a VARIANT when it is exactly one JSON object, else NULL."""
+    """The text parsed as a VARIANT when it is exactly one JSON object, else NULL.
+
+    ``try_parse_json`` stops after the first complete value and ignores what follows, so the text is parsed
+    inside a JSON array: anything after the object then either breaks the array's syntax or adds an element.
+    The text must also start with '{' and end with '}', apart from JSON white space.
+    """
     t = _col(text)
-    return F.when(t.rlike(_OBJECT_START), F.try_parse_json(t))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    single_object = t.rlike(_OBJECT_START) & t.rlike(_OBJECT_END) & (F.size(items) == 1)
+    return F.when(single_object, F.get(items, 0))
 
 
 def field_type(obj: Column, name: str) -> Column:

@@ -34,7 +34,7 @@ SELECT unique_id, list_filter([
     CASE WHEN s.downloaded IS DISTINCT FROM r.downloaded THEN 'downloaded' END,
     CASE WHEN s.save_location IS DISTINCT FROM r.save_location THEN 'save_location' END,
     CASE WHEN s.tag_list_count IS DISTINCT FROM r.number_of_tags THEN 'tag_list_count' END
-  ], x -> x IS NOT NULL) AS columns
+  ], lambda x: x IS NOT NULL) AS columns
 FROM pin_store AS s JOIN pin_rows AS r USING (unique_id)
 WHERE len(columns) > 0
 """
