@@ -182,3 +182,54 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         "offset", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("value_text")
     )
+
+
+# Most offsets one micro-batch of the rate-limited stream takes from a partition.
+MAX_OFFSETS_PER_TRIGGER = 50
+
+BATCH_OFFSETS = T.StructType([T.StructField("offset", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)])
+
+
+def stream_rate_limit(spark: SparkSession, data_dir: str, max_offsets: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+    """Work off the post topic's backlog from its earliest offset in micro-batches of at most ``max_offsets``
+    offsets; returns one row per batch that held records with its offset span and record count."""
+    from pinwheel.streaming.ranges import offset_range_stream
+
+    folder = run_folder(spark, "rate_limit")
+    log = topic_log_of(data_dir)
+    bounds = (
+        log.read(spark, POST_TOPIC)
+        .groupBy("partition")
+        .agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
+        .collect()
+    )
+    out = folder + "/batches"
+    spark.createDataFrame([], BATCH_OFFSETS).write.mode("errorifexists").parquet(out)
+
+    def take(ranges: DataFrame, batch_id: int) -> None:
+        # At most one range per topic partition reaches the driver; as literals the bounds reach the file scan.
+        # A replayed batch appends the same (offset, batch_id) rows again, which the distinct count below absorbs.
+        cond = F.lit(False)
+        for r in ranges.collect():
+            cond = cond | (
+                (F.col("partition") == r["partition"])
+                & (F.col("offset") >= r["start_offset"])
+                & (F.col("offset") < r["end_offset"])
+            )
+        records = log.read(spark, POST_TOPIC).filter(cond)
+        records.select("offset", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(out)
+
+    stream = offset_range_stream(spark, {r["partition"]: (r["first"], r["end"]) for r in bounds}, max_offsets)
+    query = stream.writeStream.foreachBatch(take).option("checkpointLocation", folder + "/checkpoint").start()
+    query.processAllAvailable()
+    query.stop()
+    return (
+        spark.read.schema(BATCH_OFFSETS)
+        .parquet(out)
+        .groupBy("batch_id")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count_distinct("offset").alias("records"),
+        )
+    )

@@ -1,0 +1,70 @@
+"""Rate-limited reading of a file-backed topic log: a streaming source of offset ranges.
+
+Spark's Kafka source caps a micro-batch with ``maxOffsetsPerTrigger``. A topic kept as envelope files has no such
+option (the file source can only cap files per trigger), so this source walks each partition's offsets in ranges
+of at most ``maxOffsetsPerTrigger`` and the query reads each range's records from the log with a pushed-down
+filter. Its offsets are stored in the query's checkpoint, so a restarted query continues with the next range.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+
+SOURCE_NAME = "pinwheel_offset_ranges"
+
+
+class OffsetRanges(DataSource):
+    """Options: ``ranges`` (JSON {partition: [first offset, end offset]}) and ``maxOffsetsPerTrigger``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        return "partition int, start_offset long, end_offset long"
+
+    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
+        return _RangeReader(self.options)
+
+
+class _RangeReader(SimpleDataSourceStreamReader):
+    def __init__(self, options):
+        self.ranges = {str(p): (int(s), int(e)) for p, (s, e) in json.loads(options["ranges"]).items()}
+        self.limit = int(options["maxOffsetsPerTrigger"])
+
+    def initialOffset(self) -> dict:
+        return {p: s for p, (s, _) in self.ranges.items()}
+
+    def _next(self, start: dict) -> dict:
+        return {p: min(int(start[p]) + self.limit, self.ranges[p][1]) for p in self.ranges}
+
+    def read(self, start: dict):
+        end = self._next(start)
+        return iter(self._rows(start, end)), end
+
+    def readBetweenOffsets(self, start: dict, end: dict):
+        return iter(self._rows(start, end))
+
+    @staticmethod
+    def _rows(start: dict, end: dict):
+        return [(int(p), int(start[p]), int(end[p])) for p in end if int(end[p]) > int(start[p])]
+
+
+def offset_range_stream(
+    spark: SparkSession, ranges: dict[int, tuple[int, int]], max_offsets_per_trigger: int
+) -> DataFrame:
+    """Stream of (partition, start_offset, end_offset) rows, at most ``max_offsets_per_trigger`` offsets apart."""
+    # The reader runs in Spark's Python workers; shipping this module by value spares them from importing it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(OffsetRanges)
+    return (
+        spark.readStream.format(SOURCE_NAME)
+        .option("ranges", json.dumps({str(p): [s, e] for p, (s, e) in ranges.items()}))
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        .load()
+    )
