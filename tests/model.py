@@ -146,3 +146,60 @@ def main_records(topic_rows):
         if r["topic"] == "pin-posts":
             seen.setdefault((r["partition"], r["offset"]), r)
     return list(seen.values())
+
+
+def scaled_followers(t):
+    if t is None:
+        return None
+    s = t.strip(" \t\n\r\f\v")
+    m = re.fullmatch(r"([0-9]{1,12}(?:\.[0-9]{1,6})?)([kKmM]?)", s)
+    if not m:
+        return None
+    from decimal import Decimal
+    from math import floor
+
+    factor = {"": 1, "k": 1000, "m": 1000000}[m.group(2).lower()]
+    return floor(Decimal(m.group(1)) * factor)
+
+
+def clean_stream(p):
+    return {
+        "category": p["category"],
+        "index": p["index"],
+        "unique_id": p["unique_id"],
+        "title": p["title"],
+        "description": p["description"],
+        "follower_count": legacy_followers(p["follower_count"]),
+        "tag_list": p["tag_list"],
+        "is_image_or_video": p["is_image_or_video"],
+        "image_src": p["image_src"],
+        "downloaded": p["downloaded"],
+        "save_location": location(p["save_location"]),
+        "tag_list_clean": tags(p["tag_list"]),
+        "number_of_tags": tag_count(p["tag_list"]),
+    }
+
+
+def valid_utf8(b):
+    try:
+        b.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
+def reject_reason(value):
+    if value is None:
+        return "null_value"
+    if not valid_utf8(value):
+        return "bad_utf8"
+    obj = load_object(decode(value))
+    if obj is None:
+        return "not_json"
+    if not isinstance(obj.get("unique_id"), str):
+        return "no_unique_id"
+    return None
+
+
+def usable_id(uid):
+    return uid is not None and uid != "" and "/" not in uid
