@@ -77,12 +77,6 @@ class FileTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(f.name, f.dataType, True) for f in self.schema.fields]
-            + [T.StructField("batch", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
-        )
-
     def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
@@ -111,15 +105,18 @@ class FileTable:
         return True
 
     def read(self, exclude_batch: int | None = None) -> DataFrame:
-        """The committed rows, optionally without batch ``exclude_batch``."""
-        try:
-            data = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+        """The committed rows, optionally without batch ``exclude_batch``.
+
+        The commit ledger holds one row per batch, like the file listing Spark itself keeps on the driver, so the
+        committed folders are resolved there and read directly: no join, and no shuffle of the table's rows.
+        """
         first = self._commits().groupBy("batch").agg(F.min("attempt").alias("attempt"))
         if exclude_batch is not None:
             first = first.filter(F.col("batch") != exclude_batch)
-        return data.join(first, ["batch", "attempt"], "left_semi").select(*self.schema.fieldNames())
+        paths = [f"{self.path}/batch={r['batch']}/attempt={r['attempt']}" for r in first.collect()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 _COMMITS = T.StructType([T.StructField("batch", T.LongType(), False), T.StructField("attempt", T.StringType(), False)])
