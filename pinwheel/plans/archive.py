@@ -16,7 +16,7 @@ from pinwheel.operators.merge import differing_columns
 from pinwheel.plans.topic import latest_per_key_records, reject_reason, topic_envelopes
 from pinwheel.schema import KEYED_TABLE, RAW_FIELDS
 from pinwheel.sources.archive import in_folder, json_objects, read_archive, write_archive
-from pinwheel.sources.tables import KeyedFileStore, read_table
+from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
 from pinwheel.sources.topic import POST_TOPIC, main_records
 from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
@@ -130,9 +130,9 @@ def archive_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = latest_per_key(cleaned, "unique_id", ["last_modified", "object_key"]).filter(
         F.col("unique_id").isNotNull()
     )
-    store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id").ensure()
-    store.load(read_table(spark, data_dir, "pin_store"), replace_all=True)
-    store.load(winners)
+    store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id")
+    store.adopt(table_path(data_dir, "pin_store"))
+    store.ensure().load(winners)
     return store.read()
 
 

@@ -12,7 +12,7 @@ from pinwheel.plans.ingest import validate_post_bodies
 from pinwheel.plans.topic import current_posts, parse_topic_values
 from pinwheel.schema import KEYED_TABLE, KEYED_VALUE_COLUMNS
 from pinwheel.sources.archive import json_objects
-from pinwheel.sources.tables import KeyedFileStore, read_table
+from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
 from pinwheel.storage import run_folder
 
 _KEYED_PAIRS = [(c, c, c) for c in KEYED_VALUE_COLUMNS]
@@ -60,9 +60,9 @@ def keyed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_upsert_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each post's latest cleaned record from the topic into the keyed table and read the table back."""
-    store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id").ensure()
-    store.load(read_table(spark, data_dir, "pin_store"), replace_all=True)
-    store.load(current_posts(spark, data_dir))
+    store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id")
+    store.adopt(table_path(data_dir, "pin_store"))
+    store.ensure().load(current_posts(spark, data_dir))
     return store.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinwheel.functions import encode_json
 from pinwheel.schema import STREAM_COLUMNS, STREAM_TABLE
-from pinwheel.sources.tables import FileTable, read_table
+from pinwheel.sources.tables import FileTable, read_table, table_path
 from pinwheel.sources.topic import CLEAN_TOPIC, POST_TOPIC, Start, TopicLog, header, header_value, main_records, topic_log_of
 from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
@@ -52,7 +52,7 @@ def start_serving_stream(
 def _relational_table(spark: SparkSession, data_dir: str, folder: str) -> FileTable:
     """The relational serving table as the earlier stream load left it (``pin_rows``), as a writable table."""
     table = FileTable(spark, folder + "/pin_rows", STREAM_TABLE).ensure()
-    table.write_batch(read_table(spark, data_dir, "pin_rows"), -1)
+    table.adopt(table_path(data_dir, "pin_rows"), -1)
     return table
 
 

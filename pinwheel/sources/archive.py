@@ -64,3 +64,29 @@ def write_archive(objects: DataFrame, path: str, extra: list[str] | None = None)
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def write_object_files(objects: DataFrame, root: str) -> int:
+    """Store each ``object_key``/``body`` row as its own object ``<root>/<object_key>``, the per-key layout of an
+    object store; writing a key again replaces its object. Returns the number of objects written.
+
+    Tasks write their rows' objects in parallel through Arrow's filesystem layer (local paths, or URIs such as
+    ``s3://`` where Arrow has that filesystem). ``objects`` must hold one row per key.
+    """
+    base = root.rstrip("/")
+
+    def put(batches):
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, prefix = fs.FileSystem.from_uri(base) if "://" in base else (fs.LocalFileSystem(), base)
+        for batch in batches:
+            for key, body in zip(batch["object_key"], batch["body"]):
+                path = f"{prefix}/{key}"
+                filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                with filesystem.open_output_stream(path) as out:
+                    out.write(body.encode("utf-8"))
+            yield pd.DataFrame({"written": [len(batch)]})
+
+    counts = objects.select("object_key", "body").mapInPandas(put, "written long")
+    return int(counts.agg(F.sum("written")).first()[0] or 0)

@@ -18,9 +18,14 @@ from pyspark.sql.utils import AnalysisException
 from pinwheel.schema import conform
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder that holds one Parquet dataset per table."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one Parquet dataset per table (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_jdbc_table(
@@ -69,7 +74,8 @@ class FileTable:
     Each writer batch goes to ``<path>/batch=<id>/attempt=<uuid>/`` and is then committed by a row in
     ``<path>/_commits``; readers see only committed attempts, the first one of each batch. A batch that is written
     again after its commit (as a restarted stream does) is skipped, and an attempt that died before its commit is
-    never read, so nothing has to be deleted to keep the table exact.
+    never read, so nothing has to be deleted to keep the table exact. ``adopt`` commits an existing Parquet table
+    as a batch without copying it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -83,6 +89,11 @@ class FileTable:
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMITS)
 
+    def _commit(self, batch_id: int, attempt: str, location: str) -> None:
+        self.spark.createDataFrame([(batch_id, attempt, location)], _COMMITS).write.mode("append").parquet(
+            f"{self.path}/_commits"
+        )
+
     def ensure(self) -> FileTable:
         """Create the table with its schema if absent; otherwise leave it as it is."""
         self.spark.createDataFrame([], _COMMITS).write.mode("ignore").parquet(f"{self.path}/_commits")
@@ -91,17 +102,22 @@ class FileTable:
     def committed(self, batch_id: int) -> bool:
         return not self._commits().filter(F.col("batch") == batch_id).isEmpty()
 
+    def adopt(self, location: str, batch_id: int) -> bool:
+        """Commit the Parquet table at ``location`` as batch ``batch_id`` (for example the rows an earlier load
+        left), without copying it; False if that batch was already committed."""
+        if self.committed(batch_id):
+            return False
+        self._commit(batch_id, "adopted", location)
+        return True
+
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Append ``df`` (conformed to the schema) as batch ``batch_id``; False if that batch was already committed."""
         if self.committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
-        conform(df, self.schema).write.mode("errorifexists").parquet(
-            f"{self.path}/batch={batch_id}/attempt={attempt}"
-        )
-        self.spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(
-            f"{self.path}/_commits"
-        )
+        location = f"{self.path}/batch={batch_id}/attempt={attempt}"
+        conform(df, self.schema).write.mode("errorifexists").parquet(location)
+        self._commit(batch_id, attempt, location)
         return True
 
     def read(self, exclude_batch: int | None = None) -> DataFrame:
@@ -110,16 +126,22 @@ class FileTable:
         The commit ledger holds one row per batch, like the file listing Spark itself keeps on the driver, so the
         committed folders are resolved there and read directly: no join, and no shuffle of the table's rows.
         """
-        first = self._commits().groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        first = self._commits().groupBy("batch").agg(F.min_by("location", "attempt").alias("location"))
         if exclude_batch is not None:
             first = first.filter(F.col("batch") != exclude_batch)
-        paths = [f"{self.path}/batch={r['batch']}/attempt={r['attempt']}" for r in first.collect()]
+        paths = [r["location"] for r in first.collect()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-_COMMITS = T.StructType([T.StructField("batch", T.LongType(), False), T.StructField("attempt", T.StringType(), False)])
+_COMMITS = T.StructType(
+    [
+        T.StructField("batch", T.LongType(), False),
+        T.StructField("attempt", T.StringType(), False),
+        T.StructField("location", T.StringType(), False),
+    ]
+)
 
 
 class KeyedFileStore:
@@ -127,7 +149,8 @@ class KeyedFileStore:
 
     A load writes the upserted table as the next version and then commits it in ``<path>/_versions``; earlier
     versions are never touched, so a failed load leaves the previous version current, and a repeated load of the
-    same rows gives an identical table.
+    same rows gives an identical table. ``adopt`` makes an existing Parquet table the current version without
+    copying it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
@@ -142,40 +165,55 @@ class KeyedFileStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _VERSIONS)
 
+    def _current(self):
+        """(version, location) of the newest committed version, or None; unfinished writes are never committed."""
+        return self._ledger().orderBy(F.col("version").desc()).first()
+
     def current_version(self) -> int | None:
-        """Newest committed version; a version whose write did not finish was never committed."""
-        row = self._ledger().agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        row = self._current()
+        return None if row is None else int(row["version"])
 
-    def _commit(self, table: DataFrame, version: int) -> None:
-        table.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
-        self.spark.createDataFrame([(version,)], _VERSIONS).write.mode("append").parquet(f"{self.path}/_versions")
+    def _commit(self, version: int, location: str) -> None:
+        self.spark.createDataFrame([(version, location)], _VERSIONS).write.mode("append").parquet(
+            f"{self.path}/_versions"
+        )
+
+    def _write(self, table: DataFrame, version: int) -> None:
+        location = f"{self.path}/version={version}"
+        table.write.mode("errorifexists").parquet(location)
+        self._commit(version, location)
 
     def ensure(self) -> KeyedFileStore:
         """Create the table, empty and with its schema, if it does not exist; otherwise leave it."""
-        if self.current_version() is None:
-            self._commit(self.spark.createDataFrame([], self.schema), 0)
+        if self._current() is None:
+            self._write(self.spark.createDataFrame([], self.schema), 0)
         return self
 
+    def adopt(self, location: str) -> int:
+        """Make the Parquet table at ``location`` the next version, without copying it; returns its number."""
+        current = self.current_version()
+        version = 0 if current is None else current + 1
+        self._commit(version, location)
+        return version
+
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        row = self._current()
+        if row is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
+        return self.spark.read.schema(self.schema).parquet(row["location"])
 
-    def load(self, rows: DataFrame, replace_all: bool = False) -> int:
-        """Upsert ``rows`` (one per key, conformed to the schema) by key as a new version; returns its number.
-
-        With ``replace_all`` the rows become the whole table instead (used to seed a store from a snapshot).
-        """
+    def load(self, rows: DataFrame) -> int:
+        """Upsert ``rows`` (one per key, conformed to the schema) by key as a new version; returns its number."""
         from pinwheel.operators.merge import upsert
 
         current = self.current_version()
         new = conform(rows, self.schema)
-        table = new if replace_all or current is None else upsert(self.read(), new, self.key)
+        table = new if current is None else upsert(self.read(), new, self.key)
         version = 0 if current is None else current + 1
-        self._commit(table, version)
+        self._write(table, version)
         return version
 
 
-_VERSIONS = T.StructType([T.StructField("version", T.LongType(), False)])
+_VERSIONS = T.StructType(
+    [T.StructField("version", T.LongType(), False), T.StructField("location", T.StringType(), False)]
+)
