@@ -17,8 +17,11 @@ def offset_gaps(envelopes: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     bucket's offsets; gaps between buckets come from each non-empty bucket's first and last offsets, ordered per
     partition. That second step sees one row per bucket, so no task ever holds a whole partition.
     """
-    present = envelopes.select("topic", "partition", "offset").distinct().withColumn(
-        "_bucket", F.floor(F.col("offset") / bucket)
+    # One shuffle by bucket serves the de-duplication, the in-bucket ordering and the bucket ends alike.
+    present = (
+        envelopes.select("topic", "partition", "offset", F.floor(F.col("offset") / bucket).alias("_bucket"))
+        .repartition("topic", "partition", "_bucket")
+        .distinct()
     )
     inner = Window.partitionBy("topic", "partition", "_bucket").orderBy("offset")
     within = present.select(

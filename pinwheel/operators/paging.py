@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pinwheel.storage import checkpoint_root
+
 
 def with_position(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add ``position``, the zero-based rank of each row in ``order`` (which must be total).
 
     The rows are range-partitioned and sorted; ``monotonically_increasing_id`` then numbers each sorted partition
     in order, and per-partition row counts turn those numbers into global positions. Only one count per partition
-    is combined on one task, never the rows themselves.
+    is combined on one task, never the rows themselves. The numbered rows are checkpointed first, so the counts
+    and the rows they offset come from one computation (adaptive execution could otherwise split the sorted data
+    differently in two branches of the plan).
     """
-    numbered = df.sort(*order).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    numbered = df.sort(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

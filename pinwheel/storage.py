@@ -13,14 +13,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). Only a local-mode session
-    with neither set gets a fresh folder of its own, since a machine-local folder is not visible to a cluster's
-    executors; a cluster session without the setting is an error.
+    It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder), and the SparkContext is
+    pointed at it so that ``DataFrame.checkpoint`` writes there too. Only a local-mode session with neither set
+    gets a fresh folder of its own, since a machine-local folder is not visible to a cluster's executors; a cluster
+    session without the setting is an error.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
