@@ -165,7 +165,7 @@ def topic_archive_by_key(spark: SparkSession, data_dir: str, topic: str = POST_T
     record as one object per key; commits the end offset as progress and returns the archive read back."""
     folder = run_folder(spark, "topic_archive")
     envelopes = topic_envelopes(spark, data_dir)
-    records = main_records(envelopes, topic)
+    records = main_records(envelopes, topic, ["value"])
     ends = records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
     # The end is fixed before reading, so records arriving during the run wait for the next one.
     bounded = records
@@ -212,7 +212,7 @@ def daily_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled incremental archive run resuming after the committed offset of query 'archive_drain'."""
     folder = run_folder(spark, "archive_drain")
     ledger = ProgressLedger(spark, folder + "/progress").seed(read_table(spark, data_dir, "stream_checkpoints"))
-    records = main_records(topic_envelopes(spark, data_dir), POST_TOPIC)
+    records = main_records(topic_envelopes(spark, data_dir), POST_TOPIC, ["value"])
     return drain_into_archive(spark, records, archive_objects(spark, data_dir), ledger, folder + "/run0")
 
 

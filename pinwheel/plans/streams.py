@@ -178,7 +178,7 @@ def topic_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded replay of the post topic from its first offset to the end fixed at start, values as text."""
     log = topic_log_of(data_dir)
-    records = main_records(log.read(spark, POST_TOPIC, "earliest"), POST_TOPIC)
+    records = main_records(log.read(spark, POST_TOPIC, "earliest"), POST_TOPIC, ["timestamp", "value"])
     return records.select(
         "offset", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("value_text")
     )

@@ -21,8 +21,8 @@ def topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the post topic, each offset once."""
-    return main_records(topic_envelopes(spark, data_dir), POST_TOPIC)
+    """Records of the post topic (partition, offset and value), each offset once."""
+    return main_records(topic_envelopes(spark, data_dir), POST_TOPIC, ["value"])
 
 
 def parse_topic_values(spark: SparkSession, data_dir: str) -> DataFrame:

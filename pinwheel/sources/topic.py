@@ -206,6 +206,15 @@ def topic_log_of(data_dir: str, table: str = "topic_messages") -> TopicLog:
     return TopicLog(location=data_dir.rstrip("/"), format="parquet", file_glob=f"{table}.parquet")
 
 
-def main_records(envelopes: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
-    """Records of ``topic``, each (topic, partition, offset) once: a redelivered identical row is the same record."""
-    return envelopes.filter(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])
+def main_records(envelopes: DataFrame, topic: str = POST_TOPIC, columns: list[str] | None = None) -> DataFrame:
+    """Records of ``topic``, each (topic, partition, offset) once: a redelivered identical row is the same record.
+
+    Rows equal in (topic, partition, offset) are identical copies, so a plain ``distinct`` over the needed
+    ``columns`` (default: the whole envelope) removes them; it is planned as a hash aggregation with a map-side
+    pass, and carries only those columns through the shuffle.
+    """
+    records = envelopes.filter(F.col("topic") == topic)
+    if columns is not None:
+        keep = ["topic", "partition", "offset"] + [c for c in columns if c not in ("topic", "partition", "offset")]
+        records = records.select(*keep)
+    return records.distinct()

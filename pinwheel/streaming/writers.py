@@ -28,7 +28,7 @@ def cleaned_records(envelopes: DataFrame) -> DataFrame:
 
     Within one batch a redelivered identical record is kept once.
     """
-    records = envelopes.dropDuplicates(["topic", "partition", "offset"])
+    records = envelopes.select("topic", "partition", "offset", "value").distinct()
     return clean_stream(parse_messages(records, keep=["partition", "offset"]), keep=["partition", "offset"])
 
 
