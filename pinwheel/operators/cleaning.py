@@ -22,9 +22,22 @@ from pinwheel.functions import (
 from pinwheel.schema import KEYED_COLUMNS, RAW_FIELDS, STREAM_COLUMNS
 
 
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A scan of a few large row groups yields fewer tasks than cores; such input is hash-redistributed on ``by``
+    (deterministic, so a retried task sees the same rows) before parsing. Input that already has enough
+    partitions, as any large table does, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *by)
+    return df
+
+
 def parse_posts(df: DataFrame, text: str, keep: list[str], integer_type: str = "int") -> DataFrame:
     """Parse JSON text column ``text`` into the 11 raw fields, keeping the columns ``keep`` in front."""
-    parsed = df.select(*keep, json_object(text).alias("_obj"))
+    parsed = spread(df, keep).select(*keep, json_object(text).alias("_obj"))
     return parsed.select(*keep, post_from_object("_obj", integer_type).alias("_post")).select(*keep, "_post.*")
 
 

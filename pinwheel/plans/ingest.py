@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwheel.functions import json_object, object_key, validate_object
+from pinwheel.operators.cleaning import spread
 from pinwheel.operators.keys import latest_per_key
 from pinwheel.operators.paging import with_position
 from pinwheel.schema import RAW_FIELDS
@@ -19,7 +20,7 @@ VALIDATED_COLUMNS = ["request_id", "accepted", "errors", *RAW_FIELDS]
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request with ``accepted``, ``errors`` and the 11 coerced fields (NULL when rejected)."""
-    parsed = requests.select("request_id", json_object("body").alias("_obj"))
+    parsed = spread(requests, ["request_id"]).select("request_id", json_object("body").alias("_obj"))
     return parsed.select("request_id", validate_object("_obj").alias("_v")).select("request_id", "_v.*")
 
 

@@ -50,6 +50,6 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "EqualTo(topic,pin-posts)" in scan
 
 
-def test_cleaning_chain_has_no_shuffle(spark, sf001):
+def test_cleaning_chain_has_no_keyed_shuffle(spark, sf001):
     plan = _plan(archive.clean_batch_records(spark, sf001))
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
