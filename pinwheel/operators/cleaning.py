@@ -27,8 +27,11 @@ def spread(df: DataFrame, by: list[str]) -> DataFrame:
 
     A scan of a few large row groups yields fewer tasks than cores; such input is hash-redistributed on ``by``
     (deterministic, so a retried task sees the same rows) before parsing. Input that already has enough
-    partitions, as any large table does, is left as it is.
+    partitions, as any large table does, is left as it is, and so is a stream (its micro-batches are spread
+    when the batch writer parses them).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, *by)

@@ -50,6 +50,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "EqualTo(topic,pin-posts)" in scan
 
 
-def test_cleaning_chain_has_no_keyed_shuffle(spark, sf001):
-    plan = _plan(archive.clean_batch_records(spark, sf001))
-    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+def test_cleaning_chain_has_no_shuffle(spark, sf001):
+    # A large table arrives in many splits; stand that in with a table cut into many partitions up front.
+    objects = archive.archive_objects(spark, sf001).repartition(4 * spark.sparkContext.defaultParallelism)
+    plan = _plan(archive.clean_archive(objects))
+    assert plan.count("Exchange") == 1
