@@ -122,11 +122,11 @@ class TopicLog:
             if max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
             return reader.load()
-        reader = spark.readStream
         if max_offsets_per_trigger:
-            # A file log is cut into segments of at most that many offsets; one segment per trigger.
-            reader = reader.option("maxFilesPerTrigger", "1")
-        df = self._files(reader).filter(F.col("topic") == topic)
+            raise ValueError(
+                "a file log cannot cap offsets per trigger; use pinwheel.streaming.ranges.offset_range_stream"
+            )
+        df = self._files(spark.readStream).filter(F.col("topic") == topic)
         if start == "earliest":
             return df
         if start == "latest":
