@@ -184,6 +184,10 @@ def source_topic_publish(spark: SparkSession, data_dir: str, topic: str = POST_T
     folder = run_folder(spark, "source_publish")
     rejected = posts.filter(~complete)
     rejected.write.mode("errorifexists").parquet(folder + "/rejected")
+    # The rejected-row count, kept beside the rejects for monitoring.
+    spark.read.parquet(folder + "/rejected").agg(F.count(F.lit(1)).alias("rejected")).write.mode(
+        "errorifexists"
+    ).parquet(folder + "/rejected_count")
     accepted = with_position(posts.filter(complete), [F.col("unique_id").asc()])
     messages = accepted.select(
         F.lit(None).cast("binary").alias("key"),
