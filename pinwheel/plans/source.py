@@ -69,6 +69,17 @@ SELECT unique_id,
 FROM pin_source
 """
 
+SPLIT_TAGS_SQL = """
+SELECT unique_id, tag_list, string_split(tag_list, ',') AS tag_list_clean FROM pin_source
+"""
+
+FOLLOWER_COUNT_MODE_DIFF_SQL = f"""
+WITH legacy AS ({FOLLOWER_COUNT_LEGACY_SQL}), scaled AS ({FOLLOWER_COUNT_SCALED_SQL})
+SELECT l.unique_id, l.follower_count, l.followers AS legacy, s.followers AS scaled
+FROM legacy AS l JOIN scaled AS s USING (unique_id)
+WHERE CAST(l.followers AS BIGINT) IS DISTINCT FROM s.followers
+"""
+
 STRIP_LOCATION_PREFIX_SQL = """
 SELECT unique_id, save_location, substring(save_location, 16) AS location FROM pin_source
 """

@@ -16,6 +16,26 @@ from pinwheel.sources.topic import POST_TOPIC, main_records
 from pinwheel.storage import run_folder
 
 
+# Reference SQL over views named like the tables (DuckDB dialect).
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+     l AS (SELECT topic, "partition", "offset" AS b,
+                  lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS a FROM o)
+SELECT topic, "partition", a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing FROM l WHERE b > a + 1
+"""
+
+CHECKPOINT_LAG_SQL = """
+WITH c AS (SELECT * FROM stream_checkpoints WHERE topic = 'pin-posts' AND "partition" = 0),
+     q AS (SELECT query_name, max(end_offset) AS committed_offset, count(DISTINCT batch_id) AS batches,
+                  count(*) - count(DISTINCT batch_id) AS reruns, max(committed_at) AS last_commit
+           FROM c GROUP BY query_name),
+     o AS (SELECT DISTINCT "offset" FROM topic_messages WHERE topic = 'pin-posts')
+SELECT q.query_name, q.committed_offset, q.batches, q.reruns,
+       (SELECT count(*) FROM o WHERE o."offset" >= q.committed_offset) AS pending, q.last_commit
+FROM q
+"""
+
+
 def topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 

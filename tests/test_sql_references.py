@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from pinwheel.plans import archive, serving, source
+from pinwheel.plans import archive, serving, source, topic
 
 TABLES = ["pin_source", "api_requests", "topic_messages", "archive_objects", "pin_store", "pin_rows", "stream_checkpoints"]
 
@@ -23,6 +23,10 @@ CASES = [
     (archive.object_file_names, archive.OBJECT_FILE_NAME_SQL),
     (archive.archive_file_name_collisions, archive.ARCHIVE_FILE_NAME_COLLISIONS_SQL),
     (serving.serving_tables_agreement, serving.SERVING_TABLES_AGREEMENT_SQL),
+    (source.split_tag_lists, source.SPLIT_TAGS_SQL),
+    (source.follower_count_mode_diff, source.FOLLOWER_COUNT_MODE_DIFF_SQL),
+    (topic.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL),
+    (topic.checkpoint_lag, topic.CHECKPOINT_LAG_SQL),
 ]
 
 
