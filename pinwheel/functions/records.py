@@ -83,9 +83,9 @@ def post_from_object(obj: Column | str, integer_type: str = "int") -> Column:
     return F.struct(*fields)
 
 
-def _validate_text(obj: Column, name: str) -> tuple[Column, Column]:
-    """(coerced value, ok) for a text field under the ingest model's coercions."""
-    t = field_type(obj, name)
+def _validate_text(obj: Column, name: str, t: Column | None = None) -> tuple[Column, Column]:
+    """(coerced value, ok) for a text field under the ingest model's coercions; ``t`` is its type if known."""
+    t = field_type(obj, name) if t is None else t
     path = "$." + name
     value = (
         F.when(t == "STRING", F.try_variant_get(obj, path, "string"))
@@ -96,9 +96,9 @@ def _validate_text(obj: Column, name: str) -> tuple[Column, Column]:
     return value, value.isNotNull()
 
 
-def _validate_integer(obj: Column, name: str) -> tuple[Column, Column]:
+def _validate_integer(obj: Column, name: str, t: Column | None = None) -> tuple[Column, Column]:
     """(coerced value, ok) for an integer field under the ingest model's coercions (64-bit)."""
-    t = field_type(obj, name)
+    t = field_type(obj, name) if t is None else t
     path = "$." + name
     text = F.try_variant_get(obj, path, "string")
     value = (
@@ -141,6 +141,11 @@ def validate_object(obj: Column | str) -> Column:
     )
 
 
+def coerced_value(obj: Column, name: str, t: Column) -> Column:
+    """Field ``name`` of a parsed body coerced by the ingest model (NULL when it fails), given its type ``t``."""
+    return (_validate_integer if name in INTEGER_FIELDS else _validate_text)(obj, name, t)[0]
+
+
 def encode_json(*columns: str, keep_nulls: bool = False) -> Column:
     """Pack columns into one JSON object text; NULL fields are written as null when ``keep_nulls``."""
     options = {"ignoreNullFields": "false"} if keep_nulls else {}

@@ -38,10 +38,21 @@ def spread(df: DataFrame, by: list[str]) -> DataFrame:
     return df
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows and columns, with later filters evaluated on the computed values.
+
+    Spark pushes a filter beneath the projection that computes the filtered column by substituting the defining
+    expression, so a filter on a parsed field would parse every value a second time (and before any shuffle that
+    spreads the work). Expanding a one-element array of the row is a point filters on its output cannot pass.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def parse_posts(df: DataFrame, text: str, keep: list[str], integer_type: str = "int") -> DataFrame:
     """Parse JSON text column ``text`` into the 11 raw fields, keeping the columns ``keep`` in front."""
     parsed = spread(df, keep).select(*keep, json_object(text).alias("_obj"))
-    return parsed.select(*keep, post_from_object("_obj", integer_type).alias("_post")).select(*keep, "_post.*")
+    posts = parsed.select(*keep, post_from_object("_obj", integer_type).alias("_post")).select(*keep, "_post.*")
+    return settled(posts)
 
 
 def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinwheel.functions import json_object, object_key, validate_object
-from pinwheel.operators.cleaning import spread
+from pinwheel.functions import json_object, object_key
+from pinwheel.functions.records import ROOT_ERROR, coerced_value, field_type
+from pinwheel.operators.cleaning import settled, spread
 from pinwheel.operators.keys import latest_per_key
 from pinwheel.operators.paging import with_position
 from pinwheel.schema import RAW_FIELDS
@@ -19,9 +20,35 @@ VALIDATED_COLUMNS = ["request_id", "accepted", "errors", *RAW_FIELDS]
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Each request with ``accepted``, ``errors`` and the 11 coerced fields (NULL when rejected)."""
+    """Each request with ``accepted``, ``errors`` and the 11 coerced fields (NULL when rejected).
+
+    The same rules as ``validate_object``, staged so that each field's type and coerced value are computed once
+    per row: Spark keeps a projection separate when its costly results are used more than once.
+    """
     parsed = spread(requests, ["request_id"]).select("request_id", json_object("body").alias("_obj"))
-    return parsed.select("request_id", validate_object("_obj").alias("_v")).select("request_id", "_v.*")
+    obj = F.col("_obj")
+    typed = parsed.select("request_id", "_obj", *[field_type(obj, f).alias("_t_" + f) for f in RAW_FIELDS])
+    coerced = typed.select(
+        "request_id",
+        obj.isNull().alias("_not_object"),
+        *[coerced_value(obj, f, F.col("_t_" + f)).alias("_c_" + f) for f in RAW_FIELDS],
+    )
+    failures = F.filter(
+        F.array(*[F.when(F.col("_c_" + f).isNull(), F.lit(f)) for f in RAW_FIELDS]), lambda e: e.isNotNull()
+    )
+    checked = coerced.select(
+        "request_id",
+        F.when(F.col("_not_object"), F.array(F.lit(ROOT_ERROR))).otherwise(failures).alias("errors"),
+        *[F.col("_c_" + f) for f in RAW_FIELDS],
+    ).withColumn("accepted", F.size("errors") == 0)
+    return settled(
+        checked.select(
+            "request_id",
+            "accepted",
+            "errors",
+            *[F.when(F.col("accepted"), F.col("_c_" + f)).alias(f) for f in RAW_FIELDS],
+        )
+    )
 
 
 def validate_post_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +58,10 @@ def validate_post_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per failing field ('__root__' for bodies that are not one JSON object)."""
-    rejected = validate_post_bodies(spark, data_dir).filter(~F.col("accepted"))
+    # Accepted requests have no errors, so exploding every request's errors counts the rejected ones only.
+    validated = validate_post_bodies(spark, data_dir)
     return (
-        rejected.select("request_id", F.explode(F.array_distinct("errors")).alias("field"))
+        validated.select("request_id", F.explode(F.array_distinct("errors")).alias("field"))
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("requests"))
     )

@@ -91,9 +91,8 @@ def post_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_table(spark, data_dir, "pin_source").select("unique_id")
     requests = (
         validate_post_bodies(spark, data_dir)
-        .filter(F.col("accepted"))
         .groupBy("unique_id")
-        .agg(F.count(F.lit(1)).alias("requests"))
+        .agg(F.count_if("accepted").alias("requests"))
     )
     deliveries = (
         parse_topic_values(spark, data_dir)

@@ -58,8 +58,7 @@ def clean_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     # A redelivered copy of a record has the same offset and content, so copies need no separate pass here.
     envelopes = topic_envelopes(spark, data_dir).filter(F.col("topic") == POST_TOPIC)
-    # The NULL-id filter runs after the window: placed before it, Spark would push it under the projection and
-    # parse every value twice. The window already cuts the NULL group to one row per task before the shuffle.
+    # Spark moves the NULL-id filter to just after the parse, ahead of the window's shuffle.
     latest = latest_per_key(parse_messages(envelopes), "unique_id", "offset")
     return latest.filter(F.col("unique_id").isNotNull())
 

@@ -55,3 +55,21 @@ def test_cleaning_chain_has_no_shuffle(spark, sf001):
     objects = archive.archive_objects(spark, sf001).repartition(4 * spark.sparkContext.defaultParallelism)
     plan = _plan(archive.clean_archive(objects))
     assert plan.count("Exchange") == 1
+
+
+# Each job and the number of JSON sources it parses.
+PARSING_JOBS = [
+    (topic.current_posts, 1),
+    (topic.key_violations, 1),
+    (topic.repeated_key_deliveries, 1),
+    (serving.route_agreement, 2),
+    (ingest.validate_post_bodies, 1),
+    (ingest.validation_error_counts, 1),
+]
+
+
+@pytest.mark.parametrize("job,sources", PARSING_JOBS, ids=[j.__name__ for j, _ in PARSING_JOBS])
+def test_each_body_is_parsed_once(spark, sf001, job, sources):
+    # Filters on parsed fields must not be pushed beneath the parse, which would parse every value twice.
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(1 for node in plan.split("\n") if "parseJson" in node) == sources
