@@ -32,10 +32,13 @@ def spread(df: DataFrame, by: list[str]) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input's own partitioning.
+        return df
+    return df.repartition(cores, *by) if partitions < cores else df
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -193,13 +193,12 @@ def drain_into_archive(
     for partition, offset in start.items():
         new = new.filter((F.col("partition") != partition) | (F.col("offset") >= offset))
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    kept_columns = ["object_key", F.lit("kept").alias("source"), F.lit(None).cast("bigint").alias("offset"), "body"]
     if new.isEmpty():
-        merged = archive.select("object_key", F.lit("kept").alias("source"), F.lit(None).cast("bigint").alias("offset"), "body")
+        merged = archive.select(*kept_columns)
     else:
         winners = archive_latest(new, folder)
-        kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(
-            "object_key", F.lit("kept").alias("source"), F.lit(None).cast("bigint").alias("offset"), "body"
-        )
+        kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(*kept_columns)
         merged = kept.unionByName(winners.select("object_key", F.lit("topic").alias("source"), "offset", "body"))
     merged.write.mode("errorifexists").parquet(folder + "/archive")
     if not new.isEmpty():

@@ -89,6 +89,7 @@ def test_object_keys_and_file_names(spark):
     assert [r[0] for r in keys.select(object_file_name("k")).collect()] == ["a.json", "g", None, ""]
 
 
+# A post made up for the test.
 SAMPLE = (
     '{"category": "art", "index": 7, "unique_id": "pin-00000007", "title": "Title 7", "description": "About art", '
     '"follower_count": "136k", "tag_list": "ink,paper,sketch", "is_image_or_video": "image", '

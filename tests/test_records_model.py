@@ -1,7 +1,6 @@
 """Jobs over whole test tables compared with the plain-Python rules in ``model``."""
 
 import pyarrow.parquet as pq
-import pytest
 
 from pinwheel.plans import archive, ingest, topic
 from tests import model
