@@ -14,6 +14,7 @@ from pinwheel.functions import (
     count_tags,
     decode_utf8,
     follower_count_legacy,
+    follower_count_scaled,
     json_object,
     post_from_object,
     split_tags,
@@ -65,15 +66,26 @@ def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFra
     return parse_posts(decoded, "_text", keep)
 
 
-def clean_stream(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Raw posts to the 13-column stream shape (plus ``keep`` columns in front)."""
+def _followers(mode: str):
+    if mode == "legacy":
+        return follower_count_legacy("follower_count")
+    if mode == "scaled":
+        return follower_count_scaled("follower_count")
+    raise ValueError(f"follower count mode must be 'legacy' or 'scaled', not {mode!r}")
+
+
+def clean_stream(posts: DataFrame, keep: list[str] | None = None, followers: str = "legacy") -> DataFrame:
+    """Raw posts to the 13-column stream shape (plus ``keep`` columns in front).
+
+    ``followers='scaled'`` opts into multiplying follower-count suffixes out (a 64-bit column).
+    """
     keep = keep or []
     return posts.select(
         *keep,
         *[
             strip_location_prefix("save_location").alias(c)
             if c == "save_location"
-            else follower_count_legacy("follower_count").alias(c)
+            else _followers(followers).alias(c)
             if c == "follower_count"
             else F.col(c).try_cast("int").alias(c)
             if c in ("index", "downloaded")
@@ -85,10 +97,11 @@ def clean_stream(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ).select(*keep, *STREAM_COLUMNS)
 
 
-def clean_keyed(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_keyed(posts: DataFrame, keep: list[str] | None = None, followers: str = "legacy") -> DataFrame:
     """Raw posts to the 12-column keyed-table shape (plus ``keep`` columns in front).
 
-    ``index`` is renamed ``index_var`` and integers are narrowed to the table's 32-bit type.
+    ``index`` is renamed ``index_var`` and integers are narrowed to the table's 32-bit type;
+    ``followers='scaled'`` opts into the multiplied follower count (64-bit).
     """
     keep = keep or []
     cleaned = posts.select(
@@ -98,7 +111,7 @@ def clean_keyed(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("title"),
         F.col("description"),
         F.col("index").try_cast("int").alias("index_var"),
-        follower_count_legacy("follower_count").alias("follower_count"),
+        _followers(followers).alias("follower_count"),
         F.col("tag_list"),
         F.col("is_image_or_video"),
         F.col("image_src"),

@@ -37,14 +37,18 @@ def start_serving_stream(
     starting: Start = "latest",
     idempotent: bool = True,
     available_now: bool = True,
+    max_offsets_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the serving stream: parse and clean the topic and write each micro-batch to the relational table.
 
     ``idempotent`` appends only keys the table does not hold (latest record of each), with NULL keys sent to
-    ``rejects``; otherwise every record is appended. Returns the running query; the caller decides how long to
-    wait for it.
+    ``rejects``; otherwise every record is appended. On Kafka, ``max_offsets_per_trigger`` bounds each
+    micro-batch. Returns the running query; the caller decides how long to wait for it.
     """
-    records = cleaned_records(log.read_stream(spark, topic, starting, checkpoint=checkpoint))
+    envelopes = log.read_stream(
+        spark, topic, starting, checkpoint=checkpoint, max_offsets_per_trigger=max_offsets_per_trigger
+    )
+    records = cleaned_records(envelopes)
     writer = idempotent_append(table, rejects) if idempotent else plain_append(table)
     return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint, available_now)
 
