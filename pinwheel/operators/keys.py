@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows above which one key counts as hot when joining: its rows are then split over several tasks.
+HOT_KEY_ROWS = 1_000_000
+
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: str | list[str]) -> DataFrame:
     """Keep, for each key, the row that sorts last by ``order`` (rows with NULL keys are left to the caller).
@@ -19,6 +22,32 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: str | list[str])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def salted_lookup(
+    big: DataFrame, facts: DataFrame, key: str, salts: int = 32, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Left-join ``facts`` (at most one row per key) onto ``big`` by ``key``, splitting hot keys over tasks.
+
+    A key with more than ``hot_rows`` rows in ``big`` is hot: its rows are spread over ``salts`` salt values and
+    its fact row is copied once per salt, so no task receives all of a hot key's rows. Hot keys number at most
+    (rows of ``big``) / ``hot_rows``, which bounds the broadcast list of them; other keys join unsalted.
+    """
+    hot = (
+        big.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > hot_rows)
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    salted = big.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0),
+    )
+    copies = facts.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted.drop("_hot").join(copies.drop("_hot"), [key, "_salt"], "left").drop("_salt")
+
+
 def keyed_conflicts(df: DataFrame, key: str, order: str, stored_keys: DataFrame) -> DataFrame:
     """Rows a primary key on ``key`` would refuse when ``df`` is appended in ``order`` to a table holding
     ``stored_keys``, each with the first reason: 'null_key', 'stored' (key already in the table) or 'repeat'
@@ -26,9 +55,9 @@ def keyed_conflicts(df: DataFrame, key: str, order: str, stored_keys: DataFrame)
     """
     first = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first"))
     stored = stored_keys.select(F.col(key)).distinct().withColumn("_stored", F.lit(True))
+    facts = first.join(stored, key, "full")
     return (
-        df.join(first, key, "left")
-        .join(stored, key, "left")
+        salted_lookup(df, facts, key)
         .select(
             order,
             key,

@@ -17,11 +17,12 @@ def offset_gaps(envelopes: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     bucket's offsets; gaps between buckets come from each non-empty bucket's first and last offsets, ordered per
     partition. That second step sees one row per bucket, so no task ever holds a whole partition.
     """
-    # One shuffle by bucket serves the de-duplication, the in-bucket ordering and the bucket ends alike.
+    # Copies are removed before anything is grouped by bucket (the distinct combines them on the map side), so a
+    # record delivered very many times never piles up in one task; a bucket then holds at most `bucket` offsets.
     present = (
         envelopes.select("topic", "partition", "offset", F.floor(F.col("offset") / bucket).alias("_bucket"))
-        .repartition("topic", "partition", "_bucket")
         .distinct()
+        .repartition("topic", "partition", "_bucket")
     )
     inner = Window.partitionBy("topic", "partition", "_bucket").orderBy("offset")
     within = present.select(

@@ -167,13 +167,24 @@ def checkpoint_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("offset")
         .distinct()
     )
-    # One row per stream query: bounded by how many queries exist, not by the data, so it is broadcast.
-    pending = (
-        offsets.join(F.broadcast(per_query.select("query_name", "committed_offset")),
-                     F.col("offset") >= F.col("committed_offset"))
-        .groupBy("query_name")
-        .agg(F.count(F.lit(1)).alias("pending"))
-    )
+    # One committed offset per stream query reaches the driver; the backlog of every query is then counted in a
+    # single aggregation over the offsets, with no join that would pair offsets with queries.
+    committed = per_query.select("query_name", "committed_offset").collect()
+    if committed:
+        counts = offsets.agg(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(r["query_name"]).alias("query_name"),
+                        F.count_if(F.col("offset") >= r["committed_offset"]).alias("pending"),
+                    )
+                    for r in committed
+                ]
+            ).alias("_pending")
+        )
+        pending = counts.select(F.inline("_pending"))
+    else:
+        pending = spark.createDataFrame([], "query_name string, pending bigint")
     return per_query.join(pending, "query_name", "left").select(
         "query_name",
         "committed_offset",
