@@ -107,6 +107,20 @@ WHERE position >= 10 AND position < 35
 """
 
 
+CATEGORY_VARIANTS_SQL = """
+SELECT lower(trim(category)) AS category, list_sort(list(DISTINCT category)) AS variants, count(*) AS posts
+FROM pin_source WHERE category IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT category) >= 2
+"""
+
+UNREADABLE_FOLLOWER_COUNTS_SQL = f"""
+SELECT follower_count, count(*) AS posts
+FROM ({FOLLOWER_COUNT_LEGACY_SQL}) AS l
+WHERE follower_count IS NOT NULL AND followers IS NULL
+GROUP BY follower_count
+"""
+
+
 def source_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pin_source")
 
@@ -227,3 +241,29 @@ def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in RAW_FIELDS:
         any_null = any_null | F.col(c).isNull()
     return posts.agg(F.count_if(any_null).alias("rejected"))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories written in more than one way (case or surrounding spaces), with every spelling and the number
+    of source posts, so the spellings can be reconciled before grouping by category."""
+    posts = source_posts(spark, data_dir).filter(F.col("category").isNotNull())
+    spelled = posts.groupBy(F.lower(F.trim("category")).alias("category_key"), F.col("category")).agg(
+        F.count(F.lit(1)).alias("_posts")
+    )
+    return (
+        spelled.groupBy("category_key")
+        .agg(F.sort_array(F.collect_list("category")).alias("variants"), F.sum("_posts").alias("posts"))
+        .filter(F.size("variants") >= 2)
+        .select(F.col("category_key").alias("category"), "variants", "posts")
+    )
+
+
+def unreadable_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower-count texts that the legacy rule cannot read (it gives NULL), with how many source posts carry
+    each, to show which spellings senders use that the cleaning drops."""
+    counts = follower_counts_legacy(spark, data_dir)
+    return (
+        counts.filter(F.col("follower_count").isNotNull() & F.col("followers").isNull())
+        .groupBy("follower_count")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )

@@ -18,8 +18,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a fresh folder of its own, since a machine-local folder is not visible to a cluster's executors; a cluster
     session without the setting is an error.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext; the setting is all there is.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach") from None
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)

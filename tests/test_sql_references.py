@@ -27,6 +27,8 @@ CASES = [
     (source.follower_count_mode_diff, source.FOLLOWER_COUNT_MODE_DIFF_SQL),
     (topic.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL),
     (topic.checkpoint_lag, topic.CHECKPOINT_LAG_SQL),
+    (source.category_variants, source.CATEGORY_VARIANTS_SQL),
+    (source.unreadable_follower_counts, source.UNREADABLE_FOLLOWER_COUNTS_SQL),
 ]
 
 
