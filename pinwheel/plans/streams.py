@@ -210,6 +210,8 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, max_offsets: int = MAX
     out = folder + "/batches"
     spark.createDataFrame([], BATCH_OFFSETS).write.mode("errorifexists").parquet(out)
 
+    topic_rows = log.read(spark, POST_TOPIC)
+
     def take(ranges: DataFrame, batch_id: int) -> None:
         # At most one range per topic partition reaches the driver; as literals the bounds reach the file scan.
         # A replayed batch appends the same (offset, batch_id) rows again, which the distinct count below absorbs.
@@ -220,7 +222,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, max_offsets: int = MAX
                 & (F.col("offset") >= r["start_offset"])
                 & (F.col("offset") < r["end_offset"])
             )
-        records = log.read(spark, POST_TOPIC).filter(cond)
+        records = topic_rows.filter(cond)
         records.select("offset", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(out)
 
     stream = offset_range_stream(spark, {r["partition"]: (r["first"], r["end"]) for r in bounds}, max_offsets)
