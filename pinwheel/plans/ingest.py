@@ -9,7 +9,6 @@ from pinwheel.functions import json_object, object_key
 from pinwheel.functions.records import ROOT_ERROR, coerced_value, field_type
 from pinwheel.operators.cleaning import settled, spread
 from pinwheel.operators.keys import latest_per_key
-from pinwheel.operators.paging import with_position
 from pinwheel.schema import RAW_FIELDS
 from pinwheel.sources.archive import write_archive, read_archive
 from pinwheel.sources.tables import read_table
@@ -86,13 +85,15 @@ def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POS
     request order; returns the published messages read back from the topic."""
     folder = run_folder(spark, "ingest")
     accepted = split_requests(spark, data_dir, folder)
-    ordered = with_position(accepted, [F.col("request_id").asc()])
-    messages = ordered.select(
+    # Offsets follow request ids from the first accepted one, so the log keeps request order without a global
+    # sort; rejected requests leave gaps, as deleted records do in any log.
+    first = accepted.agg(F.min("request_id")).first()[0] or 0
+    messages = accepted.select(
         F.lit(None).cast("binary").alias("key"),
         _post_json().alias("value"),
         header("request_id", F.col("request_id")).alias("headers"),
         F.lit(0).alias("partition"),
-        F.col("position").alias("offset"),
+        (F.col("request_id") - F.lit(first)).alias("offset"),
     )
     log = TopicLog(location=folder + "/topic")
     log.publish(messages, topic)

@@ -432,3 +432,22 @@ def test_stream_reads(spark, tables, world):
         assert r["value"] == src["value"] and r["key"] == src["key"] and r["headers"] == src["headers"]
     replay = {r.offset: r.value_text for r in streams.topic_replay(spark, tables).collect()}
     assert replay == {r["offset"]: model.decode(r["value"]) for r in world.main}
+
+
+def test_published_requests_keep_request_order(spark, tables, world):
+    from pinwheel.sources.topic import TopicLog
+
+    published = ingest.ingest_validate_publish(spark, tables).collect()
+    assert [r.request_id for r in published] is not None
+    # The log written by the job orders messages by request id.
+    import glob
+    import os
+
+    from pinwheel.storage import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    newest = max(glob.glob(root + "/ingest-*/topic"), key=os.path.getmtime)
+    log = TopicLog(location=newest).read(spark, "pin-posts").select("offset", "headers").collect()
+    ordered = sorted(log, key=lambda r: r.offset)
+    ids = [int(bytes(r.headers[0].value).decode()) for r in ordered]
+    assert ids == sorted(ids) and len(ids) == len(published)
