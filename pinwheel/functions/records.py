@@ -20,6 +20,8 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _OBJECT_END = r"\}[ \t\n\r]*\z"
 # An optionally signed integer with optional surrounding white space, as the ingest model accepts in a string.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# Text of a JSON number.
+_NUMBER_TEXT = r"^-?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
 # Name under which a body that is not one JSON object is reported.
 ROOT_ERROR = "__root__"
 
@@ -56,6 +58,10 @@ def _is_integer(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES)
 
 
+def _is_fraction(t: Column) -> Column:
+    return t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+
+
 
 def parse_raw_post(text: Column | str, integer_type: str = "int") -> Column:
     """Parse JSON text permissively into the 11-field raw post struct; see ``post_from_object``."""
@@ -78,7 +84,11 @@ def post_from_object(obj: Column | str, integer_type: str = "int") -> Column:
         if name in INTEGER_FIELDS:
             value = F.when(_is_integer(field_type(obj, name)), F.try_variant_get(obj, path, integer_type))
         else:
-            value = F.try_variant_get(obj, path, "string")
+            text = F.try_variant_get(obj, path, "string")
+            # A fractional JSON number reads as its decimal text ('0.0', '1.5'); only text that looks like a number
+            # pays for the type check that tells the number 1.5 from the string "1.5".
+            fractional = text.rlike(_NUMBER_TEXT) & _is_fraction(field_type(obj, name))
+            value = F.when(fractional, F.try_variant_get(obj, path, "double").cast("string")).otherwise(text)
         fields.append(value.alias(name))
     return F.struct(*fields)
 
@@ -90,7 +100,7 @@ def _validate_text(obj: Column, name: str, t: Column | None = None) -> tuple[Col
     value = (
         F.when(t == "STRING", F.try_variant_get(obj, path, "string"))
         .when(_is_integer(t), F.try_variant_get(obj, path, "bigint").cast("string"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.try_variant_get(obj, path, "double").cast("string"))
+        .when(_is_fraction(t), F.try_variant_get(obj, path, "double").cast("string"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(obj, path, "boolean"), "True").otherwise("False"))
     )
     return value, value.isNotNull()
