@@ -24,6 +24,7 @@ from pinwheel.streaming.progress import ProgressLedger
 # A body spread over several lines cannot be read by a line-based JSON scan.
 _LINE_BREAK = r"[\r\n]"
 
+# Equivalent SQL over views named like the tables (DuckDB dialect), used to test the jobs.
 ARCHIVE_LISTING_SQL = """
 SELECT object_key, size_bytes, last_modified FROM archive_objects
 WHERE starts_with(object_key, 'pins/') AND object_key <> 'pins/'

@@ -21,6 +21,7 @@ _SERVING_PAIRS = [
     (c, c, {"index_var": "index", "tag_list_count": "number_of_tags"}.get(c, c)) for c in KEYED_VALUE_COLUMNS
 ]
 
+# Equivalent SQL over views named like the tables (DuckDB dialect), used to test the jobs.
 SERVING_TABLES_AGREEMENT_SQL = """
 SELECT unique_id, list_filter([
     CASE WHEN s.category IS DISTINCT FROM r.category THEN 'category' END,

@@ -39,7 +39,7 @@ PAGE_LIMIT = 25
 # Seed of the replayed traffic's random draws.
 SAMPLE_SEED = 100
 
-# Reference SQL for the column rules, over a view named pin_source (DuckDB dialect).
+# Equivalent SQL for the column rules, over a view named pin_source (DuckDB dialect), used to test the jobs.
 FOLLOWER_COUNT_LEGACY_SQL = r"""
 WITH t AS (
   SELECT unique_id, follower_count,

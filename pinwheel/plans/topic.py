@@ -16,7 +16,7 @@ from pinwheel.sources.topic import POST_TOPIC, main_records
 from pinwheel.storage import run_folder
 
 
-# Reference SQL over views named like the tables (DuckDB dialect).
+# Equivalent SQL over views named like the tables (DuckDB dialect), used to test the jobs.
 OFFSET_GAP_REPORT_SQL = """
 WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
      l AS (SELECT topic, "partition", "offset" AS b,

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the record rules, used as brute-force references on small tables."""
+"""Plain-Python statements of the record rules, used as brute-force checks on small tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs that have reference SQL, compared with that SQL run by DuckDB over the same tables."""
+"""Jobs that have an equivalent SQL statement, compared with that SQL run by DuckDB over the same tables."""
 
 import datetime
 import math
