@@ -65,3 +65,27 @@ def test_positions_are_dense_and_ordered(spark):
     assert got == [(i, r[1]) for i, r in enumerate(expected)]
     assert page(df, order, 295, 10).count() == 5
     assert page(df, order, 300, 10).count() == 0
+
+
+def test_batch_and_stream_cleaning_agree(spark, sf01):
+    from pinwheel.operators.cleaning import clean_keyed, clean_stream
+    from pinwheel.plans.topic import parse_topic_values
+
+    parsed = parse_topic_values(spark, sf01)
+    stream = clean_stream(parsed, keep=["offset"]).withColumnsRenamed(
+        {"index": "index_var", "number_of_tags": "tag_list_count"}
+    )
+    batch = clean_keyed(parsed, keep=["offset"])
+    shared = [c for c in batch.columns if c in stream.columns]
+    assert len(shared) == 13
+    assert stream.select(*shared).exceptAll(batch.select(*shared)).isEmpty()
+    assert batch.select(*shared).exceptAll(stream.select(*shared)).isEmpty()
+
+
+def test_encode_then_parse_is_identity(spark, sf01):
+    from pinwheel.functions import encode_json, parse_raw_post
+    from pinwheel.schema import RAW_FIELDS
+
+    posts = spark.read.parquet(sf01 + "/pin_source.parquet").select(*RAW_FIELDS)
+    round_trip = posts.select(parse_raw_post(encode_json(*RAW_FIELDS, keep_nulls=True)).alias("p")).select("p.*")
+    assert posts.exceptAll(round_trip).isEmpty() and round_trip.exceptAll(posts).isEmpty()
