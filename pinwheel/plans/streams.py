@@ -11,7 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pinwheel.functions import encode_json
 from pinwheel.schema import STREAM_COLUMNS, STREAM_TABLE
 from pinwheel.sources.tables import FileTable, read_table, table_path
-from pinwheel.sources.topic import CLEAN_TOPIC, POST_TOPIC, Start, TopicLog, header, header_value, main_records, topic_log_of
+from pinwheel.sources.topic import (
+    CLEAN_TOPIC,
+    POST_TOPIC,
+    Start,
+    TopicLog,
+    header,
+    header_value,
+    main_records,
+    topic_log_of,
+)
 from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
 from pinwheel.streaming.writers import (
@@ -208,7 +217,7 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, max_offsets: int = MAX
         .collect()
     )
     out = folder + "/batches"
-    spark.createDataFrame([], BATCH_OFFSETS).write.mode("errorifexists").parquet(out)
+    spark.createDataFrame([], BATCH_OFFSETS).coalesce(1).write.mode("errorifexists").parquet(out)
 
     topic_rows = log.read(spark, POST_TOPIC)
 

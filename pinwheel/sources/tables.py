@@ -90,13 +90,13 @@ class FileTable:
             return self.spark.createDataFrame([], _COMMITS)
 
     def _commit(self, batch_id: int, attempt: str, location: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt, location)], _COMMITS).write.mode("append").parquet(
+        self.spark.createDataFrame([(batch_id, attempt, location)], _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
 
     def ensure(self) -> FileTable:
         """Create the table with its schema if absent; otherwise leave it as it is."""
-        self.spark.createDataFrame([], _COMMITS).write.mode("ignore").parquet(f"{self.path}/_commits")
+        self.spark.createDataFrame([], _COMMITS).coalesce(1).write.mode("ignore").parquet(f"{self.path}/_commits")
         return self
 
     def committed(self, batch_id: int) -> bool:
@@ -174,7 +174,7 @@ class KeyedFileStore:
         return None if row is None else int(row["version"])
 
     def _commit(self, version: int, location: str) -> None:
-        self.spark.createDataFrame([(version, location)], _VERSIONS).write.mode("append").parquet(
+        self.spark.createDataFrame([(version, location)], _VERSIONS).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_versions"
         )
 
@@ -186,7 +186,7 @@ class KeyedFileStore:
     def ensure(self) -> KeyedFileStore:
         """Create the table, empty and with its schema, if it does not exist; otherwise leave it."""
         if self._current() is None:
-            self._write(self.spark.createDataFrame([], self.schema), 0)
+            self._write(self.spark.createDataFrame([], self.schema).coalesce(1), 0)
         return self
 
     def adopt(self, location: str) -> int:

@@ -43,7 +43,7 @@ class ProgressLedger:
         rows = records.groupBy("partition").agg(
             F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
         )
-        rows.select(
+        rows.coalesce(1).select(
             (commit_id + F.col("partition")).cast("bigint").alias("commit_id"),
             F.lit(query_name).alias("query_name"),
             F.lit(topic).alias("topic"),
