@@ -150,15 +150,23 @@ def _archive_candidates(records: DataFrame) -> DataFrame:
 
 
 def archive_latest(records: DataFrame, folder: str) -> DataFrame:
-    """Send records without a usable post id to ``<folder>/rejects`` and return, per post id, the record with
-    the highest offset as an archive object (``object_key``, ``unique_id``, ``offset``, ``body``)."""
+    """Archive, per post id, the record with the highest offset as one object of ``<folder>/objects``
+    (``object_key``, size, time, etag, ``body``, ``unique_id``, ``offset``) and send records without a usable post
+    id to ``<folder>/rejects``; returns the objects as written.
+
+    Both outputs come from one pass over the records, kept on the executors while it is read twice.
+    """
     checked = _archive_candidates(records).persist(StorageLevel.MEMORY_AND_DISK)
-    checked.filter(F.col("reason").isNotNull()).select("offset", "reason").write.mode("errorifexists").parquet(
-        folder + "/rejects"
-    )
-    usable = checked.filter(F.col("reason").isNull())
-    winners = latest_per_key(usable, "unique_id", "offset")
-    return winners.select(object_key("unique_id").alias("object_key"), "unique_id", "offset", "body")
+    try:
+        checked.filter(F.col("reason").isNotNull()).select("offset", "reason").write.mode("errorifexists").parquet(
+            folder + "/rejects"
+        )
+        winners = latest_per_key(checked.filter(F.col("reason").isNull()), "unique_id", "offset")
+        objects = winners.select(object_key("unique_id").alias("object_key"), "unique_id", "offset", "body")
+        write_archive(objects, folder + "/objects", extra=["unique_id", "offset"])
+    finally:
+        checked.unpersist()
+    return read_archive(records.sparkSession, folder + "/objects")
 
 
 def topic_archive_by_key(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:
@@ -173,9 +181,8 @@ def topic_archive_by_key(spark: SparkSession, data_dir: str, topic: str = POST_T
     for r in ends:
         bounded = bounded.filter((F.col("partition") != r["partition"]) | (F.col("offset") < r["end"]))
     objects = archive_latest(bounded, folder)
-    write_archive(objects, folder + "/archive", extra=["unique_id", "offset"])
     ProgressLedger(spark, folder + "/progress").commit(bounded, "topic_archive", topic, 0)
-    return read_archive(spark, folder + "/archive").select("object_key", "unique_id", "offset", "body")
+    return objects.select("object_key", "unique_id", "offset", "body")
 
 
 def drain_into_archive(
@@ -193,18 +200,20 @@ def drain_into_archive(
     new = records
     for partition, offset in start.items():
         new = new.filter((F.col("partition") != partition) | (F.col("offset") >= offset))
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     kept_columns = ["object_key", F.lit("kept").alias("source"), F.lit(None).cast("bigint").alias("offset"), "body"]
-    if new.isEmpty():
-        merged = archive.select(*kept_columns)
-    else:
-        winners = archive_latest(new, folder)
-        kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(*kept_columns)
-        merged = kept.unionByName(winners.select("object_key", F.lit("topic").alias("source"), "offset", "body"))
-    merged.write.mode("errorifexists").parquet(folder + "/archive")
-    if not new.isEmpty():
-        ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
-    new.unpersist()
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if new.isEmpty():
+            merged = archive.select(*kept_columns)
+        else:
+            winners = archive_latest(new, folder)
+            kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(*kept_columns)
+            merged = kept.unionByName(winners.select("object_key", F.lit("topic").alias("source"), "offset", "body"))
+        merged.write.mode("errorifexists").parquet(folder + "/archive")
+        if not new.isEmpty():
+            ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
+    finally:
+        new.unpersist()
     return spark.read.parquet(folder + "/archive")
 
 
