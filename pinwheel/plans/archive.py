@@ -15,7 +15,7 @@ from pinwheel.operators.keys import latest_per_key
 from pinwheel.operators.merge import differing_columns
 from pinwheel.plans.topic import latest_per_key_records, reject_reason, topic_envelopes
 from pinwheel.schema import KEYED_TABLE, RAW_FIELDS
-from pinwheel.sources.archive import in_folder, json_objects, read_archive, write_archive
+from pinwheel.sources.archive import in_folder, json_objects, read_archive, write_archive, write_object_files
 from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
 from pinwheel.sources.topic import POST_TOPIC, main_records
 from pinwheel.storage import run_folder
@@ -217,6 +217,33 @@ def drain_into_archive(
     return spark.read.parquet(folder + "/archive")
 
 
+def drain_into_objects(
+    spark: SparkSession,
+    records: DataFrame,
+    root: str,
+    ledger: ProgressLedger,
+    folder: str,
+    query_name: str = "archive_drain",
+    topic: str = POST_TOPIC,
+) -> int:
+    """One scheduled archive run in the one-object-per-key layout: each post's latest record after the committed
+    offset is written as ``<root>/pins/<unique_id>.json``, replacing an older object, and nothing else is touched.
+    Commits the new end offset; returns the number of objects written (0 when nothing was new)."""
+    start = ledger.resume(query_name, topic)
+    new = records
+    for partition, offset in start.items():
+        new = new.filter((F.col("partition") != partition) | (F.col("offset") >= offset))
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if new.isEmpty():
+            return 0
+        written = write_object_files(archive_latest(new, folder), root)
+        ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
+        return written
+    finally:
+        new.unpersist()
+
+
 def daily_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled incremental archive run resuming after the committed offset of query 'archive_drain'."""
     folder = run_folder(spark, "archive_drain")
