@@ -28,6 +28,11 @@ Start = str | Mapping[int, int]
 
 @dataclass(frozen=True)
 class TopicLog:
+    """Where a topic lives: Kafka bootstrap servers (``format="kafka"``), or a folder of envelope files.
+
+    ``file_glob`` restricts which files of the folder make up the log; ``options`` go to the reader or writer.
+    """
+
     location: str
     format: str = "parquet"
     file_glob: str | None = None
@@ -66,10 +71,14 @@ class TopicLog:
 
     @staticmethod
     def _from(start: Mapping[int, int]) -> Column:
-        """Records at or after the given offset of their partition; other partitions from their start."""
+        """Records at or after the given offset of their partition; other partitions from their start.
+
+        Written as plain comparisons joined by AND/OR so that the scan receives them as pushed filters and skips
+        row groups below the start.
+        """
         cond = F.lit(True)
         for p, o in start.items():
-            cond = F.when(F.col("partition") == p, F.col("offset") >= o).otherwise(cond)
+            cond = cond & ((F.col("partition") != p) | (F.col("offset") >= o))
         return cond
 
     # -- reads -----------------------------------------------------------------------------------------------
