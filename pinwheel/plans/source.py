@@ -213,7 +213,8 @@ def source_topic_publish(spark: SparkSession, data_dir: str, topic: str = POST_T
     spark.read.parquet(folder + "/rejected").agg(F.count(F.lit(1)).alias("rejected")).write.mode(
         "errorifexists"
     ).parquet(folder + "/rejected_count")
-    accepted = with_position(posts.filter(complete), [F.col("unique_id").asc()])
+    # A file log needs offsets; unique, increasing ids serve without sorting the table (a broker assigns its own).
+    accepted = posts.filter(complete).withColumn("position", F.monotonically_increasing_id())
     messages = accepted.select(
         F.lit(None).cast("binary").alias("key"),
         F.to_json(
