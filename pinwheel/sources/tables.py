@@ -76,12 +76,16 @@ class FileTable:
     again after its commit (as a restarted stream does) is skipped, and an attempt that died before its commit is
     never read, so nothing has to be deleted to keep the table exact. ``adopt`` commits an existing Parquet table
     as a batch without copying it.
+
+    The table has one writer at a time. The writer keeps the ledger it read (one row per batch) and the commits it
+    made, so it does not list the ledger again for every batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._ledger: dict[int, str] | None = None
 
     def _commits(self) -> DataFrame:
         try:
@@ -89,10 +93,18 @@ class FileTable:
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMITS)
 
+    def _committed_locations(self) -> dict[int, str]:
+        """{batch: location of its first committed attempt}; one row per batch reaches the driver."""
+        if self._ledger is None:
+            first = self._commits().groupBy("batch").agg(F.min_by("location", "attempt").alias("location"))
+            self._ledger = {int(r["batch"]): r["location"] for r in first.collect()}
+        return self._ledger
+
     def _commit(self, batch_id: int, attempt: str, location: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt, location)], _COMMITS).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/_commits"
-        )
+        self.spark.createDataFrame([(batch_id, attempt, location)], _COMMITS).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.path}/_commits")
+        self._committed_locations().setdefault(batch_id, location)
 
     def ensure(self) -> FileTable:
         """Create the table with its schema if absent; otherwise leave it as it is."""
@@ -100,7 +112,7 @@ class FileTable:
         return self
 
     def committed(self, batch_id: int) -> bool:
-        return not self._commits().filter(F.col("batch") == batch_id).isEmpty()
+        return batch_id in self._committed_locations()
 
     def adopt(self, location: str, batch_id: int) -> bool:
         """Commit the Parquet table at ``location`` as batch ``batch_id`` (for example the rows an earlier load
@@ -123,13 +135,10 @@ class FileTable:
     def read(self, exclude_batch: int | None = None) -> DataFrame:
         """The committed rows, optionally without batch ``exclude_batch``.
 
-        The commit ledger holds one row per batch, like the file listing Spark itself keeps on the driver, so the
-        committed folders are resolved there and read directly: no join, and no shuffle of the table's rows.
+        The committed folders are resolved from the ledger and read directly: no join, and no shuffle of the
+        table's rows.
         """
-        first = self._commits().groupBy("batch").agg(F.min_by("location", "attempt").alias("location"))
-        if exclude_batch is not None:
-            first = first.filter(F.col("batch") != exclude_batch)
-        paths = [r["location"] for r in first.collect()]
+        paths = [loc for b, loc in sorted(self._committed_locations().items()) if b != exclude_batch]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
