@@ -90,3 +90,21 @@ def write_object_files(objects: DataFrame, root: str) -> int:
 
     counts = objects.select("object_key", "body").mapInPandas(put, "written long")
     return int(counts.agg(F.sum("written")).first()[0] or 0)
+
+
+def write_json_lines(objects: DataFrame, path: str) -> None:
+    """Store object bodies as JSON Lines text files under ``path``, one single-line body per line.
+
+    Many objects share a file, which suits a scan far better than one small object per key; ``objects`` must hold
+    one row per key (merge a later record for a key before writing, as the per-key layout would overwrite it).
+    """
+    objects.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan JSON Lines archive files into the raw post columns with the types schema inference gives them
+    (integers as 64-bit); the schema is given, so the scan makes no inference pass."""
+    from pinwheel.schema import raw_post_schema
+    from pyspark.sql import types as T
+
+    return spark.read.schema(raw_post_schema(T.LongType())).option("mode", "PERMISSIVE").json(path)

@@ -20,3 +20,16 @@ def test_object_files_round_trip(spark, sf001):
     # Writing the same keys again replaces the objects; the listing is unchanged.
     write_object_files(objects, root)
     assert read_object_store(spark, root).count() == len(got)
+
+
+def test_json_lines_round_trip(spark, sf001):
+    from pinwheel.operators.cleaning import parse_posts
+    from pinwheel.schema import RAW_FIELDS
+    from pinwheel.sources.archive import read_json_lines, write_json_lines
+
+    objects = topic_archive_by_key(spark, sf001).select("object_key", "body")
+    path = tempfile.mkdtemp(prefix="pinwheel-jsonl-") + "/archive"
+    write_json_lines(objects, path)
+    scanned = read_json_lines(spark, path).select(*RAW_FIELDS)
+    parsed = parse_posts(objects, "body", ["object_key"], integer_type="bigint").select(*RAW_FIELDS)
+    assert scanned.exceptAll(parsed).isEmpty() and parsed.exceptAll(scanned).isEmpty()
