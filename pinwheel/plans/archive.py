@@ -26,7 +26,7 @@ _LINE_BREAK = r"[\r\n]"
 
 # Equivalent SQL over views named like the tables (DuckDB dialect), used to test the jobs.
 ARCHIVE_LISTING_SQL = """
-SELECT object_key, size_bytes, last_modified FROM archive_objects
+SELECT object_key, size_bytes, timezone('UTC', last_modified) AS last_modified FROM archive_objects
 WHERE starts_with(object_key, 'pins/') AND object_key <> 'pins/'
 """
 

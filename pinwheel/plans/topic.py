@@ -27,7 +27,7 @@ SELECT topic, "partition", a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS mi
 CHECKPOINT_LAG_SQL = """
 WITH c AS (SELECT * FROM stream_checkpoints WHERE topic = 'pin-posts' AND "partition" = 0),
      q AS (SELECT query_name, max(end_offset) AS committed_offset, count(DISTINCT batch_id) AS batches,
-                  count(*) - count(DISTINCT batch_id) AS reruns, max(committed_at) AS last_commit
+                  count(*) - count(DISTINCT batch_id) AS reruns, timezone('UTC', max(committed_at)) AS last_commit
            FROM c GROUP BY query_name),
      o AS (SELECT DISTINCT "offset" FROM topic_messages WHERE topic = 'pin-posts')
 SELECT q.query_name, q.committed_offset, q.batches, q.reruns,
