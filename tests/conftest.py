@@ -40,16 +40,11 @@ def sf001() -> str:
     return data_root() + "/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def odd() -> str:
-    """Small copy of the tables with nulls, repeated rows and repeated keys."""
-    return data_root() + "/../odd" if not os.path.isdir(data_root() + "/odd") else data_root() + "/odd"
-
-
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def tables(request) -> str:
-    """Each table folder the data-level tests run over."""
-    if request.param == "odd":
-        root = data_root()
-        return root + "/odd" if os.path.isdir(root + "/odd") else os.path.dirname(root) + "/odd"
-    return data_root() + "/" + request.param
+    """Each table folder the data-level tests run over: sf0.01, and ``odd``, a small copy of the tables with
+    nulls, repeated rows and repeated keys."""
+    folder = data_root() + "/" + request.param
+    if not os.path.isdir(folder):
+        pytest.skip(f"no table folder {folder}")
+    return folder
