@@ -124,3 +124,14 @@ def post_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("in_store", F.lit(False)).alias("in_store"),
         F.coalesce("in_rows", F.lit(False)).alias("in_rows"),
     )
+
+
+def route_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each keyed-table column, how many posts held by both routes (archive then clean, topic then latest
+    then clean) disagree on it, to show which cleaning input drifts between the routes most."""
+    return (
+        route_agreement(spark, data_dir)
+        .select(F.explode("columns").alias("column"))
+        .groupBy("column")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )

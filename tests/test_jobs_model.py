@@ -207,6 +207,8 @@ def test_route_agreement(spark, tables, world):
             expected[uid] = d
     got = {r.unique_id: r.columns for r in serving.route_agreement(spark, tables).collect()}
     assert got == expected
+    drift = Counter(c for cols in expected.values() for c in cols)
+    assert {r.column: r.posts for r in serving.route_field_drift(spark, tables).collect()} == dict(drift)
 
 
 def test_post_lineage(spark, tables, world):
