@@ -102,3 +102,21 @@ def test_deep_pages_number_the_whole_table(spark, monkeypatch):
     deep = [tuple(r) for r in page(df, order, 40, 30).orderBy("position").select("position", "id").collect()]
     expected = sorted(rows, key=lambda r: (r[0], r[1]))[40:70]
     assert shallow == deep == [(40 + i, r[1]) for i, r in enumerate(expected)]
+
+
+def test_kafka_start_positions_are_kafka_json():
+    import json
+
+    from pinwheel.sources.topic import TopicLog
+
+    assert TopicLog._kafka_start("pin-posts", "earliest") == "earliest"
+    assert json.loads(TopicLog._kafka_start("pin-posts", {0: 1459, 2: 7})) == {"pin-posts": {"0": 1459, "2": 7}}
+
+
+def test_file_log_refuses_a_per_trigger_offset_cap(spark, sf001):
+    import pytest
+
+    from pinwheel.sources.topic import topic_log_of
+
+    with pytest.raises(ValueError):
+        topic_log_of(sf001).read_stream(spark, "pin-posts", "earliest", max_offsets_per_trigger=50)
