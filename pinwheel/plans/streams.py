@@ -40,7 +40,7 @@ def start_serving_stream(
     spark: SparkSession,
     log: TopicLog,
     table: FileTable,
-    rejects: FileTable,
+    rejects: FileTable | None,
     checkpoint: str,
     topic: str = POST_TOPIC,
     starting: Start = "latest",
@@ -51,13 +51,15 @@ def start_serving_stream(
     """Start the serving stream: parse and clean the topic and write each micro-batch to the relational table.
 
     ``idempotent`` appends only keys the table does not hold (latest record of each), with NULL keys sent to
-    ``rejects``; otherwise every record is appended. On Kafka, ``max_offsets_per_trigger`` bounds each
+    ``rejects`` (required in that mode); otherwise every record is appended and ``rejects`` is unused. On Kafka, ``max_offsets_per_trigger`` bounds each
     micro-batch. Returns the running query; the caller decides how long to wait for it.
     """
     envelopes = log.read_stream(
         spark, topic, starting, checkpoint=checkpoint, max_offsets_per_trigger=max_offsets_per_trigger
     )
     records = cleaned_records(envelopes)
+    if idempotent and rejects is None:
+        raise ValueError("the idempotent mode sends NULL keys to a rejects table; pass one")
     writer = idempotent_append(table, rejects) if idempotent else plain_append(table)
     return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint, available_now)
 
@@ -86,9 +88,8 @@ def stream_plain_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving stream without a key: every cleaned record is appended. Returns the final table."""
     folder = run_folder(spark, "plain_stream")
     table = _relational_table(spark, data_dir, folder)
-    rejects = FileTable(spark, folder + "/rejects", STREAM_RECORD).ensure()
     query = start_serving_stream(
-        spark, topic_log_of(data_dir), table, rejects, folder + "/checkpoint", starting="earliest", idempotent=False
+        spark, topic_log_of(data_dir), table, None, folder + "/checkpoint", starting="earliest", idempotent=False
     )
     finish(query)
     return table.read().select("unique_id", *[c for c in STREAM_COLUMNS if c != "unique_id"])
