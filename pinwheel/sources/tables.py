@@ -167,6 +167,7 @@ class KeyedFileStore:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self._newest: tuple[int, str] | None = None
 
     def _ledger(self) -> DataFrame:
         try:
@@ -174,18 +175,26 @@ class KeyedFileStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _VERSIONS)
 
-    def _current(self):
-        """(version, location) of the newest committed version, or None; unfinished writes are never committed."""
-        return self._ledger().orderBy(F.col("version").desc()).first()
+    def _current(self) -> tuple[int, str] | None:
+        """(version, location) of the newest committed version, or None; unfinished writes are never committed.
+
+        The store has one writer at a time, which remembers the newest version it read or committed.
+        """
+        if self._newest is None:
+            row = self._ledger().orderBy(F.col("version").desc()).first()
+            if row is not None:
+                self._newest = (int(row["version"]), row["location"])
+        return self._newest
 
     def current_version(self) -> int | None:
         row = self._current()
-        return None if row is None else int(row["version"])
+        return None if row is None else row[0]
 
     def _commit(self, version: int, location: str) -> None:
         self.spark.createDataFrame([(version, location)], _VERSIONS).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_versions"
         )
+        self._newest = (version, location)
 
     def _write(self, table: DataFrame, version: int) -> None:
         location = f"{self.path}/version={version}"
@@ -209,7 +218,7 @@ class KeyedFileStore:
         row = self._current()
         if row is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(row["location"])
+        return self.spark.read.schema(self.schema).parquet(row[1])
 
     def load(self, rows: DataFrame) -> int:
         """Upsert ``rows`` (one per key, conformed to the schema) by key as a new version; returns its number."""
