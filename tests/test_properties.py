@@ -77,3 +77,22 @@ def test_parse_and_validate_on_generated_bodies(spark):
         if accepted:
             assert {f: v[f] for f in model.RAW} == values, body
         assert r.p.asDict() == model.parse(body), body
+
+
+def test_object_keys_round_trip_to_ids(spark):
+    from pyspark.sql import functions as F
+
+    from pinwheel.functions import object_key
+    from pinwheel.functions.text import id_from_object_key
+
+    rng = random.Random(3)
+    pieces = ["a", "Z", " ", ".json", "é", "\n", "-", "/", "", "pins"]
+    ids = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(2000)]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    rows = df.select("id", object_key("id").alias("k")).select("id", "k", id_from_object_key("k").alias("back"))
+    for r in rows.collect():
+        usable = r.id != "" and "/" not in r.id
+        assert (r.k is not None) == usable, repr(r.id)
+        if usable:
+            assert r.k == "pins/" + r.id + ".json" and r.back == r.id, repr(r.id)
+    assert df.filter(F.col("id").isNull()).count() == 0
