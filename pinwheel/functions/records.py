@@ -76,6 +76,7 @@ def post_from_object(obj: Column | str, integer_type: str = "int") -> Column:
     arrays and objects their compact JSON); JSON null gives NULL. ``index`` and ``downloaded`` take JSON integers
     that fit ``integer_type`` and are NULL otherwise (quoted, fractional, boolean or too large), for that field only.
     NULL text, or text that is not exactly one JSON object, gives a struct with every field NULL.
+    ``pinwheel.operators.cleaning.parse_posts`` applies it to a DataFrame so that later filters do not re-parse.
     """
     obj = _col(obj)
     fields = []
@@ -134,6 +135,9 @@ def validate_object(obj: Column | str) -> Column:
     zero, booleans as 1/0 and strings holding an optionally signed integer. Arrays and objects fail. Unknown fields
     are dropped. Returns ``struct(accepted, errors, <11 coerced fields>)``; ``errors`` lists failing field names in
     schema order, or ``['__root__']`` when the text is not one JSON object, and the fields are NULL when rejected.
+
+    As one expression this re-derives field types in several places; over a whole table prefer
+    ``pinwheel.plans.ingest.validate_requests``, which stages the same rules so each is computed once per row.
     """
     obj = _col(obj)
     values, failures = [], []
