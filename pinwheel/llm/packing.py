@@ -166,9 +166,7 @@ def token_pieces(df: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
     one id.
     """
 
-    @F.arrow_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        ids, bounds = text_encoder(tokenizer).encode(texts)
+    def pieces(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         ids = np.insert(ids, bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // capacity)
@@ -182,6 +180,11 @@ def token_pieces(df: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
         rows = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids_crc32"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
+    @F.arrow_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        slices = [pieces(ids, bounds) for ids, bounds in text_encoder(tokenizer).encode(texts)]
+        return pa.concat_arrays(slices or [pieces(np.zeros(0, np.uint32), np.zeros(1, np.int64))])
+
     return df.select("doc_id", F.inline(cut(F.col("text"))))
 
 

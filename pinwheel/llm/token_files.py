@@ -55,10 +55,10 @@ def write_token_files(df: DataFrame, tokenizer: str, end_id: int, folder: str) -
             if tokens is None:
                 store.create_dir(os.path.dirname(path), recursive=True)
                 tokens = store.open_output_stream(f"{path}.tokens")
-            flat, bounds = encoder.encode(batch.column("text"))
-            tokens.write(np.insert(flat, bounds[1:], end_id).astype(f"<u{width}").tobytes())
+            for flat, bounds in encoder.encode(batch.column("text")):
+                tokens.write(np.insert(flat, bounds[1:], end_id).astype(f"<u{width}").tobytes())
+                sizes.append(np.diff(bounds) + 1)
             ids.append(batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy())
-            sizes.append(np.diff(bounds) + 1)
         if tokens is not None:
             tokens.close()
             ends = np.cumsum(np.concatenate(sizes))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -11,11 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Encoded pieces of text that one Python worker remembers. When there are more, it forgets them all and starts anew,
-# so this bounds its memory (about 100 MB) and changes nothing but speed.
-REMEMBERED = 500_000
+# so this bounds its memory (about 80 MB) and changes nothing but speed.
+REMEMBERED = 400_000
 
 # Bytes of text encoded at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -100,20 +101,18 @@ class TextEncoder:
         ids, ends = _gathered(ids, ends[np.concatenate([[0], np.cumsum(1 + closed)])], at)
         return ids, ends[word_bounds - word_bounds[0]]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids as one flat uint32 array, and the int64 bounds of each text in it; a null text has no ids."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if not self.by_piece:
-            return _flat(self._encode(texts.to_pylist()))
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
-        cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, SLICE_BYTES)))
-        cuts = np.unique(np.concatenate([[0], cuts, [len(texts)]]))
-        done = [self._slice(texts.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])]
-        lengths = [np.diff(bounds) for _, bounds in done]
-        return (
-            np.concatenate([ids for ids, _ in done] or [np.zeros(0, np.uint32)]),
-            np.concatenate([[0], np.cumsum(np.concatenate(lengths or [[]]))]).astype(np.int64),
-        )
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of all texts, about ``SLICE_BYTES`` of text at a time, so that a large batch needs little memory.
+
+        Each slice is one flat uint32 array of ids and the int64 bounds of its texts in it. A null text has no ids.
+        """
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES)))
+            part = pc.fill_null(texts.slice(at, end - at).cast(pa.large_string()), "")
+            yield self._slice(part) if self.by_piece else _flat(self._encode(part.to_pylist()))
+            at = end
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
