@@ -8,8 +8,6 @@ from pinwheel.functions.records import (
     json_object,
     parse_raw_post,
     post_from_object,
-    validate_object,
-    validate_post,
 )
 from pinwheel.functions.text import (
     count_tags,
@@ -33,6 +31,4 @@ __all__ = [
     "post_from_object",
     "split_tags",
     "strip_location_prefix",
-    "validate_object",
-    "validate_post",
 ]

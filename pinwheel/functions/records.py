@@ -20,8 +20,8 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _OBJECT_END = r"\}[ \t\n\r]*\z"
 # An optionally signed integer with optional surrounding white space, as the ingest model accepts in a string.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-# Text of a JSON number.
-_NUMBER_TEXT = r"^-?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$"
+# A number in scientific notation.
+_SCIENTIFIC = r"^-?[0-9]+[.]?[0-9]*E-?[0-9]+$"
 # Name under which a body that is not one JSON object is reported.
 ROOT_ERROR = "__root__"
 
@@ -39,14 +39,23 @@ def is_valid_utf8(value: Column | str) -> Column:
 def json_object(text: Column | str) -> Column:
     """The text parsed as a VARIANT when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` stops after the first complete value and ignores what follows, so the text is parsed
-    inside a JSON array: anything after the object then either breaks the array's syntax or adds an element.
-    The text must also start with '{' and end with '}', apart from JSON white space.
+    ``try_parse_json`` stops after the first complete value and ignores what follows. The text is therefore parsed as
+    the first of two array elements, the second of which is a hash of the text: whatever stands after the object
+    breaks the array or keeps the hash from being its second and last element. An object that names a field twice isn't
+    taken as JSON. The text must also start with '{' and end with '}', apart from JSON white space.
     """
     t = _col(text)
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
-    single_object = t.rlike(_OBJECT_START) & t.rlike(_OBJECT_END) & (F.size(items) == 1)
-    return F.when(single_object, F.get(items, 0))
+    end = F.xxhash64(t).cast("string")
+    array = F.concat(F.lit("["), t, F.lit(',"'), end, F.lit('"]'))
+    items = F.try_variant_get(F.try_parse_json(array), "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == end)
+    return F.when(t.rlike(_OBJECT_START) & t.rlike(_OBJECT_END) & whole, F.get(items, 0))
+
+
+def text_values(text: Column | str, fields: list[str] = RAW_FIELDS) -> Column:
+    """A struct of the named fields of a JSON object's text, each as text: strings as they are, null as NULL, and
+    numbers, arrays and objects as written, without white space."""
+    return F.from_json(_col(text), ", ".join(f"`{f}` string" for f in fields))
 
 
 def field_type(obj: Column, name: str) -> Column:
@@ -62,102 +71,68 @@ def _is_fraction(t: Column) -> Column:
     return t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
+def _written(obj: Column, name: str, raw: Column) -> Column:
+    """The text ``raw`` of a field from ``text_values``, with a small or large number in plain decimal digits."""
+    plain = raw.rlike(_SCIENTIFIC) & field_type(obj, name).startswith("DECIMAL")
+    return F.when(plain, F.try_variant_get(obj, "$." + name, "string")).otherwise(raw)
+
 
 def parse_raw_post(text: Column | str, integer_type: str = "int") -> Column:
     """Parse JSON text permissively into the 11-field raw post struct; see ``post_from_object``."""
-    return post_from_object(json_object(text), integer_type)
+    obj = json_object(text)
+    return post_from_object(obj, text_values(text), integer_type)
 
 
-def post_from_object(obj: Column | str, integer_type: str = "int") -> Column:
-    """Read the 11-field raw post struct permissively from a parsed object (``json_object``).
+def post_from_object(
+    obj: Column | str, texts: Column | str, integer_type: str = "int", fields: list[str] = RAW_FIELDS
+) -> Column:
+    """Read ``fields`` of the raw post permissively from a parsed object (``json_object``) and its ``text_values``.
 
     A field is found by its exact, case-sensitive name; extra fields are ignored and missing ones are NULL. Text
     fields take a JSON string as is and any other value as its JSON text (``true`` gives 'true', ``12`` gives '12',
-    arrays and objects their compact JSON); JSON null gives NULL. ``index`` and ``downloaded`` take JSON integers
-    that fit ``integer_type`` and are NULL otherwise (quoted, fractional, boolean or too large), for that field only.
-    NULL text, or text that is not exactly one JSON object, gives a struct with every field NULL.
+    arrays and objects as written, without white space); JSON null gives NULL. ``index`` and ``downloaded`` take JSON
+    integers that fit ``integer_type`` and are NULL otherwise (quoted, fractional, boolean or too large), for that field
+    only. NULL text, or text that is not exactly one JSON object, gives a struct with every field NULL.
     ``pinwheel.operators.cleaning.parse_posts`` applies it to a DataFrame so that later filters do not re-parse.
     """
-    obj = _col(obj)
-    fields = []
-    for name in RAW_FIELDS:
-        path = "$." + name
+    obj, texts = _col(obj), _col(texts)
+    values = []
+    for name in fields:
         if name in INTEGER_FIELDS:
-            value = F.when(_is_integer(field_type(obj, name)), F.try_variant_get(obj, path, integer_type))
+            value = F.when(_is_integer(field_type(obj, name)), F.try_variant_get(obj, "$." + name, integer_type))
         else:
-            text = F.try_variant_get(obj, path, "string")
-            # A fractional JSON number reads as its decimal text ('0.0', '1.5'); only text that looks like a number
-            # pays for the type check that tells the number 1.5 from the string "1.5".
-            fractional = text.rlike(_NUMBER_TEXT) & _is_fraction(field_type(obj, name))
-            value = F.when(fractional, F.try_variant_get(obj, path, "double").cast("string")).otherwise(text)
-        fields.append(value.alias(name))
-    return F.struct(*fields)
-
-
-def _validate_text(obj: Column, name: str, t: Column | None = None) -> tuple[Column, Column]:
-    """(coerced value, ok) for a text field under the ingest model's coercions; ``t`` is its type if known."""
-    t = field_type(obj, name) if t is None else t
-    path = "$." + name
-    value = (
-        F.when(t == "STRING", F.try_variant_get(obj, path, "string"))
-        .when(_is_integer(t), F.try_variant_get(obj, path, "bigint").cast("string"))
-        .when(_is_fraction(t), F.try_variant_get(obj, path, "double").cast("string"))
-        .when(t == "BOOLEAN", F.when(F.try_variant_get(obj, path, "boolean"), "True").otherwise("False"))
+            value = F.when(obj.isNotNull(), _written(obj, name, texts[name]))
+        values.append(value.alias(name))
+    return F.struct(*values)
+
+
+def _coerced_text(obj: Column, name: str, t: Column, raw: Column) -> Column:
+    return F.when((t == "STRING") | _is_integer(t) | _is_fraction(t), _written(obj, name, raw)).when(
+        t == "BOOLEAN", F.initcap(raw)
     )
-    return value, value.isNotNull()
 
 
-def _validate_integer(obj: Column, name: str, t: Column | None = None) -> tuple[Column, Column]:
-    """(coerced value, ok) for an integer field under the ingest model's coercions (64-bit)."""
-    t = field_type(obj, name) if t is None else t
+def _coerced_integer(obj: Column, name: str, t: Column) -> Column:
     path = "$." + name
     text = F.try_variant_get(obj, path, "string")
-    value = (
+    return (
         F.when(_is_integer(t), F.try_variant_get(obj, path, "bigint"))
-        .when(t.startswith("DECIMAL"), F.try_variant_get(obj, path, "decimal(38,6)").try_cast("bigint"))
+        .when(t.startswith("DECIMAL"), F.regexp_extract(text, "^-?[0-9]+", 0).try_cast("bigint"))
         .when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(obj, path, "double").try_cast("bigint"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(obj, path, "boolean"), 1).otherwise(0).cast("bigint"))
         .when((t == "STRING") & text.rlike(_INTEGER_TEXT), F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("bigint"))
     )
-    return value, value.isNotNull()
 
 
-def validate_post(text: Column | str) -> Column:
-    """Validate JSON text against the strict 11-field post model; see ``validate_object``."""
-    return validate_object(json_object(text))
+def coerced_value(obj: Column, name: str, t: Column, raw: Column) -> Column:
+    """Field ``name`` of a parsed body under the strict post model's scalar coercions; NULL when it fails.
 
-
-def validate_object(obj: Column | str) -> Column:
-    """Validate a parsed body (``json_object``) against the strict 11-field post model with its scalar coercions.
-
-    Every field must be present and non-null. Text fields accept strings as they are, numbers as their decimal
-    text and booleans as 'True'/'False'; ``index`` and ``downloaded`` accept integers, numbers truncated toward
-    zero, booleans as 1/0 and strings holding an optionally signed integer. Arrays and objects fail. Unknown fields
-    are dropped. Returns ``struct(accepted, errors, <11 coerced fields>)``; ``errors`` lists failing field names in
-    schema order, or ``['__root__']`` when the text is not one JSON object, and the fields are NULL when rejected.
-
-    As one expression this re-derives field types in several places; over a whole table prefer
-    ``pinwheel.plans.ingest.validate_requests``, which stages the same rules so each is computed once per row.
+    ``t`` is the field's type (``field_type``) and ``raw`` its text (``text_values``). Text fields accept strings as they
+    are, numbers as their decimal text and booleans as 'True'/'False'; ``index`` and ``downloaded`` accept integers,
+    numbers truncated toward zero, booleans as 1/0 and strings holding an optionally signed integer. Null, arrays and
+    objects fail.
     """
-    obj = _col(obj)
-    values, failures = [], []
-    for name in RAW_FIELDS:
-        value, ok = (_validate_integer if name in INTEGER_FIELDS else _validate_text)(obj, name)
-        values.append((name, value))
-        failures.append(F.when(~ok, F.lit(name)))
-    field_errors = F.filter(F.array(*failures), lambda e: e.isNotNull())
-    errors = F.when(obj.isNull(), F.array(F.lit(ROOT_ERROR))).otherwise(field_errors)
-    accepted = F.size(errors) == 0
-    return F.struct(
-        accepted.alias("accepted"),
-        errors.alias("errors"),
-        *[F.when(accepted, v).alias(n) for n, v in values],
-    )
-
-
-def coerced_value(obj: Column, name: str, t: Column) -> Column:
-    """Field ``name`` of a parsed body coerced by the ingest model (NULL when it fails), given its type ``t``."""
-    return (_validate_integer if name in INTEGER_FIELDS else _validate_text)(obj, name, t)[0]
+    return _coerced_integer(obj, name, t) if name in INTEGER_FIELDS else _coerced_text(obj, name, t, raw)
 
 
 def encode_json(*columns: str, keep_nulls: bool = False) -> Column:

@@ -20,26 +20,8 @@ from pinwheel.functions import (
     split_tags,
     strip_location_prefix,
 )
-from pinwheel.schema import KEYED_COLUMNS, RAW_FIELDS, STREAM_COLUMNS
-
-
-def spread(df: DataFrame, by: list[str]) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A scan of a few large row groups yields fewer tasks than cores; such input is hash-redistributed on ``by``
-    (deterministic, so a retried task sees the same rows) before parsing. Input that already has enough
-    partitions, as any large table does, is left as it is, and so is a stream (its micro-batches are spread
-    when the batch writer parses them).
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the input's own partitioning.
-        return df
-    return df.repartition(cores, *by) if partitions < cores else df
+from pinwheel.functions.records import text_values
+from pinwheel.schema import INTEGER_FIELDS, KEYED_COLUMNS, RAW_FIELDS, STREAM_COLUMNS
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -52,18 +34,24 @@ def settled(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def parse_posts(df: DataFrame, text: str, keep: list[str], integer_type: str = "int") -> DataFrame:
-    """Parse JSON text column ``text`` into the 11 raw fields, keeping the columns ``keep`` in front."""
-    parsed = spread(df, keep).select(*keep, json_object(text).alias("_obj"))
-    posts = parsed.select(*keep, post_from_object("_obj", integer_type).alias("_post")).select(*keep, "_post.*")
-    return settled(posts)
+def parse_posts(
+    df: DataFrame, text: str, keep: list[str], integer_type: str = "int", fields: list[str] = RAW_FIELDS
+) -> DataFrame:
+    """Parse JSON text column ``text`` into raw post fields, keeping the columns ``keep`` in front.
+
+    Later steps can't take unused fields out of the parse, so name the ``fields`` that are needed.
+    """
+    texts = [f for f in fields if f not in INTEGER_FIELDS] or fields[:1]
+    parsed = df.select(*keep, json_object(text).alias("_obj"), text_values(text, texts).alias("_texts"))
+    post = post_from_object("_obj", "_texts", integer_type, fields)
+    return settled(parsed.select(*keep, post.alias("_post")).select(*keep, "_post.*"))
 
 
-def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decode topic values as UTF-8 and parse them into the raw post fields (``offset`` kept by default)."""
+def parse_messages(records: DataFrame, keep: list[str] | None = None, fields: list[str] = RAW_FIELDS) -> DataFrame:
+    """Decode topic values as UTF-8 and parse them into raw post fields (``offset`` kept by default)."""
     keep = keep or ["offset"]
     decoded = records.select(*keep, decode_utf8("value").alias("_text"))
-    return parse_posts(decoded, "_text", keep)
+    return parse_posts(decoded, "_text", keep, fields=fields)
 
 
 def _followers(mode: str):

@@ -29,7 +29,7 @@ def salted_lookup(
 
     A key with more than ``hot_rows`` rows in ``big`` is hot: its rows are spread over ``salts`` salt values and
     its fact row is copied once per salt, so no task receives all of a hot key's rows. Hot keys number at most
-    (rows of ``big``) / ``hot_rows``, which bounds the broadcast list of them; other keys join unsalted.
+    (rows of ``big``) / ``hot_rows``, so the list of them is short; other keys join unsalted. Spark broadcasts that list if its size allows.
     """
     hot = (
         big.groupBy(key)
@@ -37,11 +37,11 @@ def salted_lookup(
         .filter(F.col("_rows") > hot_rows)
         .select(key, F.lit(True).alias("_hot"))
     )
-    salted = big.join(F.broadcast(hot), key, "left").withColumn(
+    salted = big.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0),
     )
-    copies = facts.join(F.broadcast(hot), key, "left").withColumn(
+    copies = facts.join(hot, key, "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
@@ -56,15 +56,11 @@ def keyed_conflicts(df: DataFrame, key: str, order: str, stored_keys: DataFrame)
     first = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first"))
     stored = stored_keys.select(F.col(key)).distinct().withColumn("_stored", F.lit(True))
     facts = first.join(stored, key, "full")
-    return (
-        salted_lookup(df, facts, key)
-        .select(
-            order,
-            key,
-            F.when(F.col(key).isNull(), "null_key")
-            .when(F.col("_stored"), "stored")
-            .when(F.col(order) > F.col("_first"), "repeat")
-            .alias("reason"),
-        )
-        .filter(F.col("reason").isNotNull())
+    named = salted_lookup(df.filter(F.col(key).isNotNull()), facts, key).select(
+        order,
+        key,
+        F.when(F.col("_stored"), "stored").when(F.col(order) > F.col("_first"), "repeat").alias("reason"),
     )
+    # NULL keys need no facts, so their rows stay where they are, however many there are.
+    unnamed = df.filter(F.col(key).isNull()).select(order, key, F.lit("null_key").alias("reason"))
+    return named.filter(F.col("reason").isNotNull()).unionByName(unnamed)

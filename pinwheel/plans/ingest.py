@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwheel.functions import json_object, object_key
-from pinwheel.functions.records import ROOT_ERROR, coerced_value, field_type
-from pinwheel.operators.cleaning import settled, spread
+from pinwheel.functions.records import ROOT_ERROR, coerced_value, field_type, text_values
+from pinwheel.operators.cleaning import settled
 from pinwheel.operators.keys import latest_per_key
 from pinwheel.schema import RAW_FIELDS
 from pinwheel.sources.archive import write_archive, read_archive
@@ -21,16 +21,18 @@ VALIDATED_COLUMNS = ["request_id", "accepted", "errors", *RAW_FIELDS]
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request with ``accepted``, ``errors`` and the 11 coerced fields (NULL when rejected).
 
-    The same rules as ``validate_object``, staged so that each field's type and coerced value are computed once
-    per row: Spark keeps a projection separate when its costly results are used more than once.
+    Every field of the post model must be present and have a value that ``coerced_value`` accepts; unknown fields are
+    dropped. ``errors`` lists the failing fields in schema order, or '__root__' alone when the body is not one JSON
+    object. The steps are staged so that each field's type and coerced value are computed once per row: Spark keeps a
+    projection separate when its costly results are used more than once.
     """
-    parsed = spread(requests, ["request_id"]).select("request_id", json_object("body").alias("_obj"))
+    parsed = requests.select("request_id", json_object("body").alias("_obj"), text_values("body").alias("_texts"))
     obj = F.col("_obj")
-    typed = parsed.select("request_id", "_obj", *[field_type(obj, f).alias("_t_" + f) for f in RAW_FIELDS])
+    typed = parsed.select("request_id", "_obj", "_texts", *[field_type(obj, f).alias("_t_" + f) for f in RAW_FIELDS])
     coerced = typed.select(
         "request_id",
         obj.isNull().alias("_not_object"),
-        *[coerced_value(obj, f, F.col("_t_" + f)).alias("_c_" + f) for f in RAW_FIELDS],
+        *[coerced_value(obj, f, F.col("_t_" + f), F.col("_texts")[f]).alias("_c_" + f) for f in RAW_FIELDS],
     )
     failures = F.filter(
         F.array(*[F.when(F.col("_c_" + f).isNull(), F.lit(f)) for f in RAW_FIELDS]), lambda e: e.isNotNull()
@@ -75,9 +77,9 @@ def split_requests(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
     quarantine of rejected requests with their failing fields; the accepted ones are returned."""
     validated = validate_post_bodies(spark, data_dir)
     validated.write.mode("errorifexists").partitionBy("accepted").parquet(folder + "/requests")
-    return spark.read.parquet(folder + "/requests/accepted=true").withColumn("accepted", F.lit(True)).select(
-        *VALIDATED_COLUMNS
-    )
+    # With the schema given, a folder without any accepted request reads as an empty table.
+    written = spark.read.schema(validated.schema).parquet(folder + "/requests")
+    return written.filter("accepted").select(*VALIDATED_COLUMNS)
 
 
 def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinwheel.functions.text import id_from_object_key
+from pinwheel.functions.text import ARCHIVE_FOLDER
+from pinwheel.operators.cleaning import parse_messages
 from pinwheel.operators.merge import compare_by_key
 from pinwheel.plans.archive import archive_objects, clean_archive
 from pinwheel.plans.ingest import validate_post_bodies
-from pinwheel.plans.topic import current_posts, parse_topic_values
+from pinwheel.plans.topic import current_posts, post_records
 from pinwheel.schema import KEYED_TABLE, KEYED_VALUE_COLUMNS
 from pinwheel.sources.archive import json_objects
 from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
@@ -75,13 +76,18 @@ def serving_tables_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.filter(F.size("differing") > 0).select("unique_id", F.col("differing").alias("columns"))
 
 
+def _archived_as(unique_id: str) -> Column:
+    """The archive key that holds a post, whatever characters its id has."""
+    return F.concat(F.lit(ARCHIVE_FOLDER + "/"), F.col(unique_id), F.lit(".json"))
+
+
 def route_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts on which the batch route (archive, then clean) and the stream route (topic, latest, clean) differ."""
     stream_side = current_posts(spark, data_dir)
     objects = json_objects(archive_objects(spark, data_dir))
     batch = clean_archive(objects)
     batch_side = batch.filter(
-        F.col("unique_id").isNotNull() & (id_from_object_key("object_key") == F.col("unique_id"))
+        F.col("unique_id").isNotNull() & (F.col("object_key") == _archived_as("unique_id"))
     ).drop("object_key")
     joined = compare_by_key(stream_side, batch_side, "unique_id", _KEYED_PAIRS, "inner")
     return joined.filter(F.size("differing") > 0).select("unique_id", F.col("differing").alias("columns"))
@@ -96,14 +102,13 @@ def post_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if("accepted").alias("requests"))
     )
     deliveries = (
-        parse_topic_values(spark, data_dir)
+        parse_messages(post_records(spark, data_dir), fields=["unique_id"])
         .groupBy("unique_id")
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
     archived = (
         archive_objects(spark, data_dir)
-        .select(id_from_object_key("object_key").alias("unique_id"))
-        .filter(F.col("unique_id").isNotNull())
+        .select(F.col("object_key").alias("_key"))
         .distinct()
         .withColumn("archived", F.lit(True))
     )
@@ -112,7 +117,8 @@ def post_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = (
         source.join(requests, "unique_id", "left")
         .join(deliveries, "unique_id", "left")
-        .join(archived, "unique_id", "left")
+        .withColumn("_key", _archived_as("unique_id"))
+        .join(archived, "_key", "left")
         .join(in_store, "unique_id", "left")
         .join(in_rows, "unique_id", "left")
     )

@@ -24,6 +24,7 @@ from pinwheel.sources.topic import (
 from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
 from pinwheel.streaming.writers import (
+    BatchFn,
     cleaned_records,
     finish,
     idempotent_append,
@@ -39,7 +40,7 @@ STREAM_RECORD = T.StructType([T.StructField("offset", T.LongType(), True), *STRE
 def start_serving_stream(
     spark: SparkSession,
     log: TopicLog,
-    table: FileTable,
+    table: FileTable | BatchFn,
     rejects: FileTable | None,
     checkpoint: str,
     topic: str = POST_TOPIC,
@@ -51,16 +52,19 @@ def start_serving_stream(
     """Start the serving stream: parse and clean the topic and write each micro-batch to the relational table.
 
     ``idempotent`` appends only keys the table does not hold (latest record of each), with NULL keys sent to
-    ``rejects`` (required in that mode); otherwise every record is appended and ``rejects`` is unused. On Kafka, ``max_offsets_per_trigger`` bounds each
-    micro-batch. Returns the running query; the caller decides how long to wait for it.
+    ``rejects`` (required in that mode); otherwise every record is appended and ``rejects`` is unused. ``table`` may
+    also be a function of a batch of cleaned records and its number, such as one that calls ``append_jdbc``; it then
+    decides alone what is written. On Kafka, ``max_offsets_per_trigger`` bounds each micro-batch. Returns the running query; the caller decides how long to wait for it.
     """
     envelopes = log.read_stream(
         spark, topic, starting, checkpoint=checkpoint, max_offsets_per_trigger=max_offsets_per_trigger
     )
     records = cleaned_records(envelopes)
+    if callable(table):
+        return start(records.writeStream.foreachBatch(persisted(table)), checkpoint, available_now)
     if idempotent and rejects is None:
         raise ValueError("the idempotent mode sends NULL keys to a rejects table; pass one")
-    writer = idempotent_append(table, rejects) if idempotent else plain_append(table)
+    writer = idempotent_append(table, rejects, checkpoint) if idempotent else plain_append(table, checkpoint)
     return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint, available_now)
 
 
@@ -108,7 +112,7 @@ def resume_stream(
     offsets are read, each once, and every batch commits its offsets back to the ledger."""
     resume = ledger.resume(query_name, topic)
     records = cleaned_records(log.read_stream(spark, topic, resume or "earliest", checkpoint=checkpoint))
-    writer = with_progress(lambda batch, batch_id: out.write_batch(batch, batch_id), ledger, query_name, topic)
+    writer = with_progress(plain_append(out, checkpoint), ledger, query_name, topic)
     return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint)
 
 
@@ -135,11 +139,13 @@ def stream_republish_keyed(spark: SparkSession, data_dir: str, out_topic: str =
         "offset",
     )
 
+    # A batch that runs again is published again, as by any Kafka producer without transactions. Every message names its
+    # source offset, by which readers keep one of each.
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target.publish(batch, out_topic)
+        target.publish(batch.dropDuplicates(["partition", "offset"]), out_topic)
 
     finish(start(messages.writeStream.foreachBatch(publish), folder + "/checkpoint"))
-    published = target.read(spark, out_topic)
+    published = target.read(spark, out_topic).dropDuplicates(["partition", "offset"])
     return published.select(
         header_value("source_offset").cast("bigint").alias("offset"),
         F.col("key").cast("string").alias("key"),
@@ -156,7 +162,7 @@ def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
         topic_log_of(data_dir).read_stream(spark, POST_TOPIC, "latest", checkpoint=folder + "/checkpoint")
     )
     query = start(
-        records.writeStream.foreachBatch(persisted(lambda b, i: out.write_batch(b, i))), folder + "/checkpoint"
+        records.writeStream.foreachBatch(persisted(plain_append(out, folder + "/checkpoint"))), folder + "/checkpoint"
     )
     finish(query)
     return out.read().select("offset", "unique_id", "number_of_tags")
@@ -165,7 +171,8 @@ def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def drain_available(spark: SparkSession, log: TopicLog, checkpoint: str, out: str, topic: str = POST_TOPIC) -> None:
     """Process every record waiting after the checkpoint's committed point, then stop (for a daily scheduler).
 
-    Writes ``offset`` and the parsed ``unique_id`` of each record with Spark's exactly-once file sink.
+    Writes ``offset`` and the parsed ``unique_id`` of each record with Spark's exactly-once file sink. A redelivered
+    copy of a record is an equal row there, which readers remove.
     """
     records = cleaned_records(log.read_stream(spark, topic, "earliest", checkpoint=checkpoint))
     writer = records.select("offset", "unique_id").writeStream.format("parquet").option("path", out)
@@ -176,7 +183,7 @@ def stream_drain_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run of the draining archive stream: every available record once, then the query stops."""
     folder = run_folder(spark, "drain")
     drain_available(spark, topic_log_of(data_dir), folder + "/checkpoint", folder + "/run0")
-    return spark.read.parquet(folder + "/run0")
+    return spark.read.parquet(folder + "/run0").distinct()
 
 
 def topic_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,56 +203,3 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         "offset", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("value_text")
     )
-
-
-# Most offsets one micro-batch of the rate-limited stream takes from a partition.
-MAX_OFFSETS_PER_TRIGGER = 50
-
-BATCH_OFFSETS = T.StructType([T.StructField("offset", T.LongType(), True), T.StructField("batch_id", T.LongType(), True)])
-
-
-def stream_rate_limit(spark: SparkSession, data_dir: str, max_offsets: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
-    """Work off the post topic's backlog from its earliest offset in micro-batches of at most ``max_offsets``
-    offsets; returns one row per batch that held records with its offset span and record count."""
-    from pinwheel.streaming.ranges import offset_range_stream
-
-    folder = run_folder(spark, "rate_limit")
-    log = topic_log_of(data_dir)
-    bounds = (
-        log.read(spark, POST_TOPIC)
-        .groupBy("partition")
-        .agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
-        .collect()
-    )
-    out = folder + "/batches"
-    spark.createDataFrame([], BATCH_OFFSETS).coalesce(1).write.mode("errorifexists").parquet(out)
-
-    topic_rows = log.read(spark, POST_TOPIC)
-
-    def take(ranges: DataFrame, batch_id: int) -> None:
-        # At most one range per topic partition reaches the driver; as literals the bounds reach the file scan.
-        # A replayed batch appends the same (offset, batch_id) rows again, which the distinct count below absorbs.
-        cond = F.lit(False)
-        for r in ranges.collect():
-            cond = cond | (
-                (F.col("partition") == r["partition"])
-                & (F.col("offset") >= r["start_offset"])
-                & (F.col("offset") < r["end_offset"])
-            )
-        records = topic_rows.filter(cond)
-        records.select("offset", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(out)
-
-    stream = offset_range_stream(spark, {r["partition"]: (r["first"], r["end"]) for r in bounds}, max_offsets)
-    query = stream.writeStream.foreachBatch(take).option("checkpointLocation", folder + "/checkpoint").start()
-    query.processAllAvailable()
-    query.stop()
-    return (
-        spark.read.schema(BATCH_OFFSETS)
-        .parquet(out)
-        .groupBy("batch_id")
-        .agg(
-            F.min("offset").alias("first_offset"),
-            F.max("offset").alias("last_offset"),
-            F.count_distinct("offset").alias("records"),
-        )
-    )

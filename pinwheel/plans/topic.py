@@ -84,7 +84,7 @@ def current_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids a primary key would refuse: ids in two or more records, and one row for NULL ids if any."""
     envelopes = topic_envelopes(spark, data_dir).filter(F.col("topic") == POST_TOPIC)
-    parsed = parse_messages(envelopes, keep=["partition", "offset"])
+    parsed = parse_messages(envelopes, keep=["partition", "offset"], fields=["unique_id"])
     # Counting distinct (partition, offset) ignores redelivered copies without a separate de-duplication shuffle.
     counts = parsed.groupBy("unique_id").agg(F.count_distinct("partition", "offset").alias("records"))
     return counts.filter(F.col("unique_id").isNull() | (F.col("records") >= 2))
@@ -140,7 +140,10 @@ def reject_unparseable_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def append_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned topic records a primary key on unique_id would refuse when appended to the relational table."""
-    records = clean_stream_records(spark, data_dir).select("offset", "unique_id")
+    # Written once: the comparison reads the records three times, and each would parse the topic.
+    path = run_folder(spark, "append_keys") + "/records"
+    parse_messages(post_records(spark, data_dir), fields=["unique_id"]).write.mode("errorifexists").parquet(path)
+    records = spark.read.parquet(path)
     stored = read_table(spark, data_dir, "pin_rows").select("unique_id")
     return keyed_conflicts(records, "unique_id", "offset", stored)
 

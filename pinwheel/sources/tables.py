@@ -71,10 +71,11 @@ def write_keyed_store(df: DataFrame, fmt: str, options: Mapping[str, str]) -> No
 class FileTable:
     """A table kept as a Parquet folder, standing in for a relational serving table.
 
-    Each writer batch goes to ``<path>/batch=<id>/attempt=<uuid>/`` and is then committed by a row in
-    ``<path>/_commits``; readers see only committed attempts, the first one of each batch. A batch that is written
-    again after its commit (as a restarted stream does) is skipped, and an attempt that died before its commit is
-    never read, so nothing has to be deleted to keep the table exact. ``adopt`` commits an existing Parquet table
+    Each batch goes to ``<path>/batch=<id>/attempt=<uuid>/`` and is then committed by a row in ``<path>/_commits``;
+    readers see only committed attempts, the first one of each batch. A batch is known by its writer and its number:
+    streams count their batches from 0 with every new checkpoint, so the checkpoint names the writer. A batch that is
+    written again after its commit (as a restarted stream does) is skipped, and an attempt that died before its commit
+    is never read, so nothing has to be deleted to keep the table exact. ``adopt`` commits an existing Parquet table
     as a batch without copying it.
 
     The table has one writer at a time. The writer keeps the ledger it read (one row per batch) and the commits it
@@ -85,7 +86,7 @@ class FileTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._ledger: dict[int, str] | None = None
+        self._ledger: dict[tuple[str, int], tuple[str, dict[int, int]]] | None = None
 
     def _commits(self) -> DataFrame:
         try:
@@ -93,52 +94,68 @@ class FileTable:
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMITS)
 
-    def _committed_locations(self) -> dict[int, str]:
-        """{batch: location of its first committed attempt}; one row per batch reaches the driver."""
+    def _committed(self) -> dict[tuple[str, int], tuple[str, dict[int, int]]]:
+        """{(writer, batch): (location, ends)} of first committed attempts; one row per batch reaches the driver."""
         if self._ledger is None:
-            first = self._commits().groupBy("batch").agg(F.min_by("location", "attempt").alias("location"))
-            self._ledger = {int(r["batch"]): r["location"] for r in first.collect()}
+            first = self._commits().groupBy("writer", "batch").agg(
+                F.min_by(F.struct("location", "ends"), "attempt").alias("kept")
+            )
+            self._ledger = {
+                (r["writer"], int(r["batch"])): (r["kept"]["location"], r["kept"]["ends"] or {}) for r in first.collect()
+            }
         return self._ledger
 
-    def _commit(self, batch_id: int, attempt: str, location: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt, location)], _COMMITS).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.path}/_commits")
-        self._committed_locations().setdefault(batch_id, location)
+    def _commit(self, writer: str, batch_id: int, attempt: str, location: str, ends: dict[int, int]) -> None:
+        row = (writer, batch_id, attempt, location, ends)
+        self.spark.createDataFrame([row], _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        self._committed().setdefault((writer, batch_id), (location, ends))
 
     def ensure(self) -> FileTable:
         """Create the table with its schema if absent; otherwise leave it as it is."""
         self.spark.createDataFrame([], _COMMITS).coalesce(1).write.mode("ignore").parquet(f"{self.path}/_commits")
         return self
 
-    def committed(self, batch_id: int) -> bool:
-        return batch_id in self._committed_locations()
+    def committed(self, batch_id: int, writer: str = "") -> bool:
+        return (writer, batch_id) in self._committed()
+
+    def ends(self, writer: str) -> dict[int, int]:
+        """{partition: next offset} that the writer's committed batches have reached."""
+        reached: dict[int, int] = {}
+        for (name, _), (_, ends) in self._committed().items():
+            if name == writer:
+                reached |= {p: max(end, reached.get(p, 0)) for p, end in ends.items()}
+        return reached
 
     def adopt(self, location: str, batch_id: int) -> bool:
         """Commit the Parquet table at ``location`` as batch ``batch_id`` (for example the rows an earlier load
         left), without copying it; False if that batch was already committed."""
         if self.committed(batch_id):
             return False
-        self._commit(batch_id, "adopted", location)
+        self._commit("", batch_id, "adopted", location, {})
         return True
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> bool:
-        """Append ``df`` (conformed to the schema) as batch ``batch_id``; False if that batch was already committed."""
-        if self.committed(batch_id):
+    def write_batch(
+        self, df: DataFrame, batch_id: int, writer: str = "", ends: dict[int, int] | None = None
+    ) -> bool:
+        """Append ``df`` (conformed to the schema) as the writer's batch ``batch_id``; False if it was committed before.
+
+        ``ends`` are the offsets of a topic's partitions that the batch reaches (see ``ends``).
+        """
+        if self.committed(batch_id, writer):
             return False
         attempt = uuid.uuid4().hex
         location = f"{self.path}/batch={batch_id}/attempt={attempt}"
         conform(df, self.schema).write.mode("errorifexists").parquet(location)
-        self._commit(batch_id, attempt, location)
+        self._commit(writer, batch_id, attempt, location, ends or {})
         return True
 
-    def read(self, exclude_batch: int | None = None) -> DataFrame:
-        """The committed rows, optionally without batch ``exclude_batch``.
+    def read(self) -> DataFrame:
+        """The committed rows.
 
         The committed folders are resolved from the ledger and read directly: no join, and no shuffle of the
         table's rows.
         """
-        paths = [loc for b, loc in sorted(self._committed_locations().items()) if b != exclude_batch]
+        paths = [location for _, (location, _) in sorted(self._committed().items())]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -146,9 +163,11 @@ class FileTable:
 
 _COMMITS = T.StructType(
     [
+        T.StructField("writer", T.StringType(), False),
         T.StructField("batch", T.LongType(), False),
         T.StructField("attempt", T.StringType(), False),
         T.StructField("location", T.StringType(), False),
+        T.StructField("ends", T.MapType(T.IntegerType(), T.LongType()), True),
     ]
 )
 

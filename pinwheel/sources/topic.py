@@ -132,9 +132,7 @@ class TopicLog:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
             return reader.load()
         if max_offsets_per_trigger:
-            raise ValueError(
-                "a file log cannot cap offsets per trigger; use pinwheel.streaming.ranges.offset_range_stream"
-            )
+            raise ValueError("only a Kafka log can cap the offsets per trigger")
         df = self._files(spark.readStream).filter(F.col("topic") == topic)
         if start == "earliest":
             return df

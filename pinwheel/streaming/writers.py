@@ -21,15 +21,36 @@ from pinwheel.sources.tables import FileTable
 from pinwheel.streaming.progress import ProgressLedger
 
 BatchFn = Callable[[DataFrame, int], None]
+TopicBatchFn = Callable[[DataFrame, int, dict[int, int]], None]
 
 
 def cleaned_records(envelopes: DataFrame) -> DataFrame:
     """Envelope rows (stream or batch) parsed and cleaned into the 13-column shape, with partition and offset.
 
-    Within one batch a redelivered identical record is kept once.
+    Nothing is removed, so a stream keeps no state. ``once`` leaves out redelivered copies when a batch is written.
     """
-    records = envelopes.select("topic", "partition", "offset", "value").distinct()
-    return clean_stream(parse_messages(records, keep=["partition", "offset"]), keep=["partition", "offset"])
+    keep = ["partition", "offset"]
+    return clean_stream(parse_messages(envelopes, keep=keep), keep=keep)
+
+
+def once(fn: TopicBatchFn, table: FileTable, writer: str) -> BatchFn:
+    """Wrap a writer to ``table`` so that it gets every offset once, and nothing for a batch that was committed.
+
+    Copies within a batch are removed there. Copies of earlier batches' records lie below the offsets that the writer's
+    commits have reached, one number per topic partition. ``fn`` gets those of the new batch to commit with its rows.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if table.committed(batch_id, writer):
+            return
+        reached = table.ends(writer)
+        new = batch.dropDuplicates(["partition", "offset"])
+        for partition, end in reached.items():
+            new = new.filter((F.col("partition") != partition) | (F.col("offset") >= end))
+        ends = batch.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
+        fn(new, batch_id, {r["partition"]: max(r["end"], reached.get(r["partition"], 0)) for r in ends})
+
+    return run
 
 
 def with_progress(fn: BatchFn, ledger: ProgressLedger | None, query_name: str, topic: str) -> BatchFn:
@@ -58,27 +79,28 @@ def persisted(fn: BatchFn) -> BatchFn:
     return run
 
 
-def idempotent_append(table: FileTable, rejects: FileTable, key: str = "unique_id", order: str = "offset") -> BatchFn:
+def idempotent_append(
+    table: FileTable, rejects: FileTable, writer: str, key: str = "unique_id", order: str = "offset"
+) -> BatchFn:
     """Writer that appends, per new key, the batch's record with the highest ``order``; keys the table already
     holds are left alone (a stored row wins) and NULL keys go to ``rejects``. Delivering a batch again adds nothing.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rejects.write_batch(batch.filter(F.col(key).isNull()), batch_id)
+    def run(batch: DataFrame, batch_id: int, ends: dict[int, int]) -> None:
+        rejects.write_batch(batch.filter(F.col(key).isNull()), batch_id, writer)
         latest = latest_per_key(batch, key, order).filter(F.col(key).isNotNull())
-        stored = table.read(exclude_batch=batch_id)
-        table.write_batch(insert_new(stored, latest, key), batch_id)
+        table.write_batch(insert_new(table.read(), latest, key), batch_id, writer, ends)
 
-    return run
+    return once(run, table, writer)
 
 
-def plain_append(table: FileTable) -> BatchFn:
+def plain_append(table: FileTable, writer: str) -> BatchFn:
     """Writer that appends every record of the batch, as a table without a primary key would take them."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+    def run(batch: DataFrame, batch_id: int, ends: dict[int, int]) -> None:
+        table.write_batch(batch, batch_id, writer, ends)
 
-    return run
+    return once(run, table, writer)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:

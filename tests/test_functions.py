@@ -9,8 +9,8 @@ from pinwheel.functions import (
     parse_raw_post,
     split_tags,
     strip_location_prefix,
-    validate_post,
 )
+from pinwheel.plans.ingest import validate_requests
 
 FOLLOWERS = [
     ("42", 42, 42),
@@ -129,14 +129,24 @@ JSON_CASES = [
     ("[]", ["__root__"], "all_null"),
     ("", ["__root__"], "all_null"),
     (SAMPLE + " trailing", ["__root__"], "all_null"),
+    (SAMPLE + "]}", ["__root__"], "all_null"),
+    (SAMPLE + ',{"unique_id":"b"}', ["__root__"], "all_null"),
+    ('{"unique_id":"a","unique_id":"b"}', ["__root__"], "all_null"),
+    (_with("index", "1.9999999"), {"index": 1}, ("index", None)),
+    (_with("index", "-0.5"), {"index": 0}, ("index", None)),
+    (_with("title", "0.0001"), {"title": "0.0001"}, ("title", "0.0001")),
+    (_with("title", "100000000.5"), {"title": "100000000.5"}, ("title", "100000000.5")),
+    (_with("title", "123456789012345678901"), {"title": "123456789012345678901"}, ("title", "123456789012345678901")),
+    (_with("title", '{"b":1,"a":2}'), ["title"], ("title", '{"b":1,"a":2}')),
 ]
 
 
 def test_json_cases(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(JSON_CASES)], "i int, b string")
-    rows = df.select("i", validate_post("b").alias("v"), parse_raw_post("b").alias("p")).orderBy("i").collect()
-    for (body, validated, parsed), row in zip(JSON_CASES, rows):
-        v, p = row.v.asDict(), row.p.asDict()
+    rows = df.select("i", parse_raw_post("b").alias("p")).orderBy("i").collect()
+    validated_rows = validate_requests(df.selectExpr("i AS request_id", "b AS body")).orderBy("request_id").collect()
+    for (body, validated, parsed), row, checked in zip(JSON_CASES, rows, validated_rows):
+        v, p = checked.asDict(), row.p.asDict()
         if isinstance(validated, list):
             assert v["accepted"] is False and v["errors"] == validated, body
             assert all(v[f] is None for f in p), body

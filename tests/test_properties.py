@@ -10,8 +10,8 @@ from pinwheel.functions import (
     follower_count_scaled,
     parse_raw_post,
     split_tags,
-    validate_post,
 )
+from pinwheel.plans.ingest import validate_requests
 from tests import model
 
 ALPHABET = ["0", "1", "7", ".", "k", "M", "-", "+", "x", " ", "\t"]
@@ -69,10 +69,11 @@ def test_parse_and_validate_on_generated_bodies(spark):
         bodies.append(text)
     bodies += ["", "null", "[]", "{}", "plain text", " {} ", "{} {}", '{"a":1},', None]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
-    rows = df.select("i", validate_post("b").alias("v"), parse_raw_post("b").alias("p")).orderBy("i").collect()
-    for body, r in zip(bodies, rows):
+    rows = df.select("i", parse_raw_post("b").alias("p")).orderBy("i").collect()
+    validated_rows = validate_requests(df.selectExpr("i AS request_id", "b AS body")).orderBy("request_id").collect()
+    for body, r, checked in zip(bodies, rows, validated_rows):
         accepted, errors, values = model.validate(body) if body is not None else (False, ["__root__"], {})
-        v = r.v.asDict()
+        v = checked.asDict()
         assert (v["accepted"], v["errors"]) == (accepted, errors), body
         if accepted:
             assert {f: v[f] for f in model.RAW} == values, body
