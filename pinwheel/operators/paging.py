@@ -37,18 +37,14 @@ def with_position(df: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
-# Largest offset + limit served by a top-k read; deeper pages number the whole table instead.
-TOP_K_ROWS = 100_000
-
-
-def page(df: DataFrame, order: list[Column], offset: int, limit: int) -> DataFrame:
+def page(df: DataFrame, order: list[Column], offset: int, limit: int, deep: bool = False) -> DataFrame:
     """Rows ``offset`` to ``offset + limit - 1`` (zero-based) of ``df`` in ``order``, with their ``position``.
 
-    An offset at or past the end gives no rows; an offset never wraps around to earlier rows. A shallow page is a
-    top-k read: every task keeps only its first ``offset + limit`` rows in order, so the table is neither fully
-    sorted nor shuffled, and only those rows (at most ``TOP_K_ROWS``) are numbered together.
+    An offset at or past the end gives no rows; an offset never wraps around to earlier rows. The page is a top-k read:
+    every task keeps only its first ``offset + limit`` rows in order, and only those are numbered together. For pages
+    far into a large table pass ``deep``, which numbers the whole table in parallel and gives the same rows.
     """
-    if offset + limit <= TOP_K_ROWS:
+    if not deep:
         top = df.orderBy(*order).limit(offset + limit)
         numbered = top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
         return numbered.filter(F.col("position") >= offset)

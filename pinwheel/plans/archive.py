@@ -3,6 +3,8 @@ from the topic."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,18 +124,23 @@ def clean_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_archive(json_objects(archive_objects(spark, data_dir)))
 
 
-def archive_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the archive, clean it, upsert it into the keyed serving table by unique_id and read the table back.
+def load_archive(objects: DataFrame, write: Callable[[DataFrame], object]) -> None:
+    """Clean archived objects and hand one row per post, in the keyed table's shape, to ``write``.
 
-    When several objects give one post id, the latest ``last_modified`` wins, then the greatest key.
+    ``objects`` is an archive table or a folder of JSON files read by ``read_object_store``. ``write`` upserts by
+    ``unique_id``, as ``KeyedFileStore.load`` or a function that calls ``write_keyed_store`` does. When several objects
+    give one post id, the latest ``last_modified`` wins, then the greatest key.
     """
-    cleaned = clean_archive(json_objects(archive_objects(spark, data_dir)), keep=["last_modified"])
-    winners = latest_per_key(cleaned, "unique_id", ["last_modified", "object_key"]).filter(
-        F.col("unique_id").isNotNull()
-    )
+    cleaned = clean_archive(json_objects(objects), keep=["last_modified"])
+    winners = latest_per_key(cleaned, "unique_id", ["last_modified", "object_key"])
+    write(winners.filter(F.col("unique_id").isNotNull()).select(*KEYED_TABLE.fieldNames()))
+
+
+def archive_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the archive, clean it, upsert it into the keyed serving table by unique_id and read the table back."""
     store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id")
     store.adopt(table_path(data_dir, "pin_store"))
-    store.ensure().load(winners)
+    load_archive(archive_objects(spark, data_dir), store.ensure().load)
     return store.read()
 
 
@@ -194,8 +201,12 @@ def drain_into_archive(
     query_name: str = "archive_drain",
     topic: str = POST_TOPIC,
 ) -> DataFrame:
-    """One scheduled archive run: take records after the query's committed offset, fold each post's latest one
-    into the archive (other objects untouched), commit the new end offset and return the whole new archive."""
+    """One scheduled archive run: take records after the query's committed offset, write each post's latest one to
+    ``<folder>/objects`` and commit the new end offset.
+
+    Returns the whole new archive: the objects that stay as they are, read from ``archive``, and the new ones. Only the
+    new ones are written, and a run without new records writes nothing.
+    """
     start = ledger.resume(query_name, topic)
     new = records
     for partition, offset in start.items():
@@ -204,17 +215,13 @@ def drain_into_archive(
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if new.isEmpty():
-            merged = archive.select(*kept_columns)
-        else:
-            winners = archive_latest(new, folder)
-            kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(*kept_columns)
-            merged = kept.unionByName(winners.select("object_key", F.lit("topic").alias("source"), "offset", "body"))
-        merged.write.mode("errorifexists").parquet(folder + "/archive")
-        if not new.isEmpty():
-            ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
+            return archive.select(*kept_columns)
+        winners = archive_latest(new, folder)
+        ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
     finally:
         new.unpersist()
-    return spark.read.parquet(folder + "/archive")
+    kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(*kept_columns)
+    return kept.unionByName(winners.select("object_key", F.lit("topic").alias("source"), "offset", "body"))
 
 
 def drain_into_objects(

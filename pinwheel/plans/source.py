@@ -235,15 +235,6 @@ def source_topic_publish(spark: SparkSession, data_dir: str, topic: str = POST_T
     )
 
 
-def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of source rows the ingest model would refuse for a NULL field."""
-    posts = source_posts(spark, data_dir)
-    any_null = F.lit(False)
-    for c in RAW_FIELDS:
-        any_null = any_null | F.col(c).isNull()
-    return posts.agg(F.count_if(any_null).alias("rejected"))
-
-
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories written in more than one way (case or surrounding spaces), with every spelling and the number
     of source posts, so the spellings can be reconciled before grouping by category."""

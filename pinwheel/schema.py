@@ -144,8 +144,3 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         c = F.col(field.name)
         cols.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def rename_reserved(df: DataFrame) -> DataFrame:
-    """Rename ``index`` to ``index_var``, the keyed store's name for it."""
-    return df.withColumnsRenamed({"index": "index_var"})

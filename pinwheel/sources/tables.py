@@ -240,11 +240,16 @@ class KeyedFileStore:
         return self.spark.read.schema(self.schema).parquet(row[1])
 
     def load(self, rows: DataFrame) -> int:
-        """Upsert ``rows`` (one per key, conformed to the schema) by key as a new version; returns its number."""
+        """Upsert ``rows`` (one per key, conformed to the schema) by key as a new version; returns its number.
+
+        The rows are written once before the merge, which reads them twice and would otherwise compute them twice.
+        """
         from pinwheel.operators.merge import upsert
 
         current = self.current_version()
-        new = conform(rows, self.schema)
+        loaded = f"{self.path}/loads/{uuid.uuid4().hex}"
+        conform(rows, self.schema).write.mode("errorifexists").parquet(loaded)
+        new = self.spark.read.schema(self.schema).parquet(loaded)
         table = new if current is None else upsert(self.read(), new, self.key)
         version = 0 if current is None else current + 1
         self._write(table, version)

@@ -91,15 +91,12 @@ def test_encode_then_parse_is_identity(spark, sf01):
     assert posts.exceptAll(round_trip).isEmpty() and round_trip.exceptAll(posts).isEmpty()
 
 
-def test_deep_pages_number_the_whole_table(spark, monkeypatch):
-    import pinwheel.operators.paging as paging
-
+def test_deep_pages_number_the_whole_table(spark):
     rows = [(i % 11, f"id{i:03d}") for i in range(200)]
     df = spark.createDataFrame(rows, "idx int, id string").repartition(5)
     order = [F.col("idx").asc_nulls_last(), F.col("id").asc()]
     shallow = [tuple(r) for r in page(df, order, 40, 30).orderBy("position").select("position", "id").collect()]
-    monkeypatch.setattr(paging, "TOP_K_ROWS", 10)
-    deep = [tuple(r) for r in page(df, order, 40, 30).orderBy("position").select("position", "id").collect()]
+    deep = [tuple(r) for r in page(df, order, 40, 30, deep=True).orderBy("position").select("position", "id").collect()]
     expected = sorted(rows, key=lambda r: (r[0], r[1]))[40:70]
     assert shallow == deep == [(40 + i, r[1]) for i, r in enumerate(expected)]
 
