@@ -124,6 +124,32 @@ def clean_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_archive(json_objects(archive_objects(spark, data_dir)))
 
 
+def archive_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object sizes by folder depth and key suffix, to size the archive scan and to spot oversized bodies.
+
+    The suffix is the end of the file name from its last dot on, '' without one. The median is the smallest size that
+    half of a group's objects don't exceed. The folder's placeholder isn't counted.
+    """
+    key = F.col("object_key")
+    name = F.substring_index(key, "/", -1)
+    objects = read_table(spark, data_dir, "archive_objects").filter(key != ARCHIVE_FOLDER + "/")
+    sized = objects.select(
+        F.regexp_count(key, F.lit("/")).alias("depth"),
+        F.when(F.contains(name, F.lit(".")), F.concat(F.lit("."), F.substring_index(name, ".", -1)))
+        .otherwise("")
+        .alias("suffix"),
+        "size_bytes",
+        "object_key",
+    )
+    return sized.groupBy("depth", "suffix").agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY size_bytes) AS BIGINT)").alias("median_bytes"),
+        F.max("size_bytes").alias("largest_bytes"),
+        F.min_by("object_key", F.struct(-F.col("size_bytes"), "object_key")).alias("largest_key"),
+    )
+
+
 def load_archive(objects: DataFrame, write: Callable[[DataFrame], object]) -> None:
     """Clean archived objects and hand one row per post, in the keyed table's shape, to ``write``.
 

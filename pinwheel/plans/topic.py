@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwheel.functions import decode_utf8, is_valid_utf8, json_object, split_tags
@@ -81,6 +81,26 @@ def current_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_reach_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags each category's current posts use, on how many posts, and how many followers those posts reach.
+
+    Letter case and surrounding white space of tags and categories don't matter. A tag counts once per post, empty tags
+    don't count, and an unreadable follower count adds nothing.
+    """
+
+    def plain(text: Column) -> Column:
+        return F.lower(F.btrim(text, F.lit(" \t\r\n")))
+
+    tags = F.filter(F.array_distinct(F.transform(split_tags("tag_list"), plain)), lambda tag: tag != "")
+    posts = current_posts(spark, data_dir).select(
+        plain(F.col("category")).alias("category"), F.explode(tags).alias("tag"), "follower_count"
+    )
+    return posts.groupBy("category", "tag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum(F.coalesce(F.col("follower_count").cast("bigint"), F.lit(0))).alias("followers"),
+    )
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids a primary key would refuse: ids in two or more records, and one row for NULL ids if any."""
     envelopes = topic_envelopes(spark, data_dir).filter(F.col("topic") == POST_TOPIC)
