@@ -106,7 +106,7 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> Plan:
     return plan
 
 
-def _lookup(plan: Plan, capacity: int) -> dict[str, np.ndarray]:
+def _lookup(plan: Plan) -> dict[str, np.ndarray]:
     """The plan by length: from which rank among the pieces of a length on which sequences take them, and where."""
     rows, ranks, sequence = [], Counter(), 0
     for filling, count in plan:
@@ -139,7 +139,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
         raise ValueError(f"a piece has {wrong['_length']} tokens; a sequence holds 1 to {capacity}")
     # At most one row for each length.
     histogram = {r["_length"]: r["n"] for r in counts.groupBy("_length").agg(F.sum("_n").alias("n")).collect()}
-    table = _lookup(packing_plan(histogram, capacity), capacity)
+    table = _lookup(packing_plan(histogram, capacity))
 
     @F.arrow_udf("struct<sequence_id bigint, offset bigint>")
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:

@@ -181,9 +181,11 @@ def near_duplicates(df: DataFrame, kept: list[str], text: str = "text", row_id:
 
 def one_of_each(df: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """``df`` with one row of each group of near-duplicate texts: the one with the smallest id."""
-    marked = _marked(df, text, row_id, df.columns)
+    # As one struct, the row's columns can't clash with the marks, whatever their names.
+    whole = df.select(F.struct(*df.columns).alias("_whole"), F.col(text).alias("_text"), F.col(row_id).alias("_name"))
+    marked = _marked(whole, "_text", "_name", ["_whole"])
     firsts = _classes(marked).select(F.col("first.row").alias("_row")).distinct()
-    return marked.join(firsts, "_row", "left_semi").select(*df.columns)
+    return marked.join(firsts, "_row", "left_semi").select("_whole.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,9 @@ def test_near_duplicates(odd, empty):
     assert len(rows) == odd.count()
     assert {r.component_id for r in rows if r.text in (None, "", " \t\n")} == {3}
     assert {r.component_id for r in rows if (r.text or "").startswith("The quick")} == {1}
-    kept = simhash.one_of_each(odd)
-    assert kept.columns == odd.columns
+    clashing = odd.withColumn("fingerprint", F.lit("mine")).withColumn("_id", F.lit(None).cast("int"))
+    kept = simhash.one_of_each(clashing)
+    assert kept.columns == clashing.columns
     assert kept.count() == len({r.component_id for r in rows})
     assert simhash.near_duplicates(empty, ["doc_id"]).count() == 0 and simhash.one_of_each(empty).count() == 0
 
