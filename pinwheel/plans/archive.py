@@ -17,7 +17,15 @@ from pinwheel.operators.keys import latest_per_key
 from pinwheel.operators.merge import differing_columns
 from pinwheel.plans.topic import latest_per_key_records, reject_reason, topic_envelopes
 from pinwheel.schema import KEYED_TABLE, RAW_FIELDS
-from pinwheel.sources.archive import in_folder, json_objects, read_archive, write_archive, write_object_files
+from pinwheel.sources.archive import (
+    in_folder,
+    json_objects,
+    read_archive,
+    read_lines,
+    write_archive,
+    write_json_lines,
+    write_object_files,
+)
 from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
 from pinwheel.sources.topic import POST_TOPIC, main_records
 from pinwheel.storage import run_folder
@@ -112,11 +120,15 @@ def archive_corrupt_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def parse_archive(objects: DataFrame, keep: list[str]) -> DataFrame:
+    """Archive JSON objects parsed into raw post fields as a line-based scan reads them, one row per object."""
+    return parse_posts(_line_json(objects), "_text", keep)
+
+
 def clean_archive(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Archive JSON objects parsed and cleaned into the 12-column keyed shape, one row per object."""
     keep = ["object_key", *(keep or [])]
-    parsed = parse_posts(_line_json(objects), "_text", keep)
-    return clean_keyed(parsed, keep=keep)
+    return clean_keyed(parse_archive(objects, keep), keep=keep)
 
 
 def clean_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +182,38 @@ def archive_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def compact_archive(objects: DataFrame, folder: str) -> DataFrame:
+    """Pack the posts of an archive into few JSON Lines files, one post per line, and read them back as raw posts.
+
+    Of several objects with one post id the latest ``last_modified`` wins, then the greatest key. Objects whose body isn't
+    one JSON object with a text ``unique_id`` are listed in ``<folder>/quarantine``. Nothing is cleaned, fields that a post
+    doesn't have stay absent, and ``objects`` are left as they are.
+    """
+    checked = json_objects(objects).select("object_key", "last_modified", "body", json_object("body").alias("_obj"))
+    id_type = field_type(F.col("_obj"), "unique_id")
+    reason = F.when(F.col("_obj").isNull(), "not_json").when(id_type.isNull() | (id_type != "STRING"), "no_unique_id")
+    unique_id = F.when(reason.isNull(), F.try_variant_get("_obj", "$.unique_id", "string"))
+    checked = checked.select("object_key", "last_modified", "body", reason.alias("reason"), unique_id.alias("unique_id"))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = checked.filter(F.col("reason").isNotNull()).select("object_key", "reason")
+        rejects.write.mode("errorifexists").parquet(folder + "/quarantine")
+        usable = checked.filter(F.col("reason").isNull())
+        winners = latest_per_key(usable, "unique_id", ["last_modified", "object_key"])
+        # Spark evens out the files towards its advisory partition size.
+        write_json_lines(winners.select("body").hint("rebalance"), folder + "/posts")
+    finally:
+        checked.unpersist()
+    lines = read_lines(objects.sparkSession, folder + "/posts")
+    parsed = parse_posts(lines, "body", ["body"])
+    return parsed.select("unique_id", *[c for c in RAW_FIELDS if c != "unique_id"], "body")
+
+
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's posts, read back from a compacted copy with one post per line."""
+    return compact_archive(archive_objects(spark, data_dir), run_folder(spark, "compact_archive"))
+
+
 def _archive_candidates(records: DataFrame) -> DataFrame:
     """Post-topic records with their raw text, parsed post id and reject reason (NULL when usable)."""
     decoded = records.select("offset", "value", decode_utf8("value").alias("body"))

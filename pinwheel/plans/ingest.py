@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinwheel.functions import json_object, object_key
@@ -12,25 +12,25 @@ from pinwheel.operators.keys import latest_per_key
 from pinwheel.schema import RAW_FIELDS
 from pinwheel.sources.archive import write_archive, read_archive
 from pinwheel.sources.tables import read_table
-from pinwheel.sources.topic import POST_TOPIC, TopicLog, header, header_value
+from pinwheel.sources.topic import POST_TOPIC, TopicLog, header, header_value, main_records
 from pinwheel.storage import run_folder
 
 VALIDATED_COLUMNS = ["request_id", "accepted", "errors", *RAW_FIELDS]
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Each request with ``accepted``, ``errors`` and the 11 coerced fields (NULL when rejected).
+def validate_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Each request's columns ``keep`` with ``accepted``, ``errors`` and the 11 coerced fields (NULL when rejected).
 
     Every field of the post model must be present and have a value that ``coerced_value`` accepts; unknown fields are
     dropped. ``errors`` lists the failing fields in schema order, or '__root__' alone when the body is not one JSON
     object. The steps are staged so that each field's type and coerced value are computed once per row: Spark keeps a
     projection separate when its costly results are used more than once.
     """
-    parsed = requests.select("request_id", json_object("body").alias("_obj"), text_values("body").alias("_texts"))
+    parsed = requests.select(*keep, json_object("body").alias("_obj"), text_values("body").alias("_texts"))
     obj = F.col("_obj")
-    typed = parsed.select("request_id", "_obj", "_texts", *[field_type(obj, f).alias("_t_" + f) for f in RAW_FIELDS])
+    typed = parsed.select(*keep, "_obj", "_texts", *[field_type(obj, f).alias("_t_" + f) for f in RAW_FIELDS])
     coerced = typed.select(
-        "request_id",
+        *keep,
         obj.isNull().alias("_not_object"),
         *[coerced_value(obj, f, F.col("_t_" + f), F.col("_texts")[f]).alias("_c_" + f) for f in RAW_FIELDS],
     )
@@ -38,13 +38,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.array(*[F.when(F.col("_c_" + f).isNull(), F.lit(f)) for f in RAW_FIELDS]), lambda e: e.isNotNull()
     )
     checked = coerced.select(
-        "request_id",
+        *keep,
         F.when(F.col("_not_object"), F.array(F.lit(ROOT_ERROR))).otherwise(failures).alias("errors"),
         *[F.col("_c_" + f) for f in RAW_FIELDS],
     ).withColumn("accepted", F.size("errors") == 0)
     return settled(
         checked.select(
-            "request_id",
+            *keep,
             "accepted",
             "errors",
             *[F.when(F.col("accepted"), F.col("_c_" + f)).alias(f) for f in RAW_FIELDS],
@@ -82,10 +82,9 @@ def split_requests(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
     return written.filter("accepted").select(*VALIDATED_COLUMNS)
 
 
-def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:
-    """Validate request bodies, quarantine rejects, and publish accepted records as unkeyed JSON messages in
-    request order; returns the published messages read back from the topic."""
-    folder = run_folder(spark, "ingest")
+def publish_requests(spark: SparkSession, data_dir: str, folder: str, topic: str = POST_TOPIC) -> TopicLog:
+    """Validate request bodies, quarantine rejects, and publish accepted records as unkeyed JSON messages in request
+    order to a new topic log in ``folder``."""
     accepted = split_requests(spark, data_dir, folder)
     # Offsets follow request ids from the first accepted one, so the log keeps request order without a global
     # sort; rejected requests leave gaps, as deleted records do in any log.
@@ -99,7 +98,13 @@ def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POS
     )
     log = TopicLog(location=folder + "/topic")
     log.publish(messages, topic)
-    published = log.read(spark, topic)
+    return log
+
+
+def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:
+    """Validate request bodies, quarantine rejects, and publish accepted records in request order; returns the
+    published messages read back from the topic."""
+    published = publish_requests(spark, data_dir, run_folder(spark, "ingest"), topic).read(spark, topic)
     return published.select(
         header_value("request_id").cast("bigint").alias("request_id"),
         F.get_json_object(F.col("value").cast("string"), "$.unique_id").alias("unique_id"),
@@ -108,6 +113,36 @@ def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POS
     )
 
 
+def _hour(time: str) -> F.Column:
+    """Start of the UTC hour that a time lies in, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(time) / 3_600_000_000) * 3600)
+
+
+def api_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: requests received, requests accepted, records that reached the post topic, and the backlog.
+
+    The backlog is everything accepted less everything published up to the end of the hour. Other producers write to
+    the topic too, so it can be negative. Late rows count in the hour of their own time.
+    """
+    requests = validate_requests(read_table(spark, data_dir, "api_requests"), keep=("received_at",)).select(
+        _hour("received_at").alias("hour"),
+        F.lit(1).alias("requests"),
+        F.col("accepted").cast("int").alias("accepted"),
+        F.lit(0).alias("published"),
+    )
+    records = main_records(read_table(spark, data_dir, "topic_messages"), POST_TOPIC, ["timestamp"]).select(
+        _hour("timestamp").alias("hour"),
+        F.lit(0).alias("requests"),
+        F.lit(0).alias("accepted"),
+        F.lit(1).alias("published"),
+    )
+    counts = ["requests", "accepted", "published"]
+    hours = requests.unionByName(records).groupBy("hour").agg(*[F.sum(c).alias(c) for c in counts])
+    # One row per hour, however many requests there are.
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hours.withColumn("backlog", F.sum(F.col("accepted") - F.col("published")).over(so_far))
+
+
 def api_to_archive_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive object each post id ends with once accepted requests are published in request order and
     archived by key: the accepted request with the highest request_id wins."""

@@ -10,6 +10,7 @@ from pinwheel.functions.records import field_type
 from pinwheel.operators.cleaning import clean_keyed, clean_stream, parse_messages
 from pinwheel.operators.keys import keyed_conflicts, latest_per_key
 from pinwheel.operators.offsets import offset_gaps
+from pinwheel.operators.versions import block_runs, join_runs
 from pinwheel.schema import RAW_FIELDS
 from pinwheel.sources.tables import read_table
 from pinwheel.sources.topic import POST_TOPIC, main_records
@@ -73,6 +74,18 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_keyed(_latest(spark, data_dir))
 
 
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that the keyed table would have held for each post, and the offsets over which it was valid.
+
+    A record whose cleaned columns all equal those of the post's record before it adds to that version's deliveries. A
+    state that comes back later is a new version. The versions without an end are the current posts.
+    """
+    parsed = parse_topic_values(spark, data_dir).filter(F.col("unique_id").isNotNull())
+    path = run_folder(spark, "post_history") + "/runs"
+    block_runs(clean_keyed(parsed, keep=["offset"]), "unique_id", "offset").write.mode("errorifexists").parquet(path)
+    return join_runs(spark.read.parquet(path), "unique_id")
+
+
 def current_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tag piece of each post's current record, with its 1-based position."""
     latest = _latest(spark, data_dir).select("unique_id", split_tags("tag_list").alias("_tags"))

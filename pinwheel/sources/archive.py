@@ -101,6 +101,11 @@ def write_json_lines(objects: DataFrame, path: str) -> None:
     objects.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value")).write.mode("errorifexists").text(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The bodies in JSON Lines archive files as they are written, one ``body`` per line."""
+    return spark.read.text(path).withColumnRenamed("value", "body")
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan JSON Lines archive files into the raw post columns with the types schema inference gives them
     (integers as 64-bit); the schema is given, so the scan makes no inference pass."""
