@@ -97,7 +97,7 @@ def publish_requests(spark: SparkSession, data_dir: str, folder: str, topic: str
         (F.col("request_id") - F.lit(first)).alias("offset"),
     )
     log = TopicLog(location=folder + "/topic")
-    log.publish(messages, topic)
+    log.publish(messages, topic, ordered=True)
     return log
 
 

@@ -158,11 +158,12 @@ class TopicLog:
         return ends
 
     # -- writes ----------------------------------------------------------------------------------------------
-    def publish(self, messages: DataFrame, topic: str) -> None:
+    def publish(self, messages: DataFrame, topic: str, ordered: bool = False) -> None:
         """Write messages (``key``, ``value`` and optionally ``headers``) to ``topic``.
 
-        On Kafka the broker assigns partitions and offsets. A file log has no broker, so the caller supplies
-        ``partition`` and ``offset`` columns and the messages are appended as envelope files.
+        On Kafka the broker assigns offsets, and partitions too unless the messages are ``ordered``: then they go to the
+        partition in their column ``partition``, in the order of ``offset``. A file log has no broker, so the caller
+        always supplies both columns, and the messages are appended as envelope files.
         """
         cols = messages.columns
         headers = (
@@ -171,8 +172,9 @@ class TopicLog:
             else F.lit(None).cast(TOPIC_ENVELOPE["headers"].dataType)
         )
         if self.is_kafka:
+            sent = in_offset_order(messages) if ordered else messages
             writer = (
-                messages.select("key", "value", headers.alias("headers"))
+                sent.select("key", "value", headers.alias("headers"), *(["partition"] if ordered else []))
                 .write.format("kafka")
                 .option("kafka.bootstrap.servers", self.location)
                 .option("topic", topic)
@@ -197,6 +199,11 @@ class TopicLog:
         writer.save(self.location)
 
 
+def in_offset_order(messages: DataFrame) -> DataFrame:
+    """Messages arranged so that one task sends all those of a topic partition, in the order of their offsets."""
+    return messages.repartition("partition").sortWithinPartitions("partition", "offset")
+
+
 def header(name: str, value: Column) -> Column:
     """A single-entry header list: (name, value as UTF-8 bytes)."""
     return F.array(F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value")))
