@@ -22,13 +22,20 @@ SPELLINGS = [
     (r"\bsub licen", "sublicen"),
 ]
 
+# A copyright line names a year or a holder. Where one of these words follows instead, the line is part of a sentence, such
+# as "copyright holders be liable", or an item "(c)" of a list.
+SENTENCE = (
+    r"(?:notice|holder|owner|statement|law|interest|permission|disclaimer|doctrine|assignment)s?|ownership|licen[cs]\w*"
+    r"|treat(?:y|ies)|patents?|trademarks?|and|or|is|are|in|on|to|of|for|if|as|you|under|any|that|claimed|resulting"
+)
+COPYRIGHT_LINE = rf"(?m)^[^\w\n©]*(?:copyright\b|\(c\)|©)(?!\W+(?:{SENTENCE})\b)[^\n]*$"
+
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of each line of a text, without lines that are empty then. A null text has no lines."""
     lower = F.lower(F.coalesce(text, F.lit("")))
-    # A copyright line names a year or a holder; sentences about "the above copyright notice" stay.
-    owned = F.regexp_replace(lower, r"(?m)^[^\w\n©]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
-    plain = F.regexp_replace(owned, r"[^\p{L}\p{N}\n]+", " ")
+    unowned = F.regexp_replace(lower, COPYRIGHT_LINE, "")
+    plain = F.regexp_replace(unowned, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, spelling in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, spelling)
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")

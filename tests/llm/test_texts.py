@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pinwheel.llm import decontaminate, licenses, quality, rules
-from pinwheel.llm.license_texts import ISC, KNOWN
+from pinwheel.llm.license_texts import ISC, KNOWN, MIT
 from pinwheel.llm.token_counts import UnigramCounter, token_counts
 
 
@@ -69,6 +70,19 @@ def test_licenses(spark, odd):
     assert licenses.find_licenses(odd, digests).count() == 0
 
 
+def test_whole_licenses_at_any_line_width(spark):
+    digests = licenses.license_digests(spark.createDataFrame(KNOWN, "license string, text string"))
+    rows = []
+    for name, text in (("MIT", MIT), ("ISC", ISC)):
+        heading, *paragraphs = text.strip().split("\n\n")
+        for width in range(20, 121):
+            # The holder is made up.
+            body = [heading, "Copyright (c) 2020 Somebody", *(textwrap.fill(" ".join(p.split()), width) for p in paragraphs)]
+            rows.append((f"{name} {width}", "\n\n".join(body)))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), digests).filter("whole")
+    assert {(r.doc_id, r.license) for r in found.collect()} == {(i, i.split()[0]) for i, _ in rows}
+
+
 def _tokens(word, pieces, byte):
     """Tokens of the best split, trying every split point from the left."""
     best = [(0.0, 0)]
