@@ -28,7 +28,18 @@ SENTENCE = (
     r"(?:notice|holder|owner|statement|law|interest|permission|disclaimer|doctrine|assignment)s?|ownership|licen[cs]\w*"
     r"|treat(?:y|ies)|patents?|trademarks?|and|or|is|are|in|on|to|of|for|if|as|you|under|any|that|claimed|resulting"
 )
-COPYRIGHT_LINE = rf"(?m)^[^\w\n©]*(?:copyright\b|\(c\)|©)(?!\W+(?:{SENTENCE})\b)[^\n]*$"
+COPYRIGHT_LINE = (
+    rf"(?m)^[^\w\n©]*(?:(?:copyright\b|\(c\)|©)(?!\W+(?:{SENTENCE})\b)[^\n]*|all rights reserved[^\w\n]*)$"
+)
+
+# Parts of whole licences that differ between copies, as (pattern, replacement) on the canonical words of the entire text.
+FILLED_IN = [
+    (r"\bhttps\b", "http"),
+    (r"\b(?:51 franklin st(?:reet)?|59 temple place|675 mass ave)\b.{1,40}?\b0\d{4}(?: \d{4})?\b(?: usa\b)? ?", ""),
+    (r"\b\d redistributions\b", "redistributions"),
+    (r"(?:\b\d )?\bneither the names? of .{1,120}? nor the names of (?:its |any |other )*contributors", "neither name"),
+    (r"\b(?:regents|copyright (?:owner|holder)s?) (?:or|and) contributors", "copyright holder or contributors"),
+]
 
 
 def canonical_lines(text: Column) -> Column:
@@ -45,10 +56,22 @@ def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
+def whole_digest(lines: Column) -> Column:
+    """The digest of an entire text, given its canonical lines."""
+    text = F.array_join(lines, " ")
+    for pattern, same in FILLED_IN:
+        text = F.regexp_replace(text, pattern, same)
+    return digest(text)
+
+
 def license_digests(known: DataFrame) -> DataFrame:
-    """The distinct ``license`` and ``digest`` of known texts (``license``, ``text``); texts without words have none."""
+    """The distinct ``license`` and ``digest`` of known texts (``license``, ``text``); texts without words have none.
+
+    A text has a digest as an entire text and one as a line, which are mostly equal.
+    """
     lines = known.select("license", canonical_lines(F.col("text")).alias("lines")).filter(F.size("lines") > 0)
-    return lines.select("license", digest(F.array_join("lines", " ")).alias("digest")).distinct()
+    both = F.array(whole_digest(F.col("lines")), digest(F.array_join("lines", " ")))
+    return lines.select("license", F.explode(both).alias("digest")).distinct()
 
 
 def find_licenses(df: DataFrame, digests: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -58,7 +81,7 @@ def find_licenses(df: DataFrame, digests: DataFrame, row_id: str = "doc_id", tex
     lines. Texts without a known licence have no row. Rows with the same id are reported together.
     """
     lines = df.select(F.col(row_id).alias("id"), canonical_lines(F.col(text)).alias("lines"))
-    whole = F.struct(F.lit(True).alias("whole"), digest(F.array_join("lines", " ")).alias("digest"))
+    whole = F.struct(F.lit(True).alias("whole"), whole_digest(F.col("lines")).alias("digest"))
     parts = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("digest")))
     pieces = lines.select("id", F.inline(F.concat(F.array(whole), parts)))
     found = pieces.join(digests, "digest").groupBy("id", "license", "whole").agg(F.count(F.lit(1)).alias("matches"))

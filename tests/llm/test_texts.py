@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pinwheel.llm import decontaminate, licenses, quality, rules
-from pinwheel.llm.license_texts import ISC, KNOWN, MIT
+from pinwheel.llm.license_texts import ISC, KNOWN, MIT, whole_licenses
 from pinwheel.llm.token_counts import UnigramCounter, token_counts
 
 
@@ -83,6 +83,26 @@ def test_whole_licenses_at_any_line_width(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(i, i.split()[0]) for i, _ in rows}
 
 
+def test_common_licenses_and_notices(spark):
+    digests = licenses.license_digests(spark.createDataFrame(KNOWN, "license string, text string"))
+    texts = dict(whole_licenses())
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"} <= set(texts)
+    # Holders are made up.
+    rows = [(k, True, "Copyright 2020 Somebody\n\n" + t) for k, t in texts.items()]
+    rows += [(k, True, "(c) Somebody\n\n" + t.split("\n\n", 1)[1]) for k, t in texts.items()]
+    rows += [("Apache-2.0", True, texts["Apache-2.0"].split("   END OF TERMS")[0])]
+    moved = texts["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330")
+    rows += [("GPL-2.0-only", True, moved.replace("02110-1301", "02111-1307"))]
+    rows += [("BSD-3-Clause", True, texts["BSD-3-Clause"].replace("the copyright holder nor", "Somebody Inc. nor"))]
+    notices = ["GNU General Public License, version 2", "GNU Lesser General Public License v2.1", "Mozilla Public License 2.0"]
+    for k, notice in zip(("GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0"), notices):
+        rows.append((k, False, f"Prose.\nThis software is released under the {notice}."))
+    df = spark.createDataFrame([(n, t) for n, (_, _, t) in enumerate(rows)], "doc_id int, text string")
+    found = {(r.doc_id, r.license, r.whole) for r in licenses.find_licenses(df, digests).collect()}
+    assert {(n, k, whole) for n, (k, whole, _) in enumerate(rows)} <= found
+    assert {(n, k) for n, k, whole in found if whole} == {(n, k) for n, (k, whole, _) in enumerate(rows) if whole}
+
+
 def _tokens(word, pieces, byte):
     """Tokens of the best split, trying every split point from the left."""
     best = [(0.0, 0)]
