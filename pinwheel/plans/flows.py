@@ -37,9 +37,12 @@ def serve_topic(
     finish(start_serving_stream(spark, log, rows, rejects, folder + "/serve_checkpoint", starting="earliest"))
 
     ledger = ProgressLedger(spark, folder + "/archive_progress")
-    new = main_records(log.read(spark, POST_TOPIC, ledger.resume("archive", POST_TOPIC) or "earliest"), columns=["value"])
-    if new.isEmpty():
+    reached = ledger.resume("archive", POST_TOPIC)
+    # The end is fixed before reading, so records arriving during the run wait for the next one.
+    ends = log.end_offsets(spark, POST_TOPIC, reached or "earliest")
+    if not ends:
         return
+    new = main_records(log.read(spark, POST_TOPIC, reached or "earliest", ends), columns=["value"])
     batch = ledger.next_batch_id("archive")
     run = run_folder(spark, "archive_run")
     write_json_lines(archive_latest(new, run), run + "/posts")

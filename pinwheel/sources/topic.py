@@ -81,9 +81,25 @@ class TopicLog:
             cond = cond & ((F.col("partition") != p) | (F.col("offset") >= o))
         return cond
 
+    @staticmethod
+    def _before(ends: Mapping[int, int]) -> Column:
+        """Records below the given offset of their partition; none of other partitions."""
+        cond = F.lit(False)
+        for p, o in ends.items():
+            cond = cond | ((F.col("partition") == p) & (F.col("offset") < o))
+        return cond
+
     # -- reads -----------------------------------------------------------------------------------------------
-    def read(self, spark: SparkSession, topic: str, start: Start = "earliest") -> DataFrame:
-        """Bounded read of ``topic`` from ``start`` to the end offsets as of now; the read then stops."""
+    def read(
+        self, spark: SparkSession, topic: str, start: Start = "earliest", ends: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """Bounded read of ``topic`` from ``start`` to the end offsets; the read then stops.
+
+        Without ``ends`` the read goes to the end of the log, which every action on the result may find further on. With
+        the ``end_offsets`` of a moment, every action gets the same records.
+        """
+        if ends is not None:
+            return self.read(spark, topic, start).filter(self._before(ends))
         if self.is_kafka:
             return (
                 self._kafka(spark.read, topic)
@@ -98,10 +114,11 @@ class TopicLog:
             return df
         return df.filter(self._from(start))
 
-    def end_offsets(self, spark: SparkSession, topic: str) -> dict[int, int]:
-        """Next offset to be written in each partition (one small row per partition reaches the driver)."""
+    def end_offsets(self, spark: SparkSession, topic: str, start: Start = "earliest") -> dict[int, int]:
+        """Next offset to be written in each partition that has records from ``start`` on (one small row per partition
+        reaches the driver)."""
         rows = (
-            self.read(spark, topic)
+            self.read(spark, topic, start)
             .groupBy("partition")
             .agg((F.max("offset") + 1).alias("end"))
             .collect()

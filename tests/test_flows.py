@@ -6,9 +6,14 @@ import json
 import random
 import tempfile
 
+import pyarrow.parquet as pq
+from pyspark.sql.streaming import DataStreamReader
+
 from pinwheel.operators.versions import block_runs, join_runs
 from pinwheel.plans import archive, flows, ingest
-from pinwheel.schema import KEYED_TABLE, RAW_FIELDS, STREAM_COLUMNS
+from pinwheel.schema import KEYED_TABLE, RAW_FIELDS, STREAM_COLUMNS, STREAM_TABLE, TOPIC_ENVELOPE
+from pinwheel.sources.tables import FileTable
+from pinwheel.sources.topic import POST_TOPIC, TopicLog
 
 NOON = datetime.datetime(2026, 2, 1, 12, tzinfo=datetime.timezone.utc)
 
@@ -114,3 +119,37 @@ def test_requests_reach_both_serving_tables(spark):
         ("x/y", "x", 1, 2, False),
         ("", "x", 1, 2, False),
     }
+
+
+def test_records_that_arrive_during_a_run_wait_for_the_next(spark):
+    def records_now(folder):
+        return [tuple((r | {"timestamp": None}).values()) for r in pq.read_table(folder).to_pylist()]
+
+    class GrowingLog(TopicLog):
+        """Finds its end anew for every action, as a Kafka log does."""
+
+        def _files(self, reader):
+            if isinstance(reader, DataStreamReader):
+                return super()._files(reader)
+            folders = spark.sparkContext.parallelize([self.location], 1)
+            return spark.createDataFrame(folders.flatMap(records_now), TOPIC_ENVELOPE)
+
+    folder = tempfile.mkdtemp(prefix="pinwheel-late-")
+    log = GrowingLog(folder + "/topic")
+    rows = FileTable(spark, folder + "/rows", STREAM_TABLE).ensure()
+    runs = []
+
+    def publish(uid, partition, offset):
+        message = (None, json.dumps(post(uid)), partition, offset)
+        log.publish(spark.createDataFrame([message], "key binary, value string, partition int, offset long"), POST_TOPIC)
+
+    def upsert(posts):
+        runs.append({r.unique_id for r in posts.collect()})
+        if len(runs) == 1:
+            publish("b", 0, 1)
+            publish("c", 1, 0)
+
+    publish("a", 0, 0)
+    for _ in range(3):
+        flows.serve_topic(spark, log, rows, upsert, folder)
+    assert runs == [{"a"}, {"b", "c"}]
