@@ -64,7 +64,10 @@ def start_serving_stream(
         return start(records.writeStream.foreachBatch(persisted(table)), checkpoint, available_now)
     if idempotent and rejects is None:
         raise ValueError("the idempotent mode sends NULL keys to a rejects table; pass one")
-    writer = idempotent_append(table, rejects, checkpoint) if idempotent else plain_append(table, checkpoint)
+    if idempotent:
+        writer = idempotent_append(table, rejects, checkpoint, in_order=log.is_kafka)
+    else:
+        writer = plain_append(table, checkpoint, in_order=log.is_kafka)
     return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint, available_now)
 
 
@@ -112,7 +115,7 @@ def resume_stream(
     offsets are read, each once, and every batch commits its offsets back to the ledger."""
     resume = ledger.resume(query_name, topic)
     records = cleaned_records(log.read_stream(spark, topic, resume or "earliest", checkpoint=checkpoint))
-    writer = with_progress(plain_append(out, checkpoint), ledger, query_name, topic)
+    writer = with_progress(plain_append(out, checkpoint, in_order=log.is_kafka), ledger, query_name, topic)
     return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint)
 
 

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from pinwheel.operators.cleaning import clean_stream, parse_messages
 from pinwheel.operators.keys import latest_per_key
@@ -23,6 +24,8 @@ from pinwheel.streaming.progress import ProgressLedger
 BatchFn = Callable[[DataFrame, int], None]
 TopicBatchFn = Callable[[DataFrame, int, dict[int, int]], None]
 
+_POSITIONS = "writer string, batch long, partition int, offset long"
+
 
 def cleaned_records(envelopes: DataFrame) -> DataFrame:
     """Envelope rows (stream or batch) parsed and cleaned into the 13-column shape, with partition and offset.
@@ -33,20 +36,38 @@ def cleaned_records(envelopes: DataFrame) -> DataFrame:
     return clean_stream(parse_messages(envelopes, keep=keep), keep=keep)
 
 
-def once(fn: TopicBatchFn, table: FileTable, writer: str) -> BatchFn:
+def once(fn: TopicBatchFn, table: FileTable, writer: str, in_order: bool = False) -> BatchFn:
     """Wrap a writer to ``table`` so that it gets every offset once, and nothing for a batch that was committed.
 
-    Copies within a batch are removed there. Copies of earlier batches' records lie below the offsets that the writer's
-    commits have reached, one number per topic partition. ``fn`` gets those of the new batch to commit with its rows.
+    Copies within a batch are removed there. Where the log delivers each partition in the order of its offsets
+    (``in_order``, as Kafka does), copies of earlier batches' records lie below the offsets that the writer's commits have
+    reached, one number per topic partition. Files may arrive in any order, so their copies are found among the offsets of
+    earlier batches, kept in ``<table>/_positions``. ``fn`` gets the ends of the new batch to commit with its rows.
     """
+    positions = f"{table.path}/_positions"
+
+    def unseen(new: DataFrame, batch_id: int) -> DataFrame:
+        # A batch that failed before its commit has left its offsets, so it is told apart by its number when it runs again.
+        own = new.select(F.lit(writer).alias("writer"), F.lit(batch_id).cast("long").alias("batch"), "partition", "offset")
+        try:
+            kept = table.spark.read.schema(_POSITIONS).parquet(positions)
+            earlier = kept.filter((F.col("writer") == writer) & (F.col("batch") < batch_id)).select("partition", "offset")
+            new = new.join(earlier, ["partition", "offset"], "left_anti")
+        except AnalysisException:
+            pass
+        own.write.mode("append").parquet(positions)
+        return new
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id, writer):
             return
         reached = table.ends(writer)
         new = batch.dropDuplicates(["partition", "offset"])
-        for partition, end in reached.items():
-            new = new.filter((F.col("partition") != partition) | (F.col("offset") >= end))
+        if in_order:
+            for partition, end in reached.items():
+                new = new.filter((F.col("partition") != partition) | (F.col("offset") >= end))
+        else:
+            new = unseen(new, batch_id)
         ends = batch.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
         fn(new, batch_id, {r["partition"]: max(r["end"], reached.get(r["partition"], 0)) for r in ends})
 
@@ -80,7 +101,12 @@ def persisted(fn: BatchFn) -> BatchFn:
 
 
 def idempotent_append(
-    table: FileTable, rejects: FileTable, writer: str, key: str = "unique_id", order: str = "offset"
+    table: FileTable,
+    rejects: FileTable,
+    writer: str,
+    key: str = "unique_id",
+    order: str = "offset",
+    in_order: bool = False,
 ) -> BatchFn:
     """Writer that appends, per new key, the batch's record with the highest ``order``; keys the table already
     holds are left alone (a stored row wins) and NULL keys go to ``rejects``. Delivering a batch again adds nothing.
@@ -91,16 +117,16 @@ def idempotent_append(
         latest = latest_per_key(batch, key, order).filter(F.col(key).isNotNull())
         table.write_batch(insert_new(table.read(), latest, key), batch_id, writer, ends)
 
-    return once(run, table, writer)
+    return once(run, table, writer, in_order)
 
 
-def plain_append(table: FileTable, writer: str) -> BatchFn:
+def plain_append(table: FileTable, writer: str, in_order: bool = False) -> BatchFn:
     """Writer that appends every record of the batch, as a table without a primary key would take them."""
 
     def run(batch: DataFrame, batch_id: int, ends: dict[int, int]) -> None:
         table.write_batch(batch, batch_id, writer, ends)
 
-    return once(run, table, writer)
+    return once(run, table, writer, in_order)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
