@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pinwheel.storage import run_folder
 
@@ -21,3 +22,8 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add, in any letter case."""
     taken = {name.lower() for name in names}
     return df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with the letters A to Z in lower case and all others as they are."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
