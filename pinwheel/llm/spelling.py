@@ -89,13 +89,13 @@ def near_words(words: DataFrame, letters: int = 7, index_words: int = INDEX_WORD
         ),
     )
     groups = max(1, math.ceil(2 * words.count() / index_words))
-    # At most one row for every `index_words` words.
+    # At most two rows for every `index_words` words, so even ten billion words give few enough to broadcast.
     large = (
         keyed.groupBy("backwards", "key")
         .agg(F.ceil(F.count(F.lit(1)) / index_words).cast("int").alias("parts"))
         .filter("parts > 1")
     )
-    placed = keyed.join(large, ["backwards", "key"], "left").withColumn(
+    placed = keyed.join(F.broadcast(large), ["backwards", "key"], "left").withColumn(
         "own", F.pmod(F.xxhash64("word"), F.coalesce("parts", F.lit(1))).cast("int")
     )
 
