@@ -29,7 +29,7 @@ def salted_lookup(
 
     A key with more than ``hot_rows`` rows in ``big`` is hot: its rows are spread over ``salts`` salt values and
     its fact row is copied once per salt, so no task receives all of a hot key's rows. Hot keys number at most
-    (rows of ``big``) / ``hot_rows``, so the list of them is short; other keys join unsalted. Spark broadcasts that list if its size allows.
+    (rows of ``big``) / ``hot_rows``, so the list of them is short enough to broadcast; other keys join unsalted.
     """
     hot = (
         big.groupBy(key)
@@ -37,11 +37,11 @@ def salted_lookup(
         .filter(F.col("_rows") > hot_rows)
         .select(key, F.lit(True).alias("_hot"))
     )
-    salted = big.join(hot, key, "left").withColumn(
+    salted = big.join(F.broadcast(hot), key, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0),
     )
-    copies = facts.join(hot, key, "left").withColumn(
+    copies = facts.join(F.broadcast(hot), key, "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
