@@ -20,15 +20,16 @@ from pinwheel.functions.text import _col
 # Suffix substitutions of the legacy reading, applied in this order; they are case-sensitive.
 LEGACY_SUFFIXES = [("k", "000"), ("M", "000000")]
 
-# Leading and trailing characters the lenient cast ignores.
-_EDGE_SPACE = r"^[\s]+|[\s]+$"
+# Leading and trailing characters the lenient cast ignores. The patterns end in \z, since Java's $ also matches in front of a
+# final line terminator, such as U+0085.
+_EDGE_SPACE = r"^[\s]+|[\s]+\z"
 # Signed integer part with an optional fraction, e.g. "-12.7" -> "-12".
-_INTEGER_PART = r"^([+-]?[0-9]+)(?:[.][0-9]*)?$"
+_INTEGER_PART = r"^([+-]?[0-9]+)(?:[.][0-9]*)?\z"
 # A fraction without an integer part, e.g. ".5" or "-.", reads as 0.
-_BARE_FRACTION = r"^[+-]?[.][0-9]*$"
+_BARE_FRACTION = r"^[+-]?[.][0-9]*\z"
 
 # Scaled reading: 1-12 digits, an optional 1-6 digit fraction and an optional k/K/m/M suffix.
-_SCALED = r"^([0-9]{1,12}(?:[.][0-9]{1,6})?)([kKmM]?)$"
+_SCALED = r"^([0-9]{1,12}(?:[.][0-9]{1,6})?)([kKmM]?)\z"
 
 
 def follower_count_legacy(text: Column | str) -> Column:

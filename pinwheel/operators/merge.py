@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def upsert(stored: DataFrame, new: DataFrame, key: str | list[str]) -> DataFrame:
     """The table after writing ``new`` into ``stored`` by ``key``: new rows replace stored rows entirely (NULLs
     included), stored keys not in ``new`` stay. ``new`` must hold one row per key; applying it twice changes nothing.
     """
@@ -14,7 +14,7 @@ def upsert(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(new.select(*stored.columns))
 
 
-def insert_new(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def insert_new(stored: DataFrame, new: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``new`` whose key the table does not hold yet: a stored row always wins."""
     return new.join(stored.select(key), key, "left_anti")
 

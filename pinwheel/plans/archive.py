@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from pinwheel.functions.text import ARCHIVE_FOLDER, id_from_object_key
 from pinwheel.operators.cleaning import clean_keyed, parse_posts
 from pinwheel.operators.keys import latest_per_key
 from pinwheel.operators.merge import differing_columns
-from pinwheel.plans.topic import latest_per_key_records, reject_reason, topic_envelopes
+from pinwheel.plans.topic import latest_per_key_records, reject_reason
 from pinwheel.schema import KEYED_TABLE, RAW_FIELDS
 from pinwheel.sources.archive import (
     in_folder,
@@ -26,8 +25,8 @@ from pinwheel.sources.archive import (
     write_json_lines,
     write_object_files,
 )
-from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
-from pinwheel.sources.topic import POST_TOPIC, main_records
+from pinwheel.sources.tables import new_table, read_table, written
+from pinwheel.sources.topic import POST_TOPIC, TopicLog, topic_log_of
 from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
 
@@ -166,19 +165,20 @@ def load_archive(objects: DataFrame, write: Callable[[DataFrame], object]) -> No
     """Clean archived objects and hand one row per post, in the keyed table's shape, to ``write``.
 
     ``objects`` is an archive table or a folder of JSON files read by ``read_object_store``. ``write`` upserts by
-    ``unique_id``, as ``KeyedFileStore.load`` or a function that calls ``write_keyed_store`` does. When several objects
+    ``unique_id``, as ``KeyedTable.upsert`` or a function that calls ``write_keyed_store`` does. When several objects
     give one post id, the latest ``last_modified`` wins, then the greatest key.
     """
     cleaned = clean_archive(json_objects(objects), keep=["last_modified"])
     winners = latest_per_key(cleaned, "unique_id", ["last_modified", "object_key"])
-    write(winners.filter(F.col("unique_id").isNotNull()).select(*KEYED_TABLE.fieldNames()))
+    posts = winners.filter(F.col("unique_id").isNotNull()).select(*KEYED_TABLE.fieldNames())
+    write(written(posts, "archived_posts"))
 
 
 def archive_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the archive, clean it, upsert it into the keyed serving table by unique_id and read the table back."""
-    store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id")
-    store.adopt(table_path(data_dir, "pin_store"))
-    load_archive(archive_objects(spark, data_dir), store.ensure().load)
+    store = new_table(spark, "post_store", KEYED_TABLE, ["unique_id"])
+    store.append(read_table(spark, data_dir, "pin_store"))
+    load_archive(archive_objects(spark, data_dir), store.upsert)
     return store.read()
 
 
@@ -194,16 +194,13 @@ def compact_archive(objects: DataFrame, folder: str) -> DataFrame:
     reason = F.when(F.col("_obj").isNull(), "not_json").when(id_type.isNull() | (id_type != "STRING"), "no_unique_id")
     unique_id = F.when(reason.isNull(), F.try_variant_get("_obj", "$.unique_id", "string"))
     checked = checked.select("object_key", "last_modified", "body", reason.alias("reason"), unique_id.alias("unique_id"))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = checked.filter(F.col("reason").isNotNull()).select("object_key", "reason")
-        rejects.write.mode("errorifexists").parquet(folder + "/quarantine")
-        usable = checked.filter(F.col("reason").isNull())
-        winners = latest_per_key(usable, "unique_id", ["last_modified", "object_key"])
-        # Spark evens out the files towards its advisory partition size.
-        write_json_lines(winners.select("body").hint("rebalance"), folder + "/posts")
-    finally:
-        checked.unpersist()
+    checked = written(checked, "checked_objects")
+    checked.filter(F.col("reason").isNotNull()).select("object_key", "reason").write.mode("errorifexists").parquet(
+        folder + "/quarantine"
+    )
+    winners = latest_per_key(checked.filter(F.col("reason").isNull()), "unique_id", ["last_modified", "object_key"])
+    # Spark evens out the files towards its advisory partition size.
+    write_json_lines(winners.select("body").hint("rebalance"), folder + "/posts")
     lines = read_lines(objects.sparkSession, folder + "/posts")
     parsed = parse_posts(lines, "body", ["body"])
     return parsed.select("unique_id", *[c for c in RAW_FIELDS if c != "unique_id"], "body")
@@ -216,55 +213,73 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archive_candidates(records: DataFrame) -> DataFrame:
     """Post-topic records with their raw text, parsed post id and reject reason (NULL when usable)."""
-    decoded = records.select("offset", "value", decode_utf8("value").alias("body"))
+    decoded = records.select("partition", "offset", "value", decode_utf8("value").alias("body"))
     checked = decoded.withColumn("_obj", json_object("body"))
     unique_id = F.try_variant_get(F.col("_obj"), "$.unique_id", "string")
     reason = F.coalesce(
         reject_reason(F.col("value"), F.col("_obj")),
         F.when(object_key(unique_id).isNull(), F.lit("unusable_id")),
     )
-    return checked.select("offset", "body", unique_id.alias("unique_id"), reason.alias("reason"))
+    return checked.select("partition", "offset", "body", unique_id.alias("unique_id"), reason.alias("reason"))
 
 
 def archive_latest(records: DataFrame, folder: str) -> DataFrame:
     """Archive, per post id, the record with the highest offset as one object of ``<folder>/objects``
-    (``object_key``, size, time, etag, ``body``, ``unique_id``, ``offset``) and send records without a usable post
-    id to ``<folder>/rejects``; returns the objects as written.
+    (``object_key``, size, time, etag, ``body``, ``unique_id``, ``offset``); returns the objects as written.
+
+    Each record is parsed once, into ``<folder>/candidates``, whose part ``usable=false`` lists the records without a usable
+    post id and the reason. Copies of a record may be among ``records``.
+    """
+    spark = records.sparkSession
+    checked = _archive_candidates(records).withColumn("usable", F.col("reason").isNull())
+    checked.write.mode("errorifexists").partitionBy("usable").parquet(folder + "/candidates")
+    usable = spark.read.schema(checked.schema).parquet(folder + "/candidates").filter("usable")
+    winners = latest_per_key(usable, "unique_id", "offset")
+    objects = winners.select(object_key("unique_id").alias("object_key"), "unique_id", "offset", "body")
+    write_archive(objects, folder + "/objects", extra=["unique_id", "offset"])
+    return read_archive(spark, folder + "/objects")
+
+
+def archive_new_records(
+    spark: SparkSession,
+    log: TopicLog,
+    ledger: ProgressLedger,
+    folder: str,
+    query_name: str,
+    topic: str = POST_TOPIC,
+    deliver: Callable[[DataFrame], object] | None = None,
+) -> DataFrame | None:
+    """One archive run: ``archive_latest`` over the records after the query's committed offset, which is then moved to the
+    end of the log. Gives None, and writes nothing, if there are none.
 
-    Both outputs come from one pass over the records, kept on the executors while it is read twice.
+    The end is fixed before the records are read, so those that arrive during the run wait for the next one. The objects are
+    handed to ``deliver`` before the offset moves, so a run that fails is done again.
     """
-    checked = _archive_candidates(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.filter(F.col("reason").isNotNull()).select("offset", "reason").write.mode("errorifexists").parquet(
-            folder + "/rejects"
-        )
-        winners = latest_per_key(checked.filter(F.col("reason").isNull()), "unique_id", "offset")
-        objects = winners.select(object_key("unique_id").alias("object_key"), "unique_id", "offset", "body")
-        write_archive(objects, folder + "/objects", extra=["unique_id", "offset"])
-    finally:
-        checked.unpersist()
-    return read_archive(records.sparkSession, folder + "/objects")
+    reached = ledger.resume(query_name, topic) or "earliest"
+    ends = log.end_offsets(spark, topic, reached)
+    if not ends:
+        return None
+    objects = archive_latest(log.read(spark, topic, reached, ends), folder)
+    if deliver:
+        deliver(objects)
+    done = spark.read.schema("partition int, offset long").parquet(folder + "/candidates")
+    ledger.commit(done, query_name, topic, ledger.next_batch_id(query_name))
+    return objects
 
 
 def topic_archive_by_key(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:
     """Replay the topic from its first offset to the end fixed at start and archive each post's latest raw
     record as one object per key; commits the end offset as progress and returns the archive read back."""
     folder = run_folder(spark, "topic_archive")
-    envelopes = topic_envelopes(spark, data_dir)
-    records = main_records(envelopes, topic, ["value"])
-    ends = records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
-    # The end is fixed before reading, so records arriving during the run wait for the next one.
-    bounded = records
-    for r in ends:
-        bounded = bounded.filter((F.col("partition") != r["partition"]) | (F.col("offset") < r["end"]))
-    objects = archive_latest(bounded, folder)
-    ProgressLedger(spark, folder + "/progress").commit(bounded, "topic_archive", topic, 0)
-    return objects.select("object_key", "unique_id", "offset", "body")
+    ledger = ProgressLedger(spark, folder + "/progress")
+    columns = "object_key string, unique_id string, offset bigint, body string"
+    objects = archive_new_records(spark, topic_log_of(data_dir), ledger, folder, "topic_archive", topic)
+    return spark.createDataFrame([], columns) if objects is None else objects.select("object_key", "unique_id", "offset", "body")
 
 
 def drain_into_archive(
     spark: SparkSession,
-    records: DataFrame,
+    log: TopicLog,
     archive: DataFrame,
     ledger: ProgressLedger,
     folder: str,
@@ -277,26 +292,17 @@ def drain_into_archive(
     Returns the whole new archive: the objects that stay as they are, read from ``archive``, and the new ones. Only the
     new ones are written, and a run without new records writes nothing.
     """
-    start = ledger.resume(query_name, topic)
-    new = records
-    for partition, offset in start.items():
-        new = new.filter((F.col("partition") != partition) | (F.col("offset") >= offset))
     kept_columns = ["object_key", F.lit("kept").alias("source"), F.lit(None).cast("bigint").alias("offset"), "body"]
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if new.isEmpty():
-            return archive.select(*kept_columns)
-        winners = archive_latest(new, folder)
-        ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
-    finally:
-        new.unpersist()
+    winners = archive_new_records(spark, log, ledger, folder, query_name, topic)
+    if winners is None:
+        return archive.select(*kept_columns)
     kept = archive.join(winners.select("object_key"), "object_key", "left_anti").select(*kept_columns)
     return kept.unionByName(winners.select("object_key", F.lit("topic").alias("source"), "offset", "body"))
 
 
 def drain_into_objects(
     spark: SparkSession,
-    records: DataFrame,
+    log: TopicLog,
     root: str,
     ledger: ProgressLedger,
     folder: str,
@@ -306,27 +312,18 @@ def drain_into_objects(
     """One scheduled archive run in the one-object-per-key layout: each post's latest record after the committed
     offset is written as ``<root>/pins/<unique_id>.json``, replacing an older object, and nothing else is touched.
     Commits the new end offset; returns the number of objects written (0 when nothing was new)."""
-    start = ledger.resume(query_name, topic)
-    new = records
-    for partition, offset in start.items():
-        new = new.filter((F.col("partition") != partition) | (F.col("offset") >= offset))
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if new.isEmpty():
-            return 0
-        written = write_object_files(archive_latest(new, folder), root)
-        ledger.commit(new, query_name, topic, ledger.next_batch_id(query_name))
-        return written
-    finally:
-        new.unpersist()
+    written_objects = []
+    archive_new_records(
+        spark, log, ledger, folder, query_name, topic, lambda new: written_objects.append(write_object_files(new, root))
+    )
+    return sum(written_objects)
 
 
 def daily_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled incremental archive run resuming after the committed offset of query 'archive_drain'."""
     folder = run_folder(spark, "archive_drain")
     ledger = ProgressLedger(spark, folder + "/progress").seed(read_table(spark, data_dir, "stream_checkpoints"))
-    records = main_records(topic_envelopes(spark, data_dir), POST_TOPIC, ["value"])
-    return drain_into_archive(spark, records, archive_objects(spark, data_dir), ledger, folder + "/run0")
+    return drain_into_archive(spark, topic_log_of(data_dir), archive_objects(spark, data_dir), ledger, folder + "/run0")
 
 
 def topic_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

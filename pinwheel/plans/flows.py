@@ -9,45 +9,40 @@ from pyspark.sql import functions as F
 
 from pinwheel.operators.cleaning import clean_keyed, clean_stream, parse_posts
 from pinwheel.operators.keys import latest_per_key
-from pinwheel.plans.archive import archive_latest, archive_objects, parse_archive
+from pinwheel.plans.archive import archive_new_records, archive_objects, parse_archive
 from pinwheel.plans.ingest import publish_requests
-from pinwheel.plans.streams import STREAM_RECORD, start_serving_stream
+from pinwheel.plans.streams import SERVED_COLUMNS, start_serving_stream
 from pinwheel.plans.topic import latest_per_key_records
 from pinwheel.schema import KEYED_TABLE, RAW_FIELDS, STREAM_COLUMNS, STREAM_TABLE
 from pinwheel.sources.archive import json_objects, read_lines, write_json_lines
-from pinwheel.sources.tables import FileTable, KeyedFileStore, read_table, table_path
-from pinwheel.sources.topic import POST_TOPIC, TopicLog, main_records
+from pinwheel.sources.tables import new_table, read_table, written
+from pinwheel.sources.topic import TopicLog
 from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
-from pinwheel.streaming.writers import finish
-
-SERVED_COLUMNS = ["unique_id", *[c for c in STREAM_COLUMNS if c != "unique_id"]]
-
+from pinwheel.streaming.writers import BatchFn, append_posts, finish, record_table
 
 def serve_topic(
-    spark: SparkSession, log: TopicLog, rows: FileTable, upsert: Callable[[DataFrame], object], folder: str
+    spark: SparkSession,
+    log: TopicLog,
+    append: BatchFn,
+    upsert: Callable[[DataFrame], object],
+    folder: str,
 ) -> None:
     """Bring both serving tables up to date with a topic, each by its own route and with its own progress.
 
-    A stream appends new posts to the relational table ``rows``. The archive run takes the records since its last one,
-    keeps each post's latest as a line of JSON, cleans those files and hands them to ``upsert``, which writes to the keyed
-    table by ``unique_id``. ``folder`` keeps the checkpoints and must be the same in every run.
+    A stream hands cleaned records to ``append``, which writes to the relational table (see ``start_serving_stream``). The
+    archive run takes the records since its last one, keeps each post's latest as a line of JSON, cleans those files and
+    hands them to ``upsert``, which writes to the keyed table by ``unique_id``. ``folder`` keeps the checkpoints and must be
+    the same in every run.
     """
-    rejects = FileTable(spark, folder + "/rejects", STREAM_RECORD).ensure()
-    finish(start_serving_stream(spark, log, rows, rejects, folder + "/serve_checkpoint", starting="earliest"))
-
-    ledger = ProgressLedger(spark, folder + "/archive_progress")
-    reached = ledger.resume("archive", POST_TOPIC)
-    # The end is fixed before reading, so records arriving during the run wait for the next one.
-    ends = log.end_offsets(spark, POST_TOPIC, reached or "earliest")
-    if not ends:
-        return
-    new = main_records(log.read(spark, POST_TOPIC, reached or "earliest", ends), columns=["value"])
-    batch = ledger.next_batch_id("archive")
+    finish(start_serving_stream(spark, log, append, folder + "/serve_checkpoint", starting="earliest"))
     run = run_folder(spark, "archive_run")
-    write_json_lines(archive_latest(new, run), run + "/posts")
-    upsert(clean_keyed(parse_posts(read_lines(spark, run + "/posts"), "body", [])))
-    ledger.commit(new, "archive", POST_TOPIC, batch)
+
+    def load(objects: DataFrame) -> None:
+        write_json_lines(objects, run + "/posts")
+        upsert(clean_keyed(parse_posts(read_lines(spark, run + "/posts"), "body", [])))
+
+    archive_new_records(spark, log, ProgressLedger(spark, folder + "/archive_progress"), run, "archive", deliver=load)
 
 
 def api_to_serving_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +53,9 @@ def api_to_serving_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "ingest_to_serving")
     log = publish_requests(spark, data_dir, folder)
-    rows = FileTable(spark, folder + "/rows", STREAM_TABLE).ensure()
-    store = KeyedFileStore(spark, folder + "/store", KEYED_TABLE, "unique_id").ensure()
-    serve_topic(spark, log, rows, store.load, folder)
+    rows = new_table(spark, "post_rows", STREAM_TABLE, ["unique_id"])
+    store = new_table(spark, "post_store", KEYED_TABLE, ["unique_id"])
+    serve_topic(spark, log, append_posts(rows, record_table(spark, "post_rejects")), store.upsert, folder)
     stored = store.read().select("unique_id", F.lit(True).alias("in_store"))
     return (
         rows.read()
@@ -124,18 +119,19 @@ def insert_lacking(
 def serving_tables_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill both serving tables with the posts they lack, from the topic, the archive or the source table; returns the
     posts that were added, with their origin and where they went."""
-    folder = run_folder(spark, "serving_repair")
-    store = KeyedFileStore(spark, folder + "/store", KEYED_TABLE, "unique_id")
-    store.adopt(table_path(data_dir, "pin_store"))
-    rows = FileTable(spark, folder + "/rows", STREAM_TABLE).ensure()
-    rows.adopt(table_path(data_dir, "pin_rows"), -1)
-    lacking_posts(
-        latest_per_key_records(spark, data_dir),
-        parse_archive(json_objects(archive_objects(spark, data_dir)), ["object_key", "last_modified"]),
-        read_table(spark, data_dir, "pin_source"),
-        store.read(),
-        rows.read(),
-    ).write.mode("errorifexists").parquet(folder + "/lacking")
-    lacking = spark.read.parquet(folder + "/lacking")
-    insert_lacking(lacking, store.load, lambda new: rows.write_batch(new, 0, "repair"))
+    store = new_table(spark, "post_store", KEYED_TABLE, ["unique_id"])
+    store.append(read_table(spark, data_dir, "pin_store"))
+    rows = new_table(spark, "post_rows", STREAM_TABLE, ["unique_id"])
+    rows.append(read_table(spark, data_dir, "pin_rows"))
+    lacking = written(
+        lacking_posts(
+            latest_per_key_records(spark, data_dir),
+            parse_archive(json_objects(archive_objects(spark, data_dir)), ["object_key", "last_modified"]),
+            read_table(spark, data_dir, "pin_source"),
+            store.read(),
+            rows.read(),
+        ),
+        "lacking_posts",
+    )
+    insert_lacking(lacking, store.insert, rows.insert)
     return lacking

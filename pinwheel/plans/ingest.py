@@ -15,6 +15,9 @@ from pinwheel.sources.tables import read_table
 from pinwheel.sources.topic import POST_TOPIC, TopicLog, header, header_value, main_records
 from pinwheel.storage import run_folder
 
+# Topic partitions that published requests are spread over.
+TOPIC_PARTITIONS = 8
+
 VALIDATED_COLUMNS = ["request_id", "accepted", "errors", *RAW_FIELDS]
 
 
@@ -82,9 +85,15 @@ def split_requests(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
     return written.filter("accepted").select(*VALIDATED_COLUMNS)
 
 
-def publish_requests(spark: SparkSession, data_dir: str, folder: str, topic: str = POST_TOPIC) -> TopicLog:
+def publish_requests(
+    spark: SparkSession, data_dir: str, folder: str, topic: str = POST_TOPIC, partitions: int = TOPIC_PARTITIONS
+) -> TopicLog:
     """Validate request bodies, quarantine rejects, and publish accepted records as unkeyed JSON messages in request
-    order to a new topic log in ``folder``."""
+    order to a new topic log in ``folder``.
+
+    A post's requests go to one of ``partitions`` topic partitions, each of which is in request order and has a task of its
+    own to send it. With one partition, the whole topic is in request order.
+    """
     accepted = split_requests(spark, data_dir, folder)
     # Offsets follow request ids from the first accepted one, so the log keeps request order without a global
     # sort; rejected requests leave gaps, as deleted records do in any log.
@@ -93,7 +102,7 @@ def publish_requests(spark: SparkSession, data_dir: str, folder: str, topic: str
         F.lit(None).cast("binary").alias("key"),
         _post_json().alias("value"),
         header("request_id", F.col("request_id")).alias("headers"),
-        F.lit(0).alias("partition"),
+        F.pmod(F.xxhash64("unique_id"), F.lit(partitions)).cast("int").alias("partition"),
         (F.col("request_id") - F.lit(first)).alias("offset"),
     )
     log = TopicLog(location=folder + "/topic")

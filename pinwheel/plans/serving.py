@@ -13,8 +13,7 @@ from pinwheel.plans.ingest import validate_post_bodies
 from pinwheel.plans.topic import current_posts, post_records
 from pinwheel.schema import KEYED_TABLE, KEYED_VALUE_COLUMNS
 from pinwheel.sources.archive import json_objects
-from pinwheel.sources.tables import KeyedFileStore, read_table, table_path
-from pinwheel.storage import run_folder
+from pinwheel.sources.tables import new_table, read_table, written
 
 _KEYED_PAIRS = [(c, c, c) for c in KEYED_VALUE_COLUMNS]
 # Columns the keyed and relational serving tables share, as (keyed name, keyed column, relational column).
@@ -62,9 +61,9 @@ def keyed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_upsert_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each post's latest cleaned record from the topic into the keyed table and read the table back."""
-    store = KeyedFileStore(spark, run_folder(spark, "keyed_store"), KEYED_TABLE, "unique_id")
-    store.adopt(table_path(data_dir, "pin_store"))
-    store.ensure().load(current_posts(spark, data_dir))
+    store = new_table(spark, "post_store", KEYED_TABLE, ["unique_id"])
+    store.append(read_table(spark, data_dir, "pin_store"))
+    store.upsert(written(current_posts(spark, data_dir), "current_posts"))
     return store.read()
 
 

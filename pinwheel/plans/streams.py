@@ -5,12 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pinwheel.functions import encode_json
 from pinwheel.schema import STREAM_COLUMNS, STREAM_TABLE
-from pinwheel.sources.tables import FileTable, read_table, table_path
+from pinwheel.sources.tables import KeyedTable, new_table, read_table
 from pinwheel.sources.topic import (
     CLEAN_TOPIC,
     POST_TOPIC,
@@ -25,88 +24,66 @@ from pinwheel.storage import run_folder
 from pinwheel.streaming.progress import ProgressLedger
 from pinwheel.streaming.writers import (
     BatchFn,
+    append_posts,
+    append_records,
     cleaned_records,
     finish,
-    idempotent_append,
     persisted,
-    plain_append,
+    record_table,
     start,
     with_progress,
 )
 
-STREAM_RECORD = T.StructType([T.StructField("offset", T.LongType(), True), *STREAM_TABLE.fields])
+SERVED_COLUMNS = ["unique_id", *[c for c in STREAM_COLUMNS if c != "unique_id"]]
 
 
 def start_serving_stream(
     spark: SparkSession,
     log: TopicLog,
-    table: FileTable | BatchFn,
-    rejects: FileTable | None,
+    write: BatchFn,
     checkpoint: str,
     topic: str = POST_TOPIC,
     starting: Start = "latest",
-    idempotent: bool = True,
     available_now: bool = True,
     max_offsets_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the serving stream: parse and clean the topic and write each micro-batch to the relational table.
+    """Start the serving stream: parse and clean the topic and hand each micro-batch to ``write``.
 
-    ``idempotent`` appends only keys the table does not hold (latest record of each), with NULL keys sent to
-    ``rejects`` (required in that mode); otherwise every record is appended and ``rejects`` is unused. ``table`` may
-    also be a function of a batch of cleaned records and its number, such as one that calls ``append_jdbc``; it then
-    decides alone what is written. On Kafka, ``max_offsets_per_trigger`` bounds each micro-batch. Returns the running query; the caller decides how long to wait for it.
+    ``write`` gets the cleaned records with their place in the log, and the batch's number. ``append_posts`` adds one row per
+    new post, ``append_records`` every record; a function that calls ``append_jdbc`` serves a database. On Kafka,
+    ``max_offsets_per_trigger`` bounds each micro-batch. Returns the running query; the caller decides how long to wait.
     """
     envelopes = log.read_stream(
         spark, topic, starting, checkpoint=checkpoint, max_offsets_per_trigger=max_offsets_per_trigger
     )
-    records = cleaned_records(envelopes)
-    if callable(table):
-        return start(records.writeStream.foreachBatch(persisted(table)), checkpoint, available_now)
-    if idempotent and rejects is None:
-        raise ValueError("the idempotent mode sends NULL keys to a rejects table; pass one")
-    if idempotent:
-        writer = idempotent_append(table, rejects, checkpoint, in_order=log.is_kafka)
-    else:
-        writer = plain_append(table, checkpoint, in_order=log.is_kafka)
-    return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint, available_now)
-
-
-def _relational_table(spark: SparkSession, data_dir: str, folder: str) -> FileTable:
-    """The relational serving table as the earlier stream load left it (``pin_rows``), as a writable table."""
-    table = FileTable(spark, folder + "/pin_rows", STREAM_TABLE).ensure()
-    table.adopt(table_path(data_dir, "pin_rows"), -1)
-    return table
+    return start(cleaned_records(envelopes, log).writeStream.foreachBatch(persisted(write)), checkpoint, available_now)
 
 
 def stream_clean_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving stream in idempotent mode: stored keys win, each new key gets its latest record; NULL keys are
-    rejected. Returns the final relational table."""
-    folder = run_folder(spark, "serve_stream")
-    table = _relational_table(spark, data_dir, folder)
-    rejects = FileTable(spark, folder + "/rejects", STREAM_RECORD).ensure()
-    query = start_serving_stream(
-        spark, topic_log_of(data_dir), table, rejects, folder + "/checkpoint", starting="earliest"
-    )
-    finish(query)
-    return table.read().select("unique_id", *[c for c in STREAM_COLUMNS if c != "unique_id"])
+    """Serving stream with a key: stored posts win, each new post gets its latest record, and records without an id are
+    rejected. Starts from the table as an earlier load left it and returns its final rows."""
+    table = new_table(spark, "post_rows", STREAM_TABLE, ["unique_id"])
+    table.append(read_table(spark, data_dir, "pin_rows"))
+    writer = append_posts(table, record_table(spark, "post_rejects"))
+    checkpoint = run_folder(spark, "serve_stream")
+    finish(start_serving_stream(spark, topic_log_of(data_dir), writer, checkpoint, starting="earliest"))
+    return table.read().select(*SERVED_COLUMNS)
 
 
 def stream_plain_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving stream without a key: every cleaned record is appended. Returns the final table."""
-    folder = run_folder(spark, "plain_stream")
-    table = _relational_table(spark, data_dir, folder)
-    query = start_serving_stream(
-        spark, topic_log_of(data_dir), table, None, folder + "/checkpoint", starting="earliest", idempotent=False
-    )
-    finish(query)
-    return table.read().select("unique_id", *[c for c in STREAM_COLUMNS if c != "unique_id"])
+    """Serving stream without a key: every cleaned record is added to the rows that an earlier load left. Returns all rows."""
+    table = record_table(spark, "plain_rows")
+    checkpoint = run_folder(spark, "plain_stream")
+    finish(start_serving_stream(spark, topic_log_of(data_dir), append_records(table), checkpoint, starting="earliest"))
+    earlier = read_table(spark, data_dir, "pin_rows")
+    return earlier.select(*SERVED_COLUMNS).unionByName(table.read().select(*SERVED_COLUMNS))
 
 
 def resume_stream(
     spark: SparkSession,
     log: TopicLog,
     ledger: ProgressLedger,
-    out: FileTable,
+    out: KeyedTable,
     checkpoint: str,
     query_name: str,
     topic: str = POST_TOPIC,
@@ -114,18 +91,17 @@ def resume_stream(
     """Restart a query from the progress it committed to ``ledger``: only records at or after its committed end
     offsets are read, each once, and every batch commits its offsets back to the ledger."""
     resume = ledger.resume(query_name, topic)
-    records = cleaned_records(log.read_stream(spark, topic, resume or "earliest", checkpoint=checkpoint))
-    writer = with_progress(plain_append(out, checkpoint, in_order=log.is_kafka), ledger, query_name, topic)
-    return start(records.writeStream.foreachBatch(persisted(writer)), checkpoint)
+    writer = with_progress(append_records(out), ledger, query_name, topic)
+    return start_serving_stream(spark, log, writer, checkpoint, topic, resume or "earliest")
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str, query_name: str = "serve_stream") -> DataFrame:
     """Restart the serving stream after a stop; returns the cleaned records the restarted query processed."""
     folder = run_folder(spark, "restart")
     ledger = ProgressLedger(spark, folder + "/progress").seed(read_table(spark, data_dir, "stream_checkpoints"))
-    out = FileTable(spark, folder + "/processed", STREAM_RECORD).ensure()
+    out = record_table(spark, "resumed")
     finish(resume_stream(spark, topic_log_of(data_dir), ledger, out, folder + "/checkpoint", query_name))
-    return out.read()
+    return out.read().select("offset", *STREAM_COLUMNS)
 
 
 def stream_republish_keyed(spark: SparkSession, data_dir: str, out_topic: str = CLEAN_TOPIC) -> DataFrame:
@@ -159,15 +135,9 @@ def stream_republish_keyed(spark: SparkSession, data_dir: str, out_topic: str =
 def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first run with no checkpoint starts at the end of the topic, skipping what is already there; missing
     offsets do not stop it. Returns the records it processed."""
-    folder = run_folder(spark, "start_latest")
-    out = FileTable(spark, folder + "/processed", STREAM_RECORD).ensure()
-    records = cleaned_records(
-        topic_log_of(data_dir).read_stream(spark, POST_TOPIC, "latest", checkpoint=folder + "/checkpoint")
-    )
-    query = start(
-        records.writeStream.foreachBatch(persisted(plain_append(out, folder + "/checkpoint"))), folder + "/checkpoint"
-    )
-    finish(query)
+    out = record_table(spark, "from_latest")
+    checkpoint = run_folder(spark, "start_latest")
+    finish(start_serving_stream(spark, topic_log_of(data_dir), append_records(out), checkpoint, starting="latest"))
     return out.read().select("offset", "unique_id", "number_of_tags")
 
 
@@ -202,7 +172,8 @@ def topic_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded replay of the post topic from its first offset to the end fixed at start, values as text."""
     log = topic_log_of(data_dir)
-    records = main_records(log.read(spark, POST_TOPIC, "earliest"), POST_TOPIC, ["timestamp", "value"])
+    replayed = log.read(spark, POST_TOPIC, "earliest", log.end_offsets(spark, POST_TOPIC))
+    records = main_records(replayed, POST_TOPIC, ["timestamp", "value"])
     return records.select(
         "offset", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("value_text")
     )

@@ -84,6 +84,15 @@ STREAM_TABLE = T.StructType(
     ]
 )
 
+# Where a record came from: the log and topic it was read from, and its place there.
+POSITION = T.StructType(
+    [
+        T.StructField("source", T.StringType(), False),
+        T.StructField("partition", T.IntegerType(), False),
+        T.StructField("offset", T.LongType(), False),
+    ]
+)
+
 # Spark's Kafka source schema with headers included.
 TOPIC_ENVELOPE = T.StructType(
     [

@@ -1,21 +1,24 @@
-"""Tables: reading a folder of Parquet tables, the relational source table, and the two serving tables.
+"""Tables: reading a folder of Parquet tables, the relational source table, and the serving tables.
 
-The serving tables live in external systems (a relational database and a keyed store). Their Spark connectors are
-reached through ``format``/``options`` arguments; ``FileTable`` is a Parquet-folder table with the same write
-semantics, used where no such system is present.
+Serving tables may live in external systems (a relational database, a keyed store), which ``append_jdbc`` and
+``write_keyed_store`` write to. ``KeyedTable`` is a serving table kept by Spark itself.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from pinwheel.operators.merge import insert_new, upsert
 from pinwheel.schema import conform
+from pinwheel.storage import run_folder
+
+# Parts of a serving table by default. A load rewrites whole parts, so a large table wants more of them: enough for a part
+# to hold about a gigabyte.
+PARTS = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,194 +71,101 @@ def write_keyed_store(df: DataFrame, fmt: str, options: Mapping[str, str]) -> No
     df.write.format(fmt).mode("append").options(**options).save()
 
 
-class FileTable:
-    """A table kept as a Parquet folder, standing in for a relational serving table.
-
-    Each batch goes to ``<path>/batch=<id>/attempt=<uuid>/`` and is then committed by a row in ``<path>/_commits``;
-    readers see only committed attempts, the first one of each batch. A batch is known by its writer and its number:
-    streams count their batches from 0 with every new checkpoint, so the checkpoint names the writer. A batch that is
-    written again after its commit (as a restarted stream does) is skipped, and an attempt that died before its commit
-    is never read, so nothing has to be deleted to keep the table exact. ``adopt`` commits an existing Parquet table
-    as a batch without copying it.
+class KeyedTable:
+    """A Spark table with a key, partitioned by that key into the column ``part``.
 
-    The table has one writer at a time. The writer keeps the ledger it read (one row per batch) and the commits it
-    made, so it does not list the ledger again for every batch.
+    A write looks up stored keys only in the parts that its rows fall in, and both kinds of writes may be repeated: what
+    was written before is found again by its key. ``part`` gives a row's part as text; by default the key's hash is spread
+    over ``PARTS`` parts. Keys aren't null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        schema: T.StructType,
+        key: Sequence[str],
+        part: Column | None = None,
+    ):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.name = name
+        self.location = location
         self.schema = schema
-        self._ledger: dict[tuple[str, int], tuple[str, dict[int, int]]] | None = None
-
-    def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _COMMITS)
-
-    def _committed(self) -> dict[tuple[str, int], tuple[str, dict[int, int]]]:
-        """{(writer, batch): (location, ends)} of first committed attempts; one row per batch reaches the driver."""
-        if self._ledger is None:
-            first = self._commits().groupBy("writer", "batch").agg(
-                F.min_by(F.struct("location", "ends"), "attempt").alias("kept")
+        self.key = list(key)
+        self.part = F.pmod(F.xxhash64(*self.key), F.lit(PARTS)).cast("string") if part is None else part
+
+    def ensure(self) -> KeyedTable:
+        """Create the table at its location unless the catalog has it; its schema and rows are then left as they are."""
+        if not self.spark.catalog.tableExists(self.name):
+            location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, part STRING) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (part) LOCATION '{location}'"
             )
-            self._ledger = {
-                (r["writer"], int(r["batch"])): (r["kept"]["location"], r["kept"]["ends"] or {}) for r in first.collect()
-            }
-        return self._ledger
-
-    def _commit(self, writer: str, batch_id: int, attempt: str, location: str, ends: dict[int, int]) -> None:
-        row = (writer, batch_id, attempt, location, ends)
-        self.spark.createDataFrame([row], _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-        self._committed().setdefault((writer, batch_id), (location, ends))
-
-    def ensure(self) -> FileTable:
-        """Create the table with its schema if absent; otherwise leave it as it is."""
-        self.spark.createDataFrame([], _COMMITS).coalesce(1).write.mode("ignore").parquet(f"{self.path}/_commits")
+            # An empty write makes the folder, if it is new. Rows that another session's catalog knew are still there.
+            self.append(self.spark.createDataFrame([], self.schema))
+            self.spark.catalog.recoverPartitions(self.name)
         return self
 
-    def committed(self, batch_id: int, writer: str = "") -> bool:
-        return (writer, batch_id) in self._committed()
-
-    def ends(self, writer: str) -> dict[int, int]:
-        """{partition: next offset} that the writer's committed batches have reached."""
-        reached: dict[int, int] = {}
-        for (name, _), (_, ends) in self._committed().items():
-            if name == writer:
-                reached |= {p: max(end, reached.get(p, 0)) for p, end in ends.items()}
-        return reached
-
-    def adopt(self, location: str, batch_id: int) -> bool:
-        """Commit the Parquet table at ``location`` as batch ``batch_id`` (for example the rows an earlier load
-        left), without copying it; False if that batch was already committed."""
-        if self.committed(batch_id):
-            return False
-        self._commit("", batch_id, "adopted", location, {})
-        return True
-
-    def write_batch(
-        self, df: DataFrame, batch_id: int, writer: str = "", ends: dict[int, int] | None = None
-    ) -> bool:
-        """Append ``df`` (conformed to the schema) as the writer's batch ``batch_id``; False if it was committed before.
-
-        ``ends`` are the offsets of a topic's partitions that the batch reaches (see ``ends``).
-        """
-        if self.committed(batch_id, writer):
-            return False
-        attempt = uuid.uuid4().hex
-        location = f"{self.path}/batch={batch_id}/attempt={attempt}"
-        conform(df, self.schema).write.mode("errorifexists").parquet(location)
-        self._commit(writer, batch_id, attempt, location, ends or {})
-        return True
+    def _stored(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def read(self) -> DataFrame:
-        """The committed rows.
+        """All rows, without their part."""
+        return self._stored().select(*self.schema.fieldNames())
 
-        The committed folders are resolved from the ledger and read directly: no join, and no shuffle of the
-        table's rows.
-        """
-        paths = [location for _, (location, _) in sorted(self._committed().items())]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-_COMMITS = T.StructType(
-    [
-        T.StructField("writer", T.StringType(), False),
-        T.StructField("batch", T.LongType(), False),
-        T.StructField("attempt", T.StringType(), False),
-        T.StructField("location", T.StringType(), False),
-        T.StructField("ends", T.MapType(T.IntegerType(), T.LongType()), True),
-    ]
-)
-
-
-class KeyedFileStore:
-    """A keyed table kept as Parquet versions ``<path>/version=<n>/``, standing in for a keyed store.
-
-    A load writes the upserted table as the next version and then commits it in ``<path>/_versions``; earlier
-    versions are never touched, so a failed load leaves the previous version current, and a repeated load of the
-    same rows gives an identical table. ``adopt`` makes an existing Parquet table the current version without
-    copying it.
-    """
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn("part", self.part)
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self._newest: tuple[int, str] | None = None
+    def _write(self, placed: DataFrame, mode: str) -> None:
+        # Spark inserts by position, and joins move their keys to the front.
+        ordered = placed.select(*self.schema.fieldNames(), "part")
+        ordered.hint("rebalance", "part").write.mode(mode).insertInto(self.name)
 
-    def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_VERSIONS).parquet(f"{self.path}/_versions")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _VERSIONS)
+    def alike(self, placed: DataFrame) -> DataFrame | None:
+        """The stored rows in the parts that the rows ``placed`` fall in, or None without any such row.
 
-    def _current(self) -> tuple[int, str] | None:
-        """(version, location) of the newest committed version, or None; unfinished writes are never committed.
-
-        The store has one writer at a time, which remembers the newest version it read or committed.
+        The names of these parts come to the driver.
         """
-        if self._newest is None:
-            row = self._ledger().orderBy(F.col("version").desc()).first()
-            if row is not None:
-                self._newest = (int(row["version"]), row["location"])
-        return self._newest
-
-    def current_version(self) -> int | None:
-        row = self._current()
-        return None if row is None else row[0]
-
-    def _commit(self, version: int, location: str) -> None:
-        self.spark.createDataFrame([(version, location)], _VERSIONS).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/_versions"
-        )
-        self._newest = (version, location)
+        parts = [row["part"] for row in placed.select("part").distinct().collect()]
+        return self._stored().filter(F.col("part").isin(parts)) if parts else None
 
-    def _write(self, table: DataFrame, version: int) -> None:
-        location = f"{self.path}/version={version}"
-        table.write.mode("errorifexists").parquet(location)
-        self._commit(version, location)
+    def upsert(self, rows: DataFrame) -> None:
+        """Write ``rows``, one per key: they replace stored rows of the same key, and all others stay.
 
-    def ensure(self) -> KeyedFileStore:
-        """Create the table, empty and with its schema, if it does not exist; otherwise leave it."""
-        if self._current() is None:
-            self._write(self.spark.createDataFrame([], self.schema).coalesce(1), 0)
-        return self
-
-    def adopt(self, location: str) -> int:
-        """Make the Parquet table at ``location`` the next version, without copying it; returns its number."""
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        self._commit(version, location)
-        return version
-
-    def read(self) -> DataFrame:
-        row = self._current()
-        if row is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(row[1])
-
-    def load(self, rows: DataFrame) -> int:
-        """Upsert ``rows`` (one per key, conformed to the schema) by key as a new version; returns its number.
-
-        The rows are written once before the merge, which reads them twice and would otherwise compute them twice.
+        Only the parts that the rows fall in are written again. Spark replaces these when all their rows are ready. ``rows``
+        are read twice, so costly ones are better written first (``written``).
         """
-        from pinwheel.operators.merge import upsert
-
-        current = self.current_version()
-        loaded = f"{self.path}/loads/{uuid.uuid4().hex}"
-        conform(rows, self.schema).write.mode("errorifexists").parquet(loaded)
-        new = self.spark.read.schema(self.schema).parquet(loaded)
-        table = new if current is None else upsert(self.read(), new, self.key)
-        version = 0 if current is None else current + 1
-        self._write(table, version)
-        return version
-
-
-_VERSIONS = T.StructType(
-    [T.StructField("version", T.LongType(), False), T.StructField("location", T.StringType(), False)]
-)
+        placed = self._placed(rows)
+        stored = self.alike(placed)
+        if stored is not None:
+            self._write(upsert(stored, placed, self.key), "overwrite")
+
+    def insert(self, rows: DataFrame) -> None:
+        """Append those of ``rows``, one per key, whose key the table doesn't hold. ``rows`` are read twice."""
+        placed = self._placed(rows)
+        stored = self.alike(placed)
+        if stored is not None:
+            self._write(insert_new(stored, placed, self.key), "append")
+
+    def append(self, rows: DataFrame) -> None:
+        """Append ``rows`` without looking for their keys, as a first load into an empty table may do."""
+        self._write(self._placed(rows), "append")
+
+
+def new_table(
+    spark: SparkSession, job: str, schema: T.StructType, key: Sequence[str], part: Column | None = None
+) -> KeyedTable:
+    """An empty table of its own for one run of ``job``, in a new run folder."""
+    location = run_folder(spark, job)
+    return KeyedTable(spark, location.rsplit("/", 1)[-1].replace("-", "_"), location, schema, key, part).ensure()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a new run folder, and read from there."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

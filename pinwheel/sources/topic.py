@@ -26,6 +26,15 @@ Start = str | Mapping[int, int]
 """A start position: 'earliest', 'latest', or the first offset to read for each partition."""
 
 
+# How Kafka's offset options spell a partition's first retained record.
+EARLIEST = -2
+
+
+def kafka_offsets(topic: str, offsets: Mapping[int, int]) -> str:
+    """Offsets by partition in the JSON form of Kafka's source."""
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+
+
 @dataclass(frozen=True)
 class TopicLog:
     """Where a topic lives: Kafka bootstrap servers (``format="kafka"``), or a folder of envelope files.
@@ -43,22 +52,44 @@ class TopicLog:
         return self.format == "kafka"
 
     # -- Kafka -----------------------------------------------------------------------------------------------
-    def _kafka(self, reader, topic: str):
+    def _kafka(self, reader, topic: str, records: Mapping[str, str] | None = None):
         reader = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", self.location)
-            .option("subscribe", topic)
             .option("includeHeaders", "true")
         )
-        for k, v in self.options.items():
+        for k, v in {**(records or {"subscribe": topic}), **self.options}.items():
             reader = reader.option(k, v)
         return reader
 
-    @staticmethod
-    def _kafka_start(topic: str, start: Start) -> str:
+    def _kafka_start(self, spark: SparkSession, topic: str, start: Start) -> str:
+        """The start as Kafka's source takes it, which wants an offset for every partition that the topic has."""
         if isinstance(start, str):
             return start
-        return json.dumps({topic: {str(p): int(o) for p, o in start.items()}})
+        return kafka_offsets(topic, {p: start.get(p, EARLIEST) for p in {*self._kafka_ends(spark, topic), *start}})
+
+    def _kafka_ends(self, spark: SparkSession, topic: str) -> dict[int, int]:
+        """Next offset of each partition, as the broker tells it; no record is read.
+
+        Asks through the Kafka client that Spark's Kafka source brings along.
+        """
+        kafka, java = spark._jvm.org.apache.kafka, spark._jvm.java.util
+        settings = java.Properties()
+        settings.put("bootstrap.servers", self.location)
+        for name in ("key.deserializer", "value.deserializer"):
+            settings.put(name, "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+        for name, value in self.options.items():
+            if name.startswith("kafka."):
+                settings.put(name.removeprefix("kafka."), value)
+        consumer = kafka.clients.consumer.KafkaConsumer(settings)
+        try:
+            partitions = java.ArrayList()
+            for info in consumer.partitionsFor(topic):
+                partitions.add(kafka.common.TopicPartition(topic, info.partition()))
+            ends = consumer.endOffsets(partitions)
+            return {p.partition(): int(ends.get(p)) for p in partitions}
+        finally:
+            consumer.close()
 
     # -- files -----------------------------------------------------------------------------------------------
     def _files(self, reader):
@@ -98,12 +129,22 @@ class TopicLog:
         Without ``ends`` the read goes to the end of the log, which every action on the result may find further on. With
         the ``end_offsets`` of a moment, every action gets the same records.
         """
+        if self.is_kafka and ends is not None:
+            # Only the partitions that have an end are read, so that one added since then needs none.
+            begin = {p: EARLIEST if start == "earliest" else end if start == "latest" else start.get(p, EARLIEST)
+                     for p, end in ends.items()}
+            return (
+                self._kafka(spark.read, topic, {"assign": json.dumps({topic: sorted(ends)})})
+                .option("startingOffsets", kafka_offsets(topic, begin))
+                .option("endingOffsets", kafka_offsets(topic, ends))
+                .load()
+            )
         if ends is not None:
             return self.read(spark, topic, start).filter(self._before(ends))
         if self.is_kafka:
             return (
                 self._kafka(spark.read, topic)
-                .option("startingOffsets", self._kafka_start(topic, start))
+                .option("startingOffsets", self._kafka_start(spark, topic, start))
                 .option("endingOffsets", "latest")
                 .load()
             )
@@ -115,8 +156,14 @@ class TopicLog:
         return df.filter(self._from(start))
 
     def end_offsets(self, spark: SparkSession, topic: str, start: Start = "earliest") -> dict[int, int]:
-        """Next offset to be written in each partition that has records from ``start`` on (one small row per partition
-        reaches the driver)."""
+        """Next offset to be written in each partition that has records from ``start`` on.
+
+        A broker knows these numbers. Of files, only the partition and offset columns are read.
+        """
+        if self.is_kafka:
+            since = {} if isinstance(start, str) else start
+            ends = self._kafka_ends(spark, topic)
+            return {} if start == "latest" else {p: end for p, end in ends.items() if end > since.get(p, 0)}
         rows = (
             self.read(spark, topic, start)
             .groupBy("partition")
@@ -142,7 +189,7 @@ class TopicLog:
         if self.is_kafka:
             reader = (
                 self._kafka(spark.readStream, topic)
-                .option("startingOffsets", self._kafka_start(topic, start))
+                .option("startingOffsets", self._kafka_start(spark, topic, start))
                 .option("failOnDataLoss", str(fail_on_data_loss).lower())
             )
             if max_offsets_per_trigger:

@@ -1,8 +1,7 @@
 """Micro-batch writers for ``foreachBatch`` and helpers that start and finish stream queries.
 
 ``foreachBatch`` delivers each micro-batch at least once: after a failure the last batch runs again with the same
-id and the same records. Every writer here is exact under that replay, through ``FileTable``'s per-batch commits
-or a ``ProgressLedger`` row written only after the data.
+records. The writers here add nothing that is already there, so a repeated batch changes nothing.
 """
 
 from __future__ import annotations
@@ -10,68 +9,41 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from pinwheel.operators.cleaning import clean_stream, parse_messages
 from pinwheel.operators.keys import latest_per_key
-from pinwheel.operators.merge import insert_new
-from pinwheel.sources.tables import FileTable
+from pinwheel.schema import POSITION, STREAM_TABLE
+from pinwheel.sources.tables import KeyedTable, new_table
+from pinwheel.sources.topic import TopicLog
 from pinwheel.streaming.progress import ProgressLedger
 
 BatchFn = Callable[[DataFrame, int], None]
-TopicBatchFn = Callable[[DataFrame, int, dict[int, int]], None]
 
-_POSITIONS = "writer string, batch long, partition int, offset long"
+# 2^24 offsets of one topic partition share a part of a record table. A micro-batch looks up its own blocks only.
+BLOCK_BITS = 24
 
 
-def cleaned_records(envelopes: DataFrame) -> DataFrame:
+def cleaned_records(envelopes: DataFrame, log: TopicLog | None = None) -> DataFrame:
     """Envelope rows (stream or batch) parsed and cleaned into the 13-column shape, with partition and offset.
 
-    Nothing is removed, so a stream keeps no state. ``once`` leaves out redelivered copies when a batch is written.
+    With the ``log`` they were read from, ``source`` names it and the topic. Nothing is removed, so a stream keeps no state.
     """
     keep = ["partition", "offset"]
+    if log is not None:
+        envelopes = envelopes.withColumn("source", F.concat(F.lit(log.location + "/"), "topic"))
+        keep = ["source", *keep]
     return clean_stream(parse_messages(envelopes, keep=keep), keep=keep)
 
 
-def once(fn: TopicBatchFn, table: FileTable, writer: str, in_order: bool = False) -> BatchFn:
-    """Wrap a writer to ``table`` so that it gets every offset once, and nothing for a batch that was committed.
-
-    Copies within a batch are removed there. Where the log delivers each partition in the order of its offsets
-    (``in_order``, as Kafka does), copies of earlier batches' records lie below the offsets that the writer's commits have
-    reached, one number per topic partition. Files may arrive in any order, so their copies are found among the offsets of
-    earlier batches, kept in ``<table>/_positions``. ``fn`` gets the ends of the new batch to commit with its rows.
-    """
-    positions = f"{table.path}/_positions"
-
-    def unseen(new: DataFrame, batch_id: int) -> DataFrame:
-        # A batch that failed before its commit has left its offsets, so it is told apart by its number when it runs again.
-        own = new.select(F.lit(writer).alias("writer"), F.lit(batch_id).cast("long").alias("batch"), "partition", "offset")
-        try:
-            kept = table.spark.read.schema(_POSITIONS).parquet(positions)
-            earlier = kept.filter((F.col("writer") == writer) & (F.col("batch") < batch_id)).select("partition", "offset")
-            new = new.join(earlier, ["partition", "offset"], "left_anti")
-        except AnalysisException:
-            pass
-        own.write.mode("append").parquet(positions)
-        return new
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id, writer):
-            return
-        reached = table.ends(writer)
-        new = batch.dropDuplicates(["partition", "offset"])
-        if in_order:
-            for partition, end in reached.items():
-                new = new.filter((F.col("partition") != partition) | (F.col("offset") >= end))
-        else:
-            new = unseen(new, batch_id)
-        ends = batch.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
-        fn(new, batch_id, {r["partition"]: max(r["end"], reached.get(r["partition"], 0)) for r in ends})
-
-    return run
+def record_table(spark: SparkSession, job: str) -> KeyedTable:
+    """A new table of cleaned records that tells them apart by their place in the log, and is partitioned by it."""
+    schema = T.StructType([*POSITION.fields, *STREAM_TABLE.fields])
+    block = F.concat_ws("-", F.hex(F.xxhash64("source")), "partition", F.shiftright("offset", BLOCK_BITS))
+    return new_table(spark, job, schema, POSITION.fieldNames(), block)
 
 
 def with_progress(fn: BatchFn, ledger: ProgressLedger | None, query_name: str, topic: str) -> BatchFn:
@@ -100,33 +72,27 @@ def persisted(fn: BatchFn) -> BatchFn:
     return run
 
 
-def idempotent_append(
-    table: FileTable,
-    rejects: FileTable,
-    writer: str,
-    key: str = "unique_id",
-    order: str = "offset",
-    in_order: bool = False,
-) -> BatchFn:
-    """Writer that appends, per new key, the batch's record with the highest ``order``; keys the table already
-    holds are left alone (a stored row wins) and NULL keys go to ``rejects``. Delivering a batch again adds nothing.
-    """
+def append_records(table: KeyedTable) -> BatchFn:
+    """Writer that appends every record to a ``record_table``, each once however often it is delivered."""
 
-    def run(batch: DataFrame, batch_id: int, ends: dict[int, int]) -> None:
-        rejects.write_batch(batch.filter(F.col(key).isNull()), batch_id, writer)
-        latest = latest_per_key(batch, key, order).filter(F.col(key).isNotNull())
-        table.write_batch(insert_new(table.read(), latest, key), batch_id, writer, ends)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        table.insert(batch.dropDuplicates(POSITION.fieldNames()))
 
-    return once(run, table, writer, in_order)
+    return run
 
 
-def plain_append(table: FileTable, writer: str, in_order: bool = False) -> BatchFn:
-    """Writer that appends every record of the batch, as a table without a primary key would take them."""
+def append_posts(table: KeyedTable, rejects: KeyedTable, key: str = "unique_id", order: str = "offset") -> BatchFn:
+    """Writer that appends, per new key, the batch's record with the highest ``order``.
 
-    def run(batch: DataFrame, batch_id: int, ends: dict[int, int]) -> None:
-        table.write_batch(batch, batch_id, writer, ends)
+    Keys that the table holds are left alone (a stored row wins), and records without a key go to the ``record_table``
+    ``rejects``.
+    """
 
-    return once(run, table, writer, in_order)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        append_records(rejects)(batch.filter(F.col(key).isNull()), batch_id)
+        table.insert(latest_per_key(batch.filter(F.col(key).isNotNull()), key, order))
+
+    return run
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pinwheel.operators.versions import block_runs, join_runs
 from pinwheel.plans import archive, flows, ingest
-from pinwheel.schema import KEYED_TABLE, RAW_FIELDS, STREAM_COLUMNS, STREAM_TABLE, TOPIC_ENVELOPE
-from pinwheel.sources.tables import FileTable
+from pinwheel.schema import KEYED_TABLE, RAW_FIELDS, STREAM_COLUMNS, TOPIC_ENVELOPE
 from pinwheel.sources.topic import POST_TOPIC, TopicLog
+from pinwheel.streaming.writers import append_records, record_table
 
 NOON = datetime.datetime(2026, 2, 1, 12, tzinfo=datetime.timezone.utc)
 
@@ -136,7 +136,7 @@ def test_records_that_arrive_during_a_run_wait_for_the_next(spark):
 
     folder = tempfile.mkdtemp(prefix="pinwheel-late-")
     log = GrowingLog(folder + "/topic")
-    rows = FileTable(spark, folder + "/rows", STREAM_TABLE).ensure()
+    rows = append_records(record_table(spark, "late_rows"))
     runs = []
 
     def publish(uid, partition, offset):
