@@ -59,32 +59,43 @@ def fold_events(events: DataFrame) -> DataFrame:
     message that the event is about), ``role`` and ``text``. Events are grouped by message, so a long conversation is
     folded by many tasks. A message's text is that of its last ``message``, ``edit`` or ``regenerate`` event and of
     the deltas after it; its role is the last one that an event names. Deltas without any start are kept as they
-    are. Other kinds are ignored, null texts are empty, and events that share a ``seq`` are taken by kind and text.
+    are. A withdrawn message comes back only with a new ``message`` event, and then nothing before it counts. Other kinds
+    are ignored, null texts are empty, and events that share a ``seq`` are taken by kind and text.
     """
     known = events.filter(F.col("kind").isin("message", "delta", "edit", "regenerate"))
-    folded = known.groupBy("conversation", "message").agg(
+    grouped = known.groupBy("conversation", "message").agg(
         F.array_sort(
-            F.collect_list(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text")))
-        ).alias("_events"),
-        F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).getField("role").alias("role"),
-        F.min("seq").alias("_born"),
-        F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).alias("_renewed"),
+            F.collect_list(F.struct("seq", "kind", F.coalesce("text", F.lit("")).alias("text"), "role"))
+        ).alias("events"),
+        F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).alias("renewed"),
     )
-    starts = F.transform("_events", lambda e, i: F.when(e["kind"] != "delta", i + 1).otherwise(1))
-    last = folded.withColumn("_from", F.array_max(starts))
-    text = F.array_join(F.slice("_events", F.col("_from"), F.size("_events")).getField("text"), "")
     earlier = Window.partitionBy("conversation").orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        last.withColumn("text", text)
-        .withColumn("_cut", F.max("_renewed").over(earlier))
-        .filter(F.col("_cut").isNull() | (F.col("_born") > F.col("_cut")))
-        .select("conversation", "message", F.coalesce("role", F.lit("")).alias("role"), "text")
+    cut = grouped.withColumn("cut", F.max("renewed").over(earlier))
+
+    # Where a message was withdrawn, its events count from the first new one on.
+    again = F.array_position(
+        F.transform("events", lambda e: (e["kind"] == "message") & (e["seq"] > F.col("cut"))), F.lit(True)
+    ).cast("int")
+    begin = F.when(F.col("cut").isNull(), 1).otherwise(again)
+    live = cut.withColumn("begin", begin).filter("begin > 0")
+    live = live.withColumn("events", F.slice("events", F.col("begin"), F.size("events")))
+    starts = F.transform("events", lambda e, i: F.when(e["kind"] != "delta", i + 1).otherwise(1))
+    text = F.slice("events", F.array_max(starts), F.size("events")).getField("text")
+    roles = F.array_compact(F.col("events").getField("role"))
+    return live.select(
+        "conversation",
+        "message",
+        F.coalesce(F.get(roles, F.size(roles) - 1), F.lit("")).alias("role"),
+        F.array_join(text, "").alias("text"),
     )
 
 
 def render(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
     """One row per conversation: ``conversation``, ``messages`` (their count) and ``segments``.
 
+    ``messages`` is what ``fold_events`` gives. Messages that share a place follow one another by role and text; an empty
+    table gives no rows.
+
     The segments, end to end, are the training text (``rendered_text``). Each is a struct of ``text`` and ``loss``;
     ``loss`` is true for the texts of ``learned_role`` and false for everything else, the template included. A
     conversation is one training example and so becomes one row, however long it is.

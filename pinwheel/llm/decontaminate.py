@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pinwheel.llm.tables import settled, without
+from pinwheel.llm.tables import column, settled, whole_row
 from pinwheel.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -146,15 +146,18 @@ def find_test_passages(df: DataFrame, windows: DataFrame, text: str = "text") ->
     spark = df.sparkSession
     windows = settled(windows, "windows")
     passes = max(1, -(-windows.count() // WINDOWS_PER_PASS))
-    rest = without(df, "n_words", "n_hit", "passages", "items").columns
-    rows = df.select(*rest, F.col(text).alias("_text"), F.lit(None).cast(FOUND).alias("_found"))
+    rows = df.select(
+        whole_row(df, "n_words", "n_hit", "passages", "items"),
+        column(text).alias("text"),
+        F.lit(None).cast(FOUND).alias("found"),
+    )
     for k in range(passes):
         chosen = windows.filter(F.pmod(F.xxhash64("window"), F.lit(passes)) == k)
         sent = spark.sparkContext.broadcast([(r["window"], r["items"]) for r in chosen.toLocalIterator()])
-        rows = rows.withColumn("_found", _search(sent, uuid.uuid4().hex, k > 0)(F.col("_text"), F.col("_found")))
+        rows = rows.withColumn("found", _search(sent, uuid.uuid4().hex, k > 0)(F.col("text"), F.col("found")))
         if k + 1 < passes:
             rows = settled(rows, "passages")
-    return rows.select(*rest, "_found.*")
+    return rows.select("row.*", "found.*")
 
 
 def _search(sent, key: str, again: bool):

@@ -78,7 +78,8 @@ def find_licenses(df: DataFrame, digests: DataFrame, row_id: str = "doc_id", tex
     """Known licences in the texts of ``df``: ``row_id``, ``license``, ``whole`` and ``matches``.
 
     ``whole`` is true where the entire text is the licence, and false where lines of it are; ``matches`` counts those
-    lines. Texts without a known licence have no row. Rows with the same id are reported together.
+    lines. Texts without a known licence have no row, as have null and empty ones. Rows with the same id are reported
+    together. An empty table gives no rows.
     """
     lines = df.select(F.col(row_id).alias("id"), canonical_lines(F.col(text)).alias("lines"))
     whole = F.struct(F.lit(True).alias("whole"), whole_digest(F.col("lines")).alias("digest"))
@@ -91,4 +92,5 @@ def find_licenses(df: DataFrame, digests: DataFrame, row_id: str = "doc_id", tex
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences and licence notices in every document."""
     known = license_digests(spark.createDataFrame(KNOWN, "license string, text string"))
-    return find_licenses(read_table(spark, data_dir, "documents"), known)
+    # The known texts are a fixed list of some thousand digests.
+    return find_licenses(read_table(spark, data_dir, "documents"), F.broadcast(known))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinwheel.llm.tables import settled, without
+from pinwheel.llm.tables import column, settled, whole_row
 from pinwheel.llm.tokenizing import crc32_of, text_encoder
 from pinwheel.sources.tables import read_table
 
@@ -129,16 +129,19 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
     Pieces of one length are numbered by their order within a partition and the counts of the partitions before, so a
     length that very many pieces share isn't gathered in one task.
     """
-    rest = without(pieces, "sequence_id", "offset")
-    rows = rest.withColumn("_length", F.col(length).cast("bigint"))
-    rows = rows.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    rows = pieces.select(
+        whole_row(pieces, "sequence_id", "offset"),
+        column(length).cast("bigint").alias("length"),
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("number"),
+    )
     rows = settled(rows, "pieces")
-    counts = settled(rows.groupBy("_length", "_part").agg(F.count(F.lit(1)).alias("_n")), "lengths")
-    wrong = counts.filter(F.col("_length").isNull() | ~F.col("_length").between(1, capacity)).first()
+    counts = settled(rows.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "lengths")
+    wrong = counts.filter(F.col("length").isNull() | ~F.col("length").between(1, capacity)).first()
     if wrong:
-        raise ValueError(f"a piece has {wrong['_length']} tokens; a sequence holds 1 to {capacity}")
+        raise ValueError(f"a piece has {wrong['length']} tokens; a sequence holds 1 to {capacity}")
     # At most one row for each length.
-    histogram = {r["_length"]: r["n"] for r in counts.groupBy("_length").agg(F.sum("_n").alias("n")).collect()}
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = _lookup(packing_plan(histogram, capacity))
 
     @F.arrow_udf("struct<sequence_id bigint, offset bigint>")
@@ -150,12 +153,12 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
         places = [pa.array(table["sequence"][at] + turn), pa.array(table["offset"][at] + copy * size)]
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
-    before = Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_length", "_part").orderBy("_row")
-    ranked = rows.withColumn("_rank", F.row_number().over(within) - 1).join(starts, ["_length", "_part"])
-    placed = ranked.withColumn("_place", place(F.col("_length"), F.col("_start") + F.col("_rank")))
-    return placed.select(*rest.columns, "_place.*")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("length", "part").orderBy("number")
+    ranked = rows.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["length", "part"])
+    placed = ranked.withColumn("place", place(F.col("length"), F.col("start") + F.col("rank")))
+    return placed.select("row.*", "place.*")
 
 
 def token_pieces(df: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinwheel.llm.tables import whole_row
 from pinwheel.sources.tables import read_table
 
 # Most labelled texts that the classifier is fitted to, chosen by a hash of their ids.
@@ -76,7 +77,7 @@ def _tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
     def cut(a: int, b: int) -> int:
         g, w = np.cumsum(gradient[a:b]), np.cumsum(weight[a:b]) + SMOOTHING
-        gain = g**2 / w + (g[-1] - g) ** 2 / (w[-1] - w + 2 * SMOOTHING)
+        gain = g**2 / w + (g[-1] - g) ** 2 / (w[-1] - w + SMOOTHING)
         return a + 1 + int(np.argmax(gain[:-1])) if b - a > 1 else b
 
     values = np.zeros(len(gradient))
@@ -190,7 +191,9 @@ def fit_quality_model(df: DataFrame, labels: DataFrame) -> AdditiveModel:
     # At most TRAINING_TEXTS ids are broadcast.
     texts = df.select("doc_id", F.col("text").cast("string").alias("text"))
     marked = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = marked.select("good", described("text").alias("row")).limit(2 * TRAINING_TEXTS).toArrow()
+    # Of several texts with one id, the label is taken for one, so the rows are no more than the labels.
+    rows = marked.select("_id", "good", described("text").alias("row")).groupBy("_id", "good").agg(F.min("row").alias("row"))
+    rows = rows.toArrow()
     features = rows["row"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit(features, rows["good"].to_numpy())
 
@@ -207,9 +210,12 @@ def quality_score(text: Column, model: AdditiveModel) -> Column:
 
 
 def good_texts(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``df`` (``doc_id``, ``text`` and others) whose texts are predicted to be good."""
-    scored = df.withColumn("_score", quality_score(F.col("text"), fit_quality_model(df, labels)))
-    return scored.filter(F.col("_score") >= GOOD_SCORE).select(*df.columns)
+    """The rows of ``df`` (``doc_id``, ``text`` and others) whose texts are predicted to be good.
+
+    Repeated rows are judged alike, null texts as empty ones. An empty table gives no rows.
+    """
+    scored = df.select(whole_row(df), quality_score(F.col("text"), fit_quality_model(df, labels)).alias("score"))
+    return scored.filter(F.col("score") >= GOOD_SCORE).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinwheel.llm.tables import without
+from pinwheel.llm.tables import column, whole_row
 from pinwheel.sources.tables import read_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -106,18 +106,18 @@ def rule_ledger(df: DataFrame, text: str = "text") -> DataFrame:
     A null text counts as empty. Repeated words are found by 64-bit hashes of the windows. Columns of ``df`` that
     have the name of a measurement or ``failed_rules`` are replaced.
     """
-    rest = without(df, *MEASURES, "failed_rules")
-    # The text may itself be in a column whose name a measurement takes.
-    whole = df.select(*rest.columns, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
-    measured = whole.withColumn("_m", _bound(F.col("_text"), _measured))
+    whole = df.select(
+        whole_row(df, *MEASURES, "failed_rules"), F.coalesce(column(text).cast("string"), F.lit("")).alias("text")
+    )
+    measured = whole.withColumn("m", _bound(F.col("text"), _measured))
     parts = {"n_words": "words", "word_chars": "words", "n_repeat_words": "words", "n_lines": "lines", "n_dup_lines": "lines"}
     flat = measured.select(
-        *rest.columns, *[F.col(f"_m.{parts[m]}.{m}" if m in parts else f"_m.{m}").alias(m) for m in MEASURES]
+        "row", *[F.col(f"m.{parts[m]}.{m}" if m in parts else f"m.{m}").alias(m) for m in MEASURES]
     )
     failed = F.lit(0).cast("bigint")
     for bit, fails in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(fails(), F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint"))
-    return flat.withColumn("failed_rules", failed)
+    return flat.select("row.*", *MEASURES, failed.alias("failed_rules"))
 
 
 def passes(policy: str = CURRENT_POLICY) -> Column:
@@ -128,7 +128,8 @@ def passes(policy: str = CURRENT_POLICY) -> Column:
 def ablation(ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """What each rule of a policy does: texts that fail it, and texts that only it rejects (kept if it were dropped).
 
-    One pass groups the ledger by bitmask, of which there are at most two to the power of the number of rules.
+    One pass groups the ledger by bitmask, of which there are at most two to the power of the number of rules. Every rule has
+    a row; over an empty ledger its counts are 0.
     """
     mask = bits(POLICIES[policy])
     groups = ledger.groupBy(F.col("failed_rules").bitwiseAND(F.lit(mask)).alias("mask")).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinwheel.llm.tables import settled, without
+from pinwheel.llm.tables import column, settled, whole_row
 from pinwheel.sources.tables import read_table
 
 SHARDS = 16
@@ -24,46 +24,44 @@ def balanced_shards(df: DataFrame, order: list[str], size: Column, shards: int)
     global prefix sum, so neither the driver nor any task sees all rows, and a value of ``order`` that very many rows
     share is spread over partitions by the rows' own numbers.
     """
-    rows = without(df, "shard", "slot").withColumn("_size", F.coalesce(size.cast("bigint"), F.lit(0)))
-    keys = [*[F.col(c) for c in order], F.col("_tie")]
+    keys = [f"key{i}" for i in range(len(order))] + ["tie"]
     line = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+        df.select(
+            whole_row(df, "shard", "slot"),
+            F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
+            *[column(c).alias(key) for c, key in zip(order, keys)],
+            F.monotonically_increasing_id().alias("tie"),
+        )
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .drop("_tie")
+        .select("row", "size", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("number"))
     )
     line = settled(line, "shards")
 
     # One row per partition, whatever the number of rows in the table.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = line.groupBy("_part").agg(F.sum("_size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = line.groupBy("part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
     parts = parts.select(
-        "_part",
-        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_bytes_before"),
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
-        F.greatest(F.sum("_bytes").over(Window.partitionBy()), F.lit(1)).alias("_total"),
+        "part",
+        F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
+        F.greatest(F.sum("bytes").over(Window.partitionBy()), F.lit(1)).alias("total"),
     )
-    within = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    in_part = Window.partitionBy("part").orderBy("number")
     placed = (
-        line.withColumn("_end", F.sum("_size").over(within))
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_part").orderBy("_row")))
-        .join(parts, "_part")
+        line.withColumn("end", F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("place", F.row_number().over(in_part))
+        .join(parts, "part")
     )
-    middle = 2 * (F.col("_bytes_before") + F.col("_end")) - F.col("_size")
+    middle = 2 * (F.col("bytes_before") + F.col("end")) - F.col("size")
     placed = placed.select(
-        *[f"`{c}`" for c in df.columns if c.lower() not in ("shard", "slot")],
-        F.least(F.floor(middle * shards / (2 * F.col("_total"))), F.lit(shards - 1)).cast("int").alias("shard"),
-        (F.col("_rows_before") + F.col("_place") - 1).alias("_place"),
+        "row",
+        F.least(F.floor(middle * shards / (2 * F.col("total"))), F.lit(shards - 1)).cast("int").alias("shard"),
+        (F.col("rows_before") + F.col("place") - 1).alias("place"),
     )
     # One row per shard.
-    firsts = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
-    return (
-        placed.join(F.broadcast(firsts), "shard")
-        .withColumn("slot", F.col("_place") - F.col("_first"))
-        .select(*[c for c in placed.columns if c not in ("shard", "_place")], "shard", "slot")
-    )
+    firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
+    return placed.join(F.broadcast(firsts), "shard").select("row.*", "shard", (F.col("place") - F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwheel.llm.graphs import components
-from pinwheel.llm.tables import settled, without
+from pinwheel.llm.tables import column, settled, whole_row
+from pinwheel.operators.keys import salted_lookup
 from pinwheel.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -114,8 +115,8 @@ def codeword_indices(segment: Column, near: bool) -> Column:
 def close_pairs(fingerprints: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of different values of the column ``print`` that differ in one or two bits, each pair once.
 
-    ``fingerprints`` holds every value once. The values that share a key differ at most in two segments, and every
-    fingerprint has at most 2,080 others within two bits, so the pairs grow with the rows and not with their square.
+    ``fingerprints`` holds every value once, and every value has at most 2,080 others within two bits. The values that share
+    a key agree in one whole segment and nearly in a second, which leaves some 2^21 possible ones.
     """
 
     def segment(k: int) -> Column:
@@ -137,22 +138,19 @@ def close_pairs(fingerprints: DataFrame) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _marked(df: DataFrame, text: str, row_id: str, kept: list[str]) -> DataFrame:
-    """The columns ``kept`` of ``df`` with ``fingerprint``, the row's id and a number of its own, written once."""
-    return settled(
-        df.select(
-            *kept,
-            fingerprint(F.col(text)).alias("fingerprint"),
-            F.col(row_id).alias("_id"),
-            F.monotonically_increasing_id().alias("_row"),
-        ),
-        "simhash",
-    )
+def _marked(df: DataFrame, row: Column, text: str, row_id: str) -> DataFrame:
+    """``row`` with ``fingerprint``, the row's ``id`` and a ``number`` of its own, written once."""
+    marks = [
+        fingerprint(column(text)).alias("fingerprint"),
+        column(row_id).alias("id"),
+        F.monotonically_increasing_id().alias("number"),
+    ]
+    return settled(df.select(row, *marks), "simhash")
 
 
 def _classes(marked: DataFrame) -> DataFrame:
     """``print``, each fingerprint once, and ``first``: the row with the smallest id in the fingerprint's component."""
-    row = F.struct(F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), F.col("_row").alias("row"))
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")
     prints = marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min(row).alias("first"))
     prints = settled(prints, "fingerprints")
     groups = components(close_pairs(prints.select("print")))
@@ -171,21 +169,24 @@ def near_duplicates(df: DataFrame, kept: list[str], text: str = "text", row_id:
     one row. Ids may repeat or be null; a group without any id has a null component. Columns among ``kept`` named
     ``fingerprint`` or ``component_id`` are replaced.
     """
-    kept = without(df.select(*kept), "fingerprint", "component_id").columns
-    marked = _marked(df, text, row_id, kept)
-    classes = _classes(marked)
-    return marked.join(classes, marked["fingerprint"] == classes["print"]).select(
-        *kept, "fingerprint", F.col("first.id").alias("component_id")
+    row = whole_row(df.select(*[column(c) for c in kept]), "fingerprint", "component_id")
+    marked = _marked(df, row, text, row_id)
+    classes = _classes(marked).withColumnRenamed("print", "fingerprint")
+    # Very many rows may have one fingerprint.
+    return salted_lookup(marked, classes, "fingerprint").select(
+        "row.*", "fingerprint", F.col("first.id").alias("component_id")
     )
 
 
 def one_of_each(df: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """``df`` with one row of each group of near-duplicate texts: the one with the smallest id."""
-    # As one struct, the row's columns can't clash with the marks, whatever their names.
-    whole = df.select(F.struct(*df.columns).alias("_whole"), F.col(text).alias("_text"), F.col(row_id).alias("_name"))
-    marked = _marked(whole, "_text", "_name", ["_whole"])
-    firsts = _classes(marked).select(F.col("first.row").alias("_row")).distinct()
-    return marked.join(firsts, "_row", "left_semi").select("_whole.*")
+    """``df`` with one row of each group of near-duplicate texts: the one with the smallest id.
+
+    Rows without an id stay only where no other row of their group has one. Texts without words, null ones included, are one
+    group. An empty table gives no rows.
+    """
+    marked = _marked(df, whole_row(df), text, row_id)
+    firsts = _classes(marked).select("first.number").distinct()
+    return marked.join(firsts, "number", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,18 @@ def settled(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def without(df: DataFrame, *names: str) -> DataFrame:
-    """``df`` without the columns that an operator is about to add, in any letter case."""
-    taken = {name.lower() for name in names}
-    return df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def whole_row(df: DataFrame, *added: str) -> Column:
+    """All columns of ``df`` as the struct ``row``, but those that an operator is about to add, in any letter case.
+
+    Inside it they can't clash with an operator's own columns; ``row.*`` gives them back.
+    """
+    taken = {name.lower() for name in added}
+    return F.struct(*[column(c) for c in df.columns if c.lower() not in taken]).alias("row")
 
 
 def ascii_lower(text: Column) -> Column:
