@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last give
-back documents with the columns that they had.
+back documents with the columns that they had, whatever other columns these are. Null texts count as empty ones, repeated rows
+are judged alike, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pinwheel.llm.packing import packed_texts
 from pinwheel.llm.quality import good_texts
 from pinwheel.llm.rules import passes, rule_ledger
 from pinwheel.llm.simhash import one_of_each
-from pinwheel.llm.tables import settled
+from pinwheel.llm.tables import settled, whole_row
 from pinwheel.sources.tables import read_table
 
 
@@ -25,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current policy of quality rules."""
-    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    whole = docs.select(whole_row(docs).alias("document"), "text")
     return rule_ledger(whole).filter(passes()).select("document.*")
 
 
@@ -37,7 +38,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_untested(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark's items."""
     windows = item_windows(read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    whole = docs.select(whole_row(docs).alias("document"), "text")
     return find_test_passages(whole, windows).filter("n_hit = 0").select("document.*")
 
 
