@@ -24,6 +24,11 @@ def strip_location_prefix(location: Column | str, prefix_length: int = LOCATION_
     return F.substring(_col(location), prefix_length + 1, 2147483647)
 
 
+def plain_label(text: Column | str) -> Column:
+    """A category or tag as it is compared: in lower case and without surrounding white space."""
+    return F.lower(F.btrim(_col(text), F.lit(" \t\r\n")))
+
+
 def split_tags(tag_list: Column | str) -> Column:
     """Split comma-separated tags into an array, keeping pieces untrimmed and empty pieces ('' gives [''])."""
     return F.split(_col(tag_list), ",", -1)

@@ -47,11 +47,13 @@ def parse_posts(
     return settled(parsed.select(*keep, post.alias("_post")).select(*keep, "_post.*"))
 
 
-def parse_messages(records: DataFrame, keep: list[str] | None = None, fields: list[str] = RAW_FIELDS) -> DataFrame:
+def parse_messages(
+    records: DataFrame, keep: list[str] | None = None, fields: list[str] = RAW_FIELDS, integer_type: str = "int"
+) -> DataFrame:
     """Decode topic values as UTF-8 and parse them into raw post fields (``offset`` kept by default)."""
     keep = keep or ["offset"]
     decoded = records.select(*keep, decode_utf8("value").alias("_text"))
-    return parse_posts(decoded, "_text", keep, fields=fields)
+    return parse_posts(decoded, "_text", keep, integer_type, fields)
 
 
 def _followers(mode: str):

@@ -66,3 +66,22 @@ def join_runs(runs: DataFrame, key: str) -> DataFrame:
         )
     )
     return versions.select(key, "version", "valid_from", "valid_to", "deliveries", "_state.*")
+
+
+def with_previous(records: DataFrame, key: str, order: str, value: str, block: int = BLOCK_OFFSETS) -> DataFrame:
+    """``records`` with ``previous``: the ``value`` of the key's record before, in ``order``; NULL for its first record.
+
+    ``order`` must be unique per key and ``value`` not NULL. ``records`` are read twice.
+    """
+    inside = Window.partitionBy(key, "_block").orderBy(order)
+    rows = records.withColumn("_block", F.floor(F.col(order) / block))
+    ends = rows.groupBy(key, "_block").agg(F.max_by(value, order).alias("_end"))
+    # One row per key and block. The first record of a block follows the last one of the key's block before.
+    before = F.lag("_end").over(Window.partitionBy(key).orderBy("_block"))
+    ends = ends.select(key, "_block", before.alias("_before"))
+    return (
+        rows.withColumn("previous", F.lag(value).over(inside))
+        .join(ends, [key, "_block"])
+        .withColumn("previous", F.coalesce("previous", "_before"))
+        .drop("_block", "_before")
+    )

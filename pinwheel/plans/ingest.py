@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pinwheel.functions import json_object, object_key
 from pinwheel.functions.records import ROOT_ERROR, coerced_value, field_type, text_values
-from pinwheel.operators.cleaning import settled
-from pinwheel.operators.keys import latest_per_key
+from pinwheel.operators.cleaning import parse_messages, settled
+from pinwheel.operators.keys import latest_per_key, salted_lookup
 from pinwheel.schema import RAW_FIELDS
 from pinwheel.sources.archive import write_archive, read_archive
-from pinwheel.sources.tables import read_table
-from pinwheel.sources.topic import POST_TOPIC, TopicLog, header, header_value, main_records
+from pinwheel.sources.tables import read_table, written
+from pinwheel.sources.topic import POST_TOPIC, TopicLog, header, header_value, main_records, topic_log_of
 from pinwheel.storage import run_folder
 
 # Topic partitions that published requests are spread over.
@@ -94,7 +94,18 @@ def publish_requests(
     A post's requests go to one of ``partitions`` topic partitions, each of which is in request order and has a task of its
     own to send it. With one partition, the whole topic is in request order.
     """
-    accepted = split_requests(spark, data_dir, folder)
+    log = TopicLog(location=folder + "/topic")
+    publish_posts(split_requests(spark, data_dir, folder), log, topic, partitions)
+    return log
+
+
+def publish_posts(
+    accepted: DataFrame, log: TopicLog, topic: str = POST_TOPIC, partitions: int = TOPIC_PARTITIONS, begin: int = 0
+) -> None:
+    """Publish accepted requests (``request_id`` and the 11 fields) in request order (see ``publish_requests``).
+
+    A file log has no broker to give offsets, so they are from ``begin`` on there.
+    """
     # Offsets follow request ids from the first accepted one, so the log keeps request order without a global
     # sort; rejected requests leave gaps, as deleted records do in any log.
     first = accepted.agg(F.min("request_id")).first()[0] or 0
@@ -103,11 +114,54 @@ def publish_requests(
         _post_json().alias("value"),
         header("request_id", F.col("request_id")).alias("headers"),
         F.pmod(F.xxhash64("unique_id"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.col("request_id") - F.lit(first)).alias("offset"),
+        (F.col("request_id") - F.lit(first) + F.lit(begin)).alias("offset"),
     )
-    log = TopicLog(location=folder + "/topic")
     log.publish(messages, topic, ordered=True)
-    return log
+
+
+def _content() -> F.Column:
+    """A digest of the 11 fields of a post."""
+    return F.sha2(F.to_json(F.struct(*RAW_FIELDS)), 256).alias("content")
+
+
+def lost_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Accepted ``requests`` that no record of the topic equals in all 11 fields, with ``superseded``.
+
+    A lost request is superseded if a later one was accepted for the same post, or if the topic has a record of the post
+    from after it was received: sending it again would bring back an old state. ``requests`` has ``request_id``,
+    ``received_at`` and ``body``, ``records`` the envelope of the topic. Contents are compared by their SHA-256.
+    """
+    accepted = validate_requests(requests, keep=("request_id", "received_at")).filter("accepted")
+    accepted = written(accepted.select("*", _content()), "accepted_requests")
+    posts = parse_messages(records, keep=["timestamp"], integer_type="bigint").filter(F.col("unique_id").isNotNull())
+    published = written(posts.select("unique_id", "timestamp", _content()), "published_posts")
+
+    # Very many requests may have one content, or be about one post.
+    known = published.select("content").distinct().withColumn("known", F.lit(True))
+    lost = salted_lookup(accepted.select("request_id", "content"), known, "content").filter("known IS NULL")
+    newest = published.groupBy("unique_id").agg(F.max("timestamp").alias("last_record"))
+    newest = newest.join(
+        accepted.groupBy("unique_id").agg(F.max("request_id").alias("last_request")), "unique_id", "full"
+    )
+    rows = accepted.drop("content").join(lost.select("request_id"), "request_id", "left_semi")
+    later = (F.col("last_request") > F.col("request_id")) | F.coalesce(
+        F.col("last_record") > F.col("received_at"), F.lit(False)
+    )
+    return salted_lookup(rows, newest, "unique_id").select("request_id", later.alias("superseded"), *RAW_FIELDS)
+
+
+def lost_request_recovery(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:
+    """Find accepted requests that never reached the topic and publish those that nothing newer replaces.
+
+    Returns all lost requests with their message. The messages go to a log of their own, behind the end of the topic.
+    """
+    log = topic_log_of(data_dir)
+    ends = log.end_offsets(spark, topic)
+    requests = read_table(spark, data_dir, "api_requests")
+    lost = written(lost_requests(requests, log.read(spark, topic, "earliest", ends)), "lost_requests")
+    recovered = TopicLog(location=run_folder(spark, "recovered_topic"))
+    publish_posts(lost.filter("NOT superseded"), recovered, topic, begin=max(ends.values(), default=0))
+    return lost.select("request_id", "unique_id", "superseded", _post_json().alias("value"))
 
 
 def ingest_validate_publish(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinwheel.functions import decode_utf8, is_valid_utf8, json_object, split_tags
 from pinwheel.functions.records import field_type
+from pinwheel.functions.text import plain_label
 from pinwheel.operators.cleaning import clean_keyed, clean_stream, parse_messages
 from pinwheel.operators.keys import keyed_conflicts, latest_per_key
 from pinwheel.operators.offsets import offset_gaps
@@ -100,13 +101,9 @@ def tag_reach_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Letter case and surrounding white space of tags and categories don't matter. A tag counts once per post, empty tags
     don't count, and an unreadable follower count adds nothing.
     """
-
-    def plain(text: Column) -> Column:
-        return F.lower(F.btrim(text, F.lit(" \t\r\n")))
-
-    tags = F.filter(F.array_distinct(F.transform(split_tags("tag_list"), plain)), lambda tag: tag != "")
+    tags = F.filter(F.array_distinct(F.transform(split_tags("tag_list"), plain_label)), lambda tag: tag != "")
     posts = current_posts(spark, data_dir).select(
-        plain(F.col("category")).alias("category"), F.explode(tags).alias("tag"), "follower_count"
+        plain_label("category").alias("category"), F.explode(tags).alias("tag"), "follower_count"
     )
     return posts.groupBy("category", "tag").agg(
         F.count(F.lit(1)).alias("posts"),
