@@ -104,10 +104,10 @@ def test_deep_pages_number_the_whole_table(spark):
 def test_kafka_start_positions_are_kafka_json():
     import json
 
-    from pinwheel.sources.topic import TopicLog
+    from pinwheel.sources.topic import TopicLog, kafka_offsets
 
-    assert TopicLog._kafka_start("pin-posts", "earliest") == "earliest"
-    assert json.loads(TopicLog._kafka_start("pin-posts", {0: 1459, 2: 7})) == {"pin-posts": {"0": 1459, "2": 7}}
+    assert TopicLog("broker:9092", "kafka")._kafka_start(None, "pin-posts", "earliest") == "earliest"
+    assert json.loads(kafka_offsets("pin-posts", {0: 1459, 2: 7})) == {"pin-posts": {"0": 1459, "2": 7}}
 
 
 def test_file_log_refuses_a_per_trigger_offset_cap(spark, sf001):
