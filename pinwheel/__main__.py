@@ -13,13 +13,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pinwheel.plans import archive, flows, ingest, serving, source, streams, topic, trends
+from pinwheel.plans import archive, flows, ingest, payloads, serving, source, streams, topic, trends
 
 
 def jobs() -> dict:
     """Every job of the plan modules that takes (spark, data_dir), by function name."""
     found = {}
-    for module in (topic, ingest, source, archive, serving, streams, flows, trends):
+    for module in (topic, ingest, source, archive, serving, streams, flows, trends, payloads):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

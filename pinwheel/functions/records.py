@@ -18,6 +18,8 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A JSON object's text starts with '{' and ends with '}', apart from JSON white space.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _OBJECT_END = r"\}[ \t\n\r]*\z"
+# Options under which Spark's JSON reader takes JSON only.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # An optionally signed integer with optional surrounding white space, as the ingest model accepts in a string.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # A number in scientific notation.
@@ -63,6 +65,41 @@ def field_type(obj: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(obj, "$." + name, "variant"))
 
 
+def whole_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object, in which names may repeat; else false, also for NULL.
+
+    As in ``json_object``, a hash that follows the text in an array shows whether anything else stands there.
+    """
+    t = _col(text)
+    end = F.xxhash64(t).cast("string")
+    items = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce(t.rlike(_OBJECT_START) & (F.size(items) == 2) & (F.get(items, 1) == end), F.lit(False))
+
+
+def top_level_fields(text: Column | str) -> Column:
+    """Each top-level name of a JSON object with its value as a VARIANT and as text, in order, repeated names included.
+
+    NULL if an object inside a value repeats a name, which VARIANT can't hold.
+    """
+    values, texts = (F.from_json(_col(text), f"map<string,{t}>", _STRICT) for t in ("variant", "string"))
+    return F.arrays_zip(
+        F.map_keys(texts).alias("name"), F.map_values(values).alias("value"), F.map_values(texts).alias("text")
+    )
+
+
+def json_type(value: Column, text: Column) -> Column:
+    """JSON type of a field from ``top_level_fields``; a number without fraction and exponent is an 'integer'."""
+    t = F.schema_of_variant(value)
+    return (
+        F.when(t == "VOID", "null")
+        .when(t.isin("STRING", "BOOLEAN"), F.lower(t))
+        .when(t.startswith("ARRAY"), "array")
+        .when(t.startswith("OBJECT"), "object")
+        .when(text.rlike(r"^-?[0-9]+\z"), "integer")
+        .otherwise("number")
+    )
+
+
 def _is_integer(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES)
 

@@ -34,6 +34,11 @@ def split_tags(tag_list: Column | str) -> Column:
     return F.split(_col(tag_list), ",", -1)
 
 
+def tag_set(tag_list: Column | str) -> Column:
+    """The different tags of a list as ``plain_label`` gives them, without empty ones; NULL for NULL."""
+    return F.filter(F.array_distinct(F.transform(split_tags(tag_list), plain_label)), lambda tag: tag != "")
+
+
 def count_tags(tag_list: Column | str) -> Column:
     """Number of comma pieces in the tag text, -1 when the text is NULL."""
     c = _col(tag_list)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from pinwheel.functions import decode_utf8, is_valid_utf8, json_object, split_tags
 from pinwheel.functions.records import field_type
-from pinwheel.functions.text import plain_label
+from pinwheel.functions.text import plain_label, tag_set
 from pinwheel.operators.cleaning import clean_keyed, clean_stream, parse_messages
 from pinwheel.operators.keys import keyed_conflicts, latest_per_key
 from pinwheel.operators.offsets import offset_gaps
+from pinwheel.operators.similar import most_similar
 from pinwheel.operators.versions import block_runs, join_runs
 from pinwheel.schema import RAW_FIELDS
 from pinwheel.sources.tables import read_table
@@ -101,9 +102,8 @@ def tag_reach_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Letter case and surrounding white space of tags and categories don't matter. A tag counts once per post, empty tags
     don't count, and an unreadable follower count adds nothing.
     """
-    tags = F.filter(F.array_distinct(F.transform(split_tags("tag_list"), plain_label)), lambda tag: tag != "")
     posts = current_posts(spark, data_dir).select(
-        plain_label("category").alias("category"), F.explode(tags).alias("tag"), "follower_count"
+        plain_label("category").alias("category"), F.explode(tag_set("tag_list")).alias("tag"), "follower_count"
     )
     return posts.groupBy("category", "tag").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -111,6 +111,16 @@ def tag_reach_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def related_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every current post, the ten others whose tags are most like its own, to recommend beside it.
+
+    The similarity of two posts is the share of their different tags that both have. Posts without a common tag aren't
+    related, so some posts have fewer than ten rows, or none.
+    """
+    posts = current_posts(spark, data_dir).select("unique_id", tag_set("tag_list").alias("tags"))
+    return most_similar(posts, "unique_id", "tags").withColumnRenamed("other", "related_id")
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids a primary key would refuse: ids in two or more records, and one row for NULL ids if any."""
     envelopes = topic_envelopes(spark, data_dir).filter(F.col("topic") == POST_TOPIC)
