@@ -78,8 +78,8 @@ def most_similar(df: DataFrame, key: str, labels: str, most: int = 10) -> DataFr
 
     ``key`` is unique and never NULL. ``labels`` is an array of different texts without commas. The similarity of two rows is
     the number of labels that both have, divided by that of all labels of the two. Rows that share no label aren't listed, so
-    a row may have fewer others; one with NULL or no labels has none. Among equally similar rows the choice is open. The
-    labels and their different sets are written once, and rows with equal labels are compared once.
+    a row may have fewer others; one with NULL or no labels has none. Among equally similar rows the choice is open. What
+    is read more than once is written first, and rows with equal labels are compared once.
     """
     rows = df.select(F.col(key).alias("key"), F.array_join(F.array_sort(labels), ",").alias("text"))
     rows = written(rows.filter("text != ''"), "labels")
@@ -98,7 +98,7 @@ def most_similar(df: DataFrame, key: str, labels: str, most: int = 10) -> DataFr
 
     links = _narrow_links(sets, most).unionByName(_wide_links(sets))
     links = links.groupBy("set", "near").agg(F.max("similarity").alias("similarity"))
-    links = _ranked(links, "set", [F.col("similarity").desc(), F.col("near")], most)
+    links = written(_ranked(links, "set", [F.col("similarity").desc(), F.col("near")], most), "label_links")
     # At most `most` sets with `most` members each meet in one row.
     members = salted_lookup(links, sets.select(F.col("set").alias("near"), "members"), "near")
     found = F.transform("members", lambda m: F.struct(F.col("similarity"), m.alias("other")))
