@@ -156,7 +156,8 @@ def stream_drain_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run of the draining archive stream: every available record once, then the query stops."""
     folder = run_folder(spark, "drain")
     drain_available(spark, topic_log_of(data_dir), folder + "/checkpoint", folder + "/run0")
-    return spark.read.parquet(folder + "/run0").distinct()
+    # A run that found nothing waiting leaves no file to take the columns from.
+    return spark.read.schema("offset bigint, unique_id string").parquet(folder + "/run0").distinct()
 
 
 def topic_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:

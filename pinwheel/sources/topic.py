@@ -39,7 +39,7 @@ def kafka_offsets(topic: str, offsets: Mapping[int, int]) -> str:
 class TopicLog:
     """Where a topic lives: Kafka bootstrap servers (``format="kafka"``), or a folder of envelope files.
 
-    ``file_glob`` restricts which files of the folder make up the log; ``options`` go to the reader or writer.
+    ``file_glob`` restricts which files and subfolders of the folder make up the log; ``options`` go to the reader or writer.
     """
 
     location: str
@@ -94,10 +94,11 @@ class TopicLog:
     # -- files -----------------------------------------------------------------------------------------------
     def _files(self, reader):
         reader = reader.format(self.format).schema(TOPIC_ENVELOPE)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
         for k, v in self.options.items():
             reader = reader.option(k, v)
+        if self.file_glob:
+            # Spark streams a folder or a pattern, but no single file; the braces make a pattern of a plain name too.
+            return reader.load(f"{self.location.rstrip('/')}/{{{self.file_glob}}}")
         return reader.load(self.location)
 
     @staticmethod
@@ -280,7 +281,7 @@ def header_value(name: str) -> Column:
 
 
 def topic_log_of(data_dir: str, table: str = "topic_messages") -> TopicLog:
-    """The file log kept as table ``table`` of a folder of Parquet tables."""
+    """The file log kept as table ``table`` of a folder of Parquet tables: one file, or a folder of them."""
     return TopicLog(location=data_dir.rstrip("/"), format="parquet", file_glob=f"{table}.parquet")
 
 
