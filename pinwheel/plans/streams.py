@@ -123,6 +123,8 @@ def stream_republish_keyed(spark: SparkSession, data_dir: str, out_topic: str =
     def publish(batch: DataFrame, batch_id: int) -> None:
         target.publish(batch.dropDuplicates(["partition", "offset"]), out_topic)
 
+    # The second topic is there from the start, so that it can be read when there was nothing to send.
+    target.publish(spark.createDataFrame([], "key binary, value binary, partition int, offset bigint"), out_topic)
     finish(start(messages.writeStream.foreachBatch(publish), folder + "/checkpoint"))
     published = target.read(spark, out_topic).dropDuplicates(["partition", "offset"])
     return published.select(
