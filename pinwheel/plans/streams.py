@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinwheel.functions import encode_json
-from pinwheel.schema import STREAM_COLUMNS, STREAM_TABLE
+from pinwheel.schema import STREAM_COLUMNS, STREAM_TABLE, TOPIC_ENVELOPE
 from pinwheel.sources.tables import KeyedTable, new_table, read_table
 from pinwheel.sources.topic import (
     CLEAN_TOPIC,
@@ -169,7 +169,7 @@ def topic_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = topic_log_of(data_dir).read_stream(spark, POST_TOPIC, "earliest")
     writer = stream.writeStream.format("parquet").option("path", folder + "/landed")
     finish(start(writer, folder + "/checkpoint"))
-    return main_records(spark.read.parquet(folder + "/landed"), POST_TOPIC)
+    return main_records(spark.read.schema(TOPIC_ENVELOPE).parquet(folder + "/landed"), POST_TOPIC)
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
