related_posts: shuffle the tag subsets once instead of three times

Symptom: related_posts wrote 505 MB and read 496 MB of shuffle data for 0.05 GB of posts.
Evidence: every subset of a post's tags was shuffled three times (69, 94 and 96 MB): to count hot subsets, to find the smallest sets of each, and to join these back; the links found were then shuffled twice (60 and 48 MB).
Fix: the sets of a subset now meet in one shuffle that finds the smallest and links them to all others. Subsets that over 100,000 sets hold are kept out of it and get theirs by broadcast. Links are dealt out by set from the start, and wide sets are joined once for both directions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1605 -> 1090 s, shuffle 7.12 -> 3.59 GB, spill 0.01 -> 0.05 GB, read 0.72 -> 0.71 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 841 -> 1007 MB; at 6 GB of input CPU 8151 -> 4318 s, shuffle 45.91 -> 21.94 GB, spill 7.14 -> 0.00 GB, read 4.28 -> 4.31 GB, longest task 90 -> 34 s, peak JVM execution memory of a task 1510 -> 570 MB; with hot keys, at 1 GB of input CPU 1579 -> 1027 s, shuffle 7.12 -> 3.59 GB, spill 0.01 -> 0.05 GB, read 0.72 -> 0.71 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 841 -> 1007 MB.

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinwheel.operators.keys import salted_lookup
+from pinwheel.operators.keys import latest_per_key, salted_lookup
 from pinwheel.sources.tables import written
 
 # Sets of at most so many labels are found by their subsets, of which each has up to 2 ** NARROW - 1.
 NARROW = 10
+# At most so many sets meet in one place because they share a subset.
+CROWD = 100_000
 
 
 def _subsets(labels: Column) -> Column:
@@ -35,26 +37,53 @@ def _similarity(shared: str, size: str, other_size: str) -> Column:
     return F.col(shared) / (F.col(size) + F.col(other_size) - F.col(shared))
 
 
+def _parts(narrow: DataFrame) -> DataFrame:
+    """One row for each set and each of its subsets, the text ``part`` with its size ``shared``."""
+    return narrow.select("set", "size", F.inline(_subsets(F.col("labels"))))
+
+
+def _crowded_parts(narrow: DataFrame) -> DataFrame:
+    """The rows of ``_parts`` whose subset over ``CROWD`` sets hold.
+
+    Each label of such a subset is held as often, so only a set's frequent labels are combined.
+    """
+    labels = narrow.select(F.explode("labels").alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("held"))
+    frequent = labels.filter(F.col("held") > CROWD).agg(F.collect_list("label").alias("frequent"))
+    reduced = narrow.crossJoin(F.broadcast(frequent)).withColumn("labels", F.array_intersect("labels", "frequent"))
+    parts = _parts(reduced.filter(F.size("labels") > 0))
+    crowded = parts.groupBy("part").agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") > CROWD)
+    return parts.join(F.broadcast(crowded.select("part")), "part")
+
+
 def _narrow_links(sets: DataFrame, most: int) -> DataFrame:
     """For each narrow set, at least its ``most`` most similar narrow sets, itself included.
 
     Of all sets that hold a subset, only the ``most`` smallest are kept, as they are the most similar to any set that
     shares just this subset with them. A set that is left out thus has ``most`` others before it. The work grows with the
-    number of sets, not of pairs, and no subset's sets meet in one place.
+    number of sets, not of pairs. The sets of a subset meet in one place, which takes one shuffle. Only a subset that over
+    ``CROWD`` sets hold would be too much for that: such subsets are few, and their smallest sets are broadcast.
     """
-    parts = sets.filter(F.col("size") <= NARROW).select("set", "size", "rows", F.inline(_subsets(F.col("labels"))))
-    holders = (
-        _ranked(parts, "part", [F.col("size"), F.col("set")], most)
-        .groupBy("part")
-        .agg(
-            F.collect_list(F.struct(F.col("set").alias("near"), F.col("size").alias("near_size"))).alias("holders"),
-            F.sum("rows").alias("held"),
-        )
-        .filter("held > 1")
-        .drop("held")
-    )
-    found = salted_lookup(parts.drop("rows"), holders, "part").select("set", "size", "shared", F.inline("holders"))
-    return found.select("set", "near", _similarity("shared", "size", "near_size").alias("similarity"))
+    narrow = sets.filter(F.col("size") <= NARROW)
+    smallest = [F.col("size"), F.col("set")]
+    holder = F.struct(F.col("set").alias("near"), F.col("size").alias("near_size"))
+
+    crowded = _crowded_parts(narrow)
+    holders = _ranked(crowded, "part", smallest, most).groupBy("part").agg(F.collect_list(holder).alias("holders"))
+    crowded = crowded.join(F.broadcast(holders), "part")
+
+    others = _parts(narrow).join(F.broadcast(holders.select("part")), "part", "left_anti")
+    same_part = Window.partitionBy("part")
+    others = others.withColumn("_rank", F.row_number().over(same_part.orderBy(*smallest)))
+    others = others.withColumn("holders", F.collect_list(F.when(F.col("_rank") <= most, holder)).over(same_part))
+
+    met = others.drop("_rank").filter(F.size("holders") > 1).unionByName(crowded)
+    links = met.select("set", "size", "shared", F.inline("holders"))
+    links = links.select("set", "near", _similarity("shared", "size", "near_size").alias("similarity"))
+    # A set of several rows links to itself, even if no other set shares a label with it.
+    own = narrow.filter("rows > 1").select("set", F.col("set").alias("near"), F.lit(1.0).alias("similarity"))
+    # Two sets meet in every subset that they share, and the largest one gives their similarity. A set has a bounded number
+    # of links here, so they can be dealt out by the set alone, as the ranking needs them.
+    return latest_per_key(links.unionByName(own).repartition("set"), ["set", "near"], "similarity")
 
 
 def _wide_links(sets: DataFrame) -> DataFrame:
@@ -66,11 +95,10 @@ def _wide_links(sets: DataFrame) -> DataFrame:
     wide = labels.filter(F.col("size") > NARROW)
     others = labels.select(F.col("set").alias("near"), F.col("size").alias("near_size"), "label")
     links = wide.join(others, "label").groupBy("set", "size", "near", "near_size").agg(F.count(F.lit(1)).alias("shared"))
-    links = links.withColumn("similarity", _similarity("shared", "size", "near_size"))
-    back = links.filter(F.col("near_size") <= NARROW).select(
-        F.col("near").alias("set"), F.col("set").alias("near"), "similarity"
-    )
-    return links.select("set", "near", "similarity").unionByName(back)
+    similarity = _similarity("shared", "size", "near_size").alias("similarity")
+    there = F.struct("set", "near", similarity)
+    back = F.struct(F.col("near").alias("set"), F.col("set").alias("near"), similarity)
+    return links.select(F.inline(F.when(F.col("near_size") <= NARROW, F.array(there, back)).otherwise(F.array(there))))
 
 
 def most_similar(df: DataFrame, key: str, labels: str, most: int = 10) -> DataFrame:
@@ -97,7 +125,6 @@ def most_similar(df: DataFrame, key: str, labels: str, most: int = 10) -> DataFr
     sets = written(sets, "label_sets")
 
     links = _narrow_links(sets, most).unionByName(_wide_links(sets))
-    links = links.groupBy("set", "near").agg(F.max("similarity").alias("similarity"))
     links = written(_ranked(links, "set", [F.col("similarity").desc(), F.col("near")], most), "label_links")
     # At most `most` sets with `most` members each meet in one row.
     members = salted_lookup(links, sets.select(F.col("set").alias("near"), "members"), "near")

@@ -28,9 +28,10 @@ def _check(sets, rows, most):
         assert [s for _, s in listed[key]] == pytest.approx(_similarities(sets, key, most)), key
 
 
-@pytest.mark.parametrize("narrow", [10, 3])
-def test_made_up_sets(spark, monkeypatch, narrow):
+@pytest.mark.parametrize(("narrow", "crowd"), [(10, 100_000), (3, 100_000), (10, 20), (3, 5)])
+def test_made_up_sets(spark, monkeypatch, narrow, crowd):
     monkeypatch.setattr(similar, "NARROW", narrow)
+    monkeypatch.setattr(similar, "CROWD", crowd)
     rng = random.Random(narrow)
     # "new" is in most sets, forty rows have the same labels, and one set is wider than any subset search takes.
     sets = {f"r{n}": set(rng.sample("abcdefghijkl", rng.randint(0, 6))) | ({"new"} if n % 3 else set()) for n in range(150)}
@@ -41,6 +42,19 @@ def test_made_up_sets(spark, monkeypatch, narrow):
     assert not {"alone", "none", "null"} & {r.id for r in rows}
 
 
+def test_subsets_are_shuffled_once(spark):
+    schema = "set long, text string, labels array<string>, size int, rows int, members array<string>"
+    sets = spark.createDataFrame([(1, "a,b", ["a", "b"], 2, 1, ["x"]), (2, "a", ["a"], 1, 1, ["y"])], schema)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = similar._narrow_links(sets, 11)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # A join that isn't a broadcast would shuffle all subsets of all sets again.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "id string, labels array<string>")
     assert similar.most_similar(df, "id", "labels").collect() == []
