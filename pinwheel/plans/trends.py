live_category_activity: compare each micro-batch once

Symptom: live_category_activity wrote 227 MB and read 220 MB of shuffle data for 0.05 GB of messages, and ran the same stages twice.
Evidence: the comparison with the stored posts ran once for the board and again for the posts' table: looking up that table a second time refreshes it, which drops the cached comparison. The counts were computed twice too, and copies were removed anew for each of three readers.
Fix: the posts' table is looked up once per batch and its upsert takes the rows found there. The counts are kept until the board is written, and copies are removed once, after the lookup.
Effect: at 1 GB of input CPU 766 -> 572 s, shuffle 2.64 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.89 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 2241 -> 1578 s, shuffle 15.00 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 29.13 -> 16.82 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 302 -> 189 MB; with hot keys, at 1 GB of input CPU 826 -> 570 s, shuffle 2.46 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.90 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -114,8 +114,7 @@ def count_activity(seen: KeyedTable, board: KeyedTable) -> BatchFn:
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(["unique_id", "offset"])
-        stored = seen.alike(records.withColumn("part", seen.part))
+        stored = seen.alike(batch.withColumn("part", seen.part))
         if stored is None:
             return
         again = F.col("batch") == batch_id
@@ -124,18 +123,21 @@ def count_activity(seen: KeyedTable, board: KeyedTable) -> BatchFn:
             F.when(again, F.col("earlier_offset")).otherwise(F.col("offset")).alias("earlier_offset"),
             F.when(again, F.col("earlier_content")).otherwise(F.col("content")).alias("earlier_content"),
         )
-        known = salted_lookup(records, before, "unique_id")
-        new = known.filter("earlier_offset IS NULL OR offset > earlier_offset").persist()
+        known = salted_lookup(batch, before, "unique_id")
+        new = known.filter("earlier_offset IS NULL OR offset > earlier_offset")
+        new = new.dropDuplicates(["unique_id", "offset"]).persist()
         compared = with_previous(new, "unique_id", "offset", "content")
         previous = F.coalesce("previous", "earlier_content")
         counts = compared.groupBy("hour", "category").agg(
             F.count_if(previous.isNull()).alias("new_posts"),
             F.count_if(previous != F.col("content")).alias("changed"),
             F.count_if(previous == F.col("content")).alias("repeats"),
-        )
+        ).persist()
         place = F.to_json(F.struct("hour", "category"))
         board.upsert(counts.select(F.lit(batch_id).alias("batch"), place.alias("place"), *counts.columns))
-        seen.upsert(latest_per_key(new, "unique_id", "offset").withColumn("batch", F.lit(batch_id)))
+        # Looking up the stored posts anew would refresh their table, and with it drop what is kept of ``new``.
+        seen.upsert(latest_per_key(new, "unique_id", "offset").withColumn("batch", F.lit(batch_id)), stored)
+        counts.unpersist()
         new.unpersist()
 
     return run

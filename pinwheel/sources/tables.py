@@ -133,14 +133,15 @@ class KeyedTable:
         parts = [row["part"] for row in placed.select("part").distinct().collect()]
         return self._stored().filter(F.col("part").isin(parts)) if parts else None
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
         """Write ``rows``, one per key: they replace stored rows of the same key, and all others stay.
 
         Only the parts that the rows fall in are written again. Spark replaces these when all their rows are ready. ``rows``
-        are read twice, so costly ones are better written first (``written``).
+        are read more than once, so costly ones are better written first (``written``). ``stored`` saves looking the table up
+        again: what ``alike`` found, since the table was last written, for rows that fall in the same parts or more.
         """
         placed = self._placed(rows)
-        stored = self.alike(placed)
+        stored = self.alike(placed) if stored is None else stored
         if stored is not None:
             self._write(upsert(stored, placed, self.key), "overwrite")
 

@@ -40,6 +40,16 @@ def test_upsert_writes_only_the_parts_of_its_keys(spark):
     assert table.read().count() == 201
 
 
+def test_upsert_takes_rows_looked_up_before(spark):
+    table = new_table(spark, "posts", STREAM_TABLE, ["unique_id"])
+    table.append(_posts(spark, map(str, range(50)), "old"))
+    stored = table.alike(table._placed(_posts(spark, ["7", "8", "new"], "")))
+    table.upsert(_posts(spark, ["7"], "changed"), stored)
+    assert sorted((r.unique_id, r.title) for r in table.read().collect()) == sorted(
+        (str(i), "changed" if i == 7 else "old") for i in range(50)
+    )
+
+
 def test_lookup_reads_only_the_parts_of_its_keys(spark):
     table = new_table(spark, "posts", STREAM_TABLE, ["unique_id"])
     table.append(_posts(spark, map(str, range(200)), "old"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pinwheel.plans import ingest, trends
 from pinwheel.schema import RAW_FIELDS, TOPIC_ENVELOPE
-from pinwheel.sources.tables import new_table
+from pinwheel.sources.tables import KeyedTable, new_table
 
+BATCH = "unique_id string, offset long, hour timestamp, category string, content string"
 START = datetime.datetime(2026, 2, 1, 20, tzinfo=datetime.timezone.utc)
 
 
@@ -72,9 +73,10 @@ def test_board_is_the_same_in_any_batches(spark, records):
     rows = [
         (p["unique_id"], offset, time.replace(minute=0), _label(p["category"]), json.dumps(p)) for offset, time, p in records
     ]
-    # The second batch runs twice, and the third brings copies of earlier records.
-    for number, part in [(0, rows[:50]), (1, rows[50:90]), (1, rows[50:90]), (2, rows[40:] + rows[:3])]:
-        write(spark.createDataFrame(part, "unique_id string, offset long, hour timestamp, category string, content string"), number)
+    # The second batch runs twice, the third brings copies of earlier and of its own records, and the last nothing else.
+    batches = [(0, rows[:50]), (1, rows[50:90]), (1, rows[50:90]), (2, rows[40:] + rows[:3] + rows[-9:]), (3, rows[:3])]
+    for number, part in batches:
+        write(spark.createDataFrame(part, BATCH), number)
     got = Counter()
     for r in board.read().select(F.unix_timestamp("hour").alias("s"), "*").collect():
         for kind in ("new_posts", "changed", "repeats"):
@@ -82,6 +84,17 @@ def test_board_is_the_same_in_any_batches(spark, records):
     assert +got == want
 
 
+def test_board_compares_each_batch_once(spark, monkeypatch):
+    seen = new_table(spark, "seen", trends.SEEN_POSTS, ["unique_id"])
+    board = new_table(spark, "board", trends.BOARD, ["batch", "place"], F.col("batch").cast("string"))
+    looked_up, stored = [], KeyedTable._stored
+    monkeypatch.setattr(KeyedTable, "_stored", lambda table: looked_up.append(table.name) or stored(table))
+    trends.count_activity(seen, board)(spark.createDataFrame([("a", 1, START, "art", "x")], BATCH), 0)
+    # Each look refreshes the table. A second one would drop the compared records, which are then computed again.
+    assert looked_up.count(seen.name) == 1
+    assert [r.unique_id for r in seen.read().collect()] == ["a"]
+
+
 def test_lost_requests(spark):
     def at(minutes):
         return START + datetime.timedelta(minutes=minutes)
